@@ -1,0 +1,32 @@
+-- host_bam_points: DuckDB statement of the job's result over the input tables.
+WITH settings AS (
+    SELECT tourn, count(*) AS k, any_value(lower(trim(mode))) AS mode,
+           any_value(boardspersegment) AS n
+    FROM tournaments GROUP BY tourn
+),
+valid AS (
+    SELECT tourn, mode, n FROM settings
+    WHERE k = 1 AND n >= 1 AND mode IN ('bam', 'imp')
+),
+complete AS (
+    SELECT tourn, rnd, tabl, segment, board FROM scores
+    WHERE score IS NOT NULL
+    GROUP BY tourn, rnd, tabl, segment, board
+    HAVING count(*) = 2
+),
+paired AS (
+    SELECT c.tourn, c.rnd, c.tabl, c.segment, c.board,
+           o.score AS open_score, x.score AS closed_score,
+           CAST(o.score - x.score AS BIGINT) AS diff
+    FROM complete c
+    JOIN scores o ON o.tourn = c.tourn AND o.rnd = c.rnd AND o.tabl = c.tabl
+        AND o.segment = c.segment AND o.board = c.board AND o.room = 1 AND o.score IS NOT NULL
+    JOIN scores x ON x.tourn = c.tourn AND x.rnd = c.rnd AND x.tabl = c.tabl
+        AND x.segment = c.segment AND x.board = c.board AND x.room = 2 AND x.score IS NOT NULL
+)
+SELECT p.tourn, p.rnd, p.tabl, count(*) AS boards,
+       CAST(sum(1 + sign(p.diff)) AS DOUBLE) AS base_home,
+       CAST(sum(1 - sign(p.diff)) AS DOUBLE) AS base_visitors
+FROM paired p JOIN valid v ON v.tourn = p.tourn
+WHERE p.segment = 1
+GROUP BY p.tourn, p.rnd, p.tabl

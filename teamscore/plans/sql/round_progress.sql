@@ -1,0 +1,43 @@
+-- round_progress: DuckDB statement of the job's result over the input tables.
+WITH settings AS (
+    SELECT tourn, count(*) AS k, any_value(lower(trim(mode))) AS mode,
+           any_value(boardspersegment) AS n
+    FROM tournaments GROUP BY tourn
+),
+valid AS (
+    SELECT tourn, mode, n FROM settings
+    WHERE k = 1 AND n >= 1 AND mode IN ('bam', 'imp')
+),
+complete AS (
+    SELECT tourn, rnd, tabl, segment, board FROM scores
+    WHERE score IS NOT NULL
+    GROUP BY tourn, rnd, tabl, segment, board
+    HAVING count(*) = 2
+),
+paired AS (
+    SELECT c.tourn, c.rnd, c.tabl, c.segment, c.board,
+           o.score AS open_score, x.score AS closed_score,
+           CAST(o.score - x.score AS BIGINT) AS diff
+    FROM complete c
+    JOIN scores o ON o.tourn = c.tourn AND o.rnd = c.rnd AND o.tabl = c.tabl
+        AND o.segment = c.segment AND o.board = c.board AND o.room = 1 AND o.score IS NOT NULL
+    JOIN scores x ON x.tourn = c.tourn AND x.rnd = c.rnd AND x.tabl = c.tabl
+        AND x.segment = c.segment AND x.board = c.board AND x.room = 2 AND x.score IS NOT NULL
+),
+segs AS (SELECT DISTINCT tourn, rnd, tabl, segment FROM scores),
+segpaired AS (
+    SELECT s.tourn, s.rnd, s.tabl, s.segment, count(p.board) AS paired
+    FROM segs s LEFT JOIN paired p ON p.tourn = s.tourn AND p.rnd = s.rnd AND p.tabl = s.tabl
+        AND p.segment = s.segment
+    GROUP BY s.tourn, s.rnd, s.tabl, s.segment
+),
+prog AS (
+    SELECT tourn, rnd, tabl, count(*) AS segments, sum(paired) AS paired, min(paired) AS min_paired
+    FROM segpaired GROUP BY tourn, rnd, tabl
+),
+mk AS (SELECT DISTINCT tourn, rnd, tabl FROM matches)
+SELECT m.tourn, m.rnd, count(*) AS matches, count(p.tourn) AS started,
+       count(*) FILTER (WHERE p.tourn IS NOT NULL AND p.min_paired >= v.n) AS finished
+FROM mk m JOIN valid v ON v.tourn = m.tourn
+LEFT JOIN prog p ON p.tourn = m.tourn AND p.rnd = m.rnd AND p.tabl = m.tabl
+GROUP BY m.tourn, m.rnd
