@@ -34,7 +34,7 @@ from teamscore.operators import ledger as L
 from teamscore.operators import matches as M
 from teamscore.operators import segments as S
 from teamscore.operators import settings as ST
-from teamscore.sources.publish import output_root, publish, write_table
+from teamscore.sources.publish import output_root, publish, write_all, write_table
 from teamscore.sources.schemas import MATCH_KEY
 from teamscore.sources.tables import Tables, read_tables
 
@@ -83,23 +83,24 @@ def _archive_rows(scored: DataFrame) -> DataFrame:
 def _publish_run(t: Tables, scored: DataFrame, valid: DataFrame, root: str, whole: bool,
                  rejections: DataFrame) -> None:
     """Write the side outputs of a rescoring run: rejections, derived tables and
-    the published matches, scores and VP scales."""
-    write_table(rejections, root, "rejections")
+    the published matches, scores and VP scales. The writes are independent and
+    run concurrently."""
     boards = B.entered_boards(t.scores, by_match=True)
     paired = boards.where("paired").select("tourn", "rnd", "tabl", "segment", "board",
                                            "open_score", "closed_score", "diff")
-    publish(B.board_results(paired, valid), root, "board_results", whole)
     segs = S.segment_scores(boards)
-    bp = S.balance_points(segs, valid)
-    adj = S.segment_adjustments(segs, valid)
-    publish(bp, root, "balances", whole)
-    publish(adj, root, "adjustments", whole)
     imp = valid.where(F.col("mode") == "imp")
-    publish(M.exclude_scores(t.scores.join(imp.select("tourn"), "tourn", "left_semi"), imp),
-            root, "scores", whole)
-    publish(M.draw_vp_scale(t.tabvp.join(imp.select("tourn"), "tourn", "left_semi"), imp),
-            root, "tabvp", whole)
-    publish(_archive_rows(scored).drop("mode"), root, "matches", whole)
+    imp_scores = t.scores.join(imp.select("tourn"), "tourn", "left_semi")
+    imp_tabvp = t.tabvp.join(imp.select("tourn"), "tourn", "left_semi")
+    write_all([
+        lambda: write_table(rejections, root, "rejections"),
+        lambda: publish(B.board_results(paired, valid), root, "board_results", whole),
+        lambda: publish(S.balance_points(segs, valid), root, "balances", whole),
+        lambda: publish(S.segment_adjustments(segs, valid), root, "adjustments", whole),
+        lambda: publish(M.exclude_scores(imp_scores, imp), root, "scores", whole),
+        lambda: publish(M.draw_vp_scale(imp_tabvp, imp), root, "tabvp", whole),
+        lambda: publish(_archive_rows(scored).drop("mode"), root, "matches", whole),
+    ])
 
 
 def rescore(spark: SparkSession, path: str, modes: tuple[str, ...] = ("bam", "imp"),

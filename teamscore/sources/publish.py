@@ -13,6 +13,7 @@ or the new one, never a half-written one.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,13 +61,24 @@ def publish(df: DataFrame, root: str, name: str, whole: bool = False) -> str:
     ``whole`` the table is replaced as a whole. Returns the table's path.
     """
     path = f"{root}/{name}"
-    (df.write.mode("overwrite")
+    # Rebalancing on the partition column gives each tournament few, full files;
+    # adaptive execution splits a tournament that is too large for one task.
+    (df.hint("rebalance", "tourn").write.mode("overwrite")
      .option("partitionOverwriteMode", "static" if whole else "dynamic")
      .partitionBy("tourn")
      .parquet(path))
     return path
 
 
+def write_all(writes: list) -> None:
+    """Run independent table writes concurrently: each is its own Spark job and
+    the scheduler interleaves their tasks, so small writes do not wait for large
+    ones. ``writes`` holds zero-argument callables; the first failure is raised."""
+    with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+        for f in [pool.submit(w) for w in writes]:
+            f.result()
+
+
 def write_table(df: DataFrame, root: str, name: str) -> str:
     """Write an unpartitioned table ``name`` under ``root``, replacing it whole."""
     path = f"{root}/{name}"
