@@ -34,7 +34,7 @@ from teamscore.operators import ledger as L
 from teamscore.operators import matches as M
 from teamscore.operators import segments as S
 from teamscore.operators import settings as ST
-from teamscore.sources.publish import output_root, publish, write_all, write_table
+from teamscore.sources.publish import cut_lineage, output_root, publish, write_all, write_table
 from teamscore.sources.schemas import MATCH_KEY
 from teamscore.sources.tables import Tables, read_tables
 
@@ -66,10 +66,13 @@ def only_tournament(t: Tables, tourn: int) -> Tables:
 
 
 def rescored_matches(t: Tables, ledger: DataFrame, valid: DataFrame,
-                     mode: Column | None = None) -> DataFrame:
+                     mode: Column | None = None, boards: DataFrame | None = None) -> DataFrame:
     """Every distinct match of the tournaments in ``valid`` with its new
-    corrections, base VP and final points (see :func:`score_matches`)."""
-    ms = M.match_scores(S.segment_scores(B.entered_boards(t.scores, by_match=True)))
+    corrections, base VP and final points (see :func:`score_matches`).
+    ``boards`` is the board table of ``t.scores`` when already computed."""
+    if boards is None:
+        boards = B.entered_boards(t.scores, by_match=True)
+    ms = M.match_scores(S.segment_scores(boards))
     mv = M.distinct_matches(t.matches).join(valid.select("tourn", "mode", "n"), "tourn")
     return M.score_matches(mv, ms, M.distinct_ledger(ledger), mode)
 
@@ -80,12 +83,11 @@ def _archive_rows(scored: DataFrame) -> DataFrame:
                          F.col("new_vph").alias("vph"), F.col("new_vpv").alias("vpv"), "mode")
 
 
-def _publish_run(t: Tables, scored: DataFrame, valid: DataFrame, root: str, whole: bool,
-                 rejections: DataFrame) -> None:
+def _publish_run(t: Tables, boards: DataFrame, scored: DataFrame, valid: DataFrame, root: str,
+                 whole: bool, rejections: DataFrame) -> None:
     """Write the side outputs of a rescoring run: rejections, derived tables and
     the published matches, scores and VP scales. The writes are independent and
     run concurrently."""
-    boards = B.entered_boards(t.scores, by_match=True)
     paired = boards.where("paired").select("tourn", "rnd", "tabl", "segment", "board",
                                            "open_score", "closed_score", "diff")
     segs = S.segment_scores(boards)
@@ -115,9 +117,11 @@ def rescore(spark: SparkSession, path: str, modes: tuple[str, ...] = ("bam", "im
     """
     t = tables if tables is not None else read_tables(spark, path)
     valid = ST.valid_settings(t.tournaments).where(F.col("mode").isin(*modes))
-    scored = rescored_matches(t, t.ledger if ledger is None else ledger, valid)
+    boards = cut_lineage(B.entered_boards(t.scores, by_match=True))
+    scored = cut_lineage(rescored_matches(t, t.ledger if ledger is None else ledger, valid,
+                                          boards=boards))
     root = publish_to or output_root(spark)
-    _publish_run(t, scored, valid, root, whole, ST.settings_check(t))
+    _publish_run(t, boards, scored, valid, root, whole, ST.settings_check(t))
     return scored
 
 
@@ -191,15 +195,16 @@ def refresh(spark: SparkSession, path: str, tables: Tables | None = None,
     """Fold the change feed into the ledger, write the new ledger, rescore with
     it and publish. Returns the rescored matches.
 
-    The rescoring reads the ledger back from the table just written, so the
-    published corrections are built from exactly the ledger that was kept.
+    The folded ledger is materialised once, so the ledger written and the one
+    the corrections are built from are the same rows.
     """
     t = tables if tables is not None else read_tables(spark, path)
     root = root or output_root(spark)
     valid = ST.valid_settings(t.tournaments)
     write_table(L.rejected_changes(t.changes, valid), root, "rejected_changes")
-    ledger_path = publish(L.ledger_update(t.changes, t.ledger, valid), root, "ledger", whole)
-    kept = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
+    ledger = cut_lineage(L.ledger_update(t.changes, t.ledger, valid))
+    publish(ledger, root, "ledger", whole)
+    kept = ledger
     return rescore(spark, path, ledger=kept, tables=t, publish_to=root, whole=whole)
 
 

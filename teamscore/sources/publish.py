@@ -48,6 +48,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return f"{output_root(spark)}/_checkpoints"
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the shared checkpoint folder and continue from
+    there, so the several outputs built from it neither recompute it nor depend on
+    a long lineage when an executor is lost. The hash partitioning of ``df`` is
+    kept, so aggregates on the same keys still need no shuffle. Without a
+    checkpoint folder the plan is returned as it is."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 def source_tag(path: str) -> str:
     """Short stable tag of an input location, so that state kept for one archive
     is never resumed against another."""
@@ -59,11 +70,16 @@ def publish(df: DataFrame, root: str, name: str, whole: bool = False) -> str:
 
     By default only the tournaments present in ``df`` are replaced; with
     ``whole`` the table is replaced as a whole. Returns the table's path.
+
+    The rows are range-partitioned on the tournament and, where present, the
+    round and table first: each write task then holds a contiguous run of
+    tournaments and writes about one file per tournament, and a tournament too
+    large for one task is split between several by its rounds and tables.
     """
     path = f"{root}/{name}"
-    # Rebalancing on the partition column gives each tournament few, full files;
-    # adaptive execution splits a tournament that is too large for one task.
-    (df.hint("rebalance", "tourn").write.mode("overwrite")
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = ["tourn"] + [c for c in ("rnd", "tabl") if c in df.columns]
+    (df.repartitionByRange(tasks, *order).write.mode("overwrite")
      .option("partitionOverwriteMode", "static" if whole else "dynamic")
      .partitionBy("tourn")
      .parquet(path))
