@@ -54,8 +54,10 @@ def score_anomalies(spark: SparkSession, path: str) -> DataFrame:
     return B.score_anomalies(_scores(spark, path))
 
 
-def quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """Score rows of boards that cannot be scored as entered."""
+def quarantine_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Score rows, repeats included, of boards that cannot be scored as entered:
+    more than two entered rows, both entered rows in one room, or a row in an
+    unknown room. Directors fix these before the next rescoring run."""
     scores = _scores(spark, path)
     return B.quarantined_scores(scores, B.score_anomalies(scores))
 
