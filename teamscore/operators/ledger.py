@@ -17,10 +17,11 @@ Replayed deliveries of a change carry the same ``change_id`` and are counted onc
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from teamscore.functions.scoring import bam_delta, imp_delta, not_equal_null_safe
+from teamscore.operators.ordered import previous_row, running_sums
 from teamscore.sources.schemas import CHANGES, MATCH_KEY
 
 CHANGE_COLUMNS = [f.name for f in CHANGES.fields]
@@ -110,48 +111,40 @@ def ledger_update(changes: DataFrame, prior: DataFrame, valid: DataFrame) -> Dat
     return fold_ledger(with_deltas(kept_changes(changes, valid)), prior)
 
 
-def change_order() -> Window:
-    """Changes of one match in the order they were made."""
-    return Window.partitionBy(*MATCH_KEY).orderBy("ts", "change_id")
+CHANGE_ORDER = ["ts", "change_id"]
 
 
 def ledger_history(changes: DataFrame, prior: DataFrame, valid: DataFrame) -> DataFrame:
     """For every kept change, the match's ledger right after it: the prior value
-    plus the running sum of deltas, NULL from the first NULL on."""
-    d = with_deltas(kept_changes(changes, valid))
-    upto = change_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    plus the running sum of deltas, NULL from the first NULL on. The running sums
+    are an ordered scan that splits a match with very many edits over tasks."""
+    d = with_deltas(kept_changes(changes, valid)).select(
+        "change_id", *MATCH_KEY, "ts", "h_delta", "v_delta")
+    running = running_sums(d, MATCH_KEY, CHANGE_ORDER, ["h_delta", "v_delta"])
     prior_rows = prior.select(*MATCH_KEY, F.lit(True).alias("_prior"),
                               F.col("h_adj").alias("_h0"), F.col("v_adj").alias("_v0"))
-    running = d.select(
-        "change_id", *MATCH_KEY, "ts", "h_delta", "v_delta",
-        *[F.sum(F.col(f"{s}_delta")).over(upto).alias(f"_{s}_sum") for s, _ in SIDES],
-        *[F.count(F.when(F.col(f"{s}_delta").isNull(), 1)).over(upto).alias(f"_{s}_nulls")
-          for s, _ in SIDES],
-    ).join(prior_rows, MATCH_KEY, "left")
+    j = running.join(prior_rows, MATCH_KEY, "left")
 
     def after(s: str) -> Column:
         prior_null = F.col("_prior").isNotNull() & F.col(f"_{s}0").isNull()
-        return (F.when(prior_null | (F.col(f"_{s}_nulls") > 0), F.lit(None).cast("double"))
-                .otherwise(F.coalesce(F.col(f"_{s}0"), F.lit(0.0)) + F.col(f"_{s}_sum")))
+        return (F.when(prior_null | (F.col(f"{s}_delta_nulls") > 0), F.lit(None).cast("double"))
+                .otherwise(F.coalesce(F.col(f"_{s}0"), F.lit(0.0)) + F.col(f"{s}_delta_sum")))
 
-    return running.select("change_id", *MATCH_KEY, "ts", "h_delta", "v_delta",
-                          after("h").alias("h_adj_after"), after("v").alias("v_adj_after"))
+    return j.select("change_id", *MATCH_KEY, "ts", "h_delta", "v_delta",
+                    after("h").alias("h_adj_after"), after("v").alias("v_adj_after"))
 
 
 def change_chain_gaps(changes: DataFrame) -> DataFrame:
     """Changes whose old values do not continue the previous change's new values
-    in the same match, a sign of edits that never reached the feed."""
-    w = change_order()
-    d = distinct_changes(changes).select(
-        "change_id", *MATCH_KEY, "old_corrh", "old_corrv",
-        F.lag("change_id").over(w).alias("prev_change_id"),
-        F.lag("new_corrh").over(w).alias("_prev_h"),
-        F.lag("new_corrv").over(w).alias("_prev_v"),
-    )
-    h_gap = not_equal_null_safe(F.col("old_corrh"), F.col("_prev_h"))
-    v_gap = not_equal_null_safe(F.col("old_corrv"), F.col("_prev_v"))
-    return (d.where(F.col("prev_change_id").isNotNull())
-            .select("change_id", *MATCH_KEY, "prev_change_id",
+    in the same match, a sign of edits that never reached the feed. The previous
+    change comes from an ordered scan that splits a very long match over tasks."""
+    d = distinct_changes(changes).select("change_id", *MATCH_KEY, "ts", "old_corrh",
+                                         "old_corrv", "new_corrh", "new_corrv")
+    p = previous_row(d, MATCH_KEY, CHANGE_ORDER, ["change_id", "new_corrh", "new_corrv"])
+    h_gap = not_equal_null_safe(F.col("old_corrh"), F.col("prev_new_corrh"))
+    v_gap = not_equal_null_safe(F.col("old_corrv"), F.col("prev_new_corrv"))
+    return (p.where("has_prev")
+            .select("change_id", *MATCH_KEY, F.col("prev_change_id"),
                     h_gap.alias("h_gap"), v_gap.alias("v_gap"))
             .where(F.col("h_gap") | F.col("v_gap")))
 

@@ -10,7 +10,7 @@ replaces any earlier total of that match.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from teamscore.operators import ledger as L
@@ -54,9 +54,9 @@ def current_ledger(spark: SparkSession, sink: str, prior: DataFrame) -> DataFram
         recorded = spark.read.parquet(sink)
     except Exception:
         return prior.select(*MATCH_KEY, "h_adj", "v_adj")
-    latest = Window.partitionBy(*MATCH_KEY).orderBy(F.col("batch").desc())
-    last = (recorded.withColumn("_r", F.row_number().over(latest)).where("_r = 1")
-            .select(*MATCH_KEY, "h_adj", "v_adj"))
+    last = (recorded.groupBy(*MATCH_KEY)
+            .agg(F.max_by(F.struct("h_adj", "v_adj"), F.col("batch")).alias("_t"))
+            .select(*MATCH_KEY, "_t.h_adj", "_t.v_adj"))
     untouched = prior.select(*MATCH_KEY, "h_adj", "v_adj").join(last, MATCH_KEY, "left_anti")
     return last.unionByName(untouched)
 
