@@ -39,15 +39,6 @@ def output_root(spark: SparkSession) -> str:
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/teamscore"
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for stream checkpoints: ``spark.checkpoint.dir`` when the
-    cluster names one, else a folder beside the published tables."""
-    shared = _conf(spark, "spark.checkpoint.dir")
-    if shared:
-        return shared.rstrip("/")
-    return f"{output_root(spark)}/_checkpoints"
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` once in the shared checkpoint folder and continue from
     there, so the several outputs built from it neither recompute it nor depend on

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teamscore.sources.publish import checkpoint_root, output_root, source_tag
+from teamscore.sources.publish import output_root, source_tag
 from teamscore.sources.schemas import SCHEMAS
 
 
@@ -31,10 +31,11 @@ def read_stream(spark: SparkSession, path: str, name: str,
 def stream_dirs(spark: SparkSession, job: str, path: str,
                 checkpoint: str | None = None, sink: str | None = None) -> tuple[str, str]:
     """Checkpoint folder and sink folder of ``job`` reading the archive at
-    ``path``; both default to folders tagged with the input location."""
-    tag = f"{job}-{source_tag(path)}"
-    return (checkpoint or f"{checkpoint_root(spark)}/streams/{tag}",
-            sink or f"{output_root(spark)}/streams/{tag}")
+    ``path``. The sink defaults to a folder under the output root tagged with
+    the input location; the checkpoint defaults to a folder inside the sink, so
+    progress and the rows it accounts for always move together."""
+    sink = sink or f"{output_root(spark)}/streams/{job}-{source_tag(path)}"
+    return checkpoint or f"{sink}/_checkpoint", sink
 
 
 def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:

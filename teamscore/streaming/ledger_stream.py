@@ -78,10 +78,10 @@ def ledger_stream(spark: SparkSession, path: str, checkpoint: str | None = None,
     totals = _stream_totals(kept)
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_with_prior(batch, prior), sink, batch_id)
+        write_batch(_with_prior(batch, prior), f"{sink}/totals", batch_id)
 
     run_available(totals.writeStream.outputMode("update").foreachBatch(record), checkpoint)
-    return current_ledger(spark, sink, prior)
+    return current_ledger(spark, f"{sink}/totals", prior)
 
 
 def ledger_stream_watermark(spark: SparkSession, path: str, lateness: str = "2 days",
@@ -102,7 +102,7 @@ def ledger_stream_watermark(spark: SparkSession, path: str, lateness: str = "2 d
     totals = _stream_totals(kept)
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_with_prior(batch, prior), sink, batch_id)
+        write_batch(_with_prior(batch, prior), f"{sink}/totals", batch_id)
 
     run_available(totals.writeStream.outputMode("update").foreachBatch(record), checkpoint)
-    return current_ledger(spark, sink, prior)
+    return current_ledger(spark, f"{sink}/totals", prior)
