@@ -53,7 +53,7 @@ def ledger_update(spark: SparkSession, path: str) -> DataFrame:
     ledger = cut_lineage(L.ledger_update(t.changes, t.ledger, valid))
     write_all([
         lambda: write_table(L.rejected_changes(t.changes, valid), root, "rejected_changes"),
-        lambda: publish(ledger, root, "ledger", whole=True),
+        lambda: publish(ledger, root, "ledger", "table"),
     ])
     return ledger
 

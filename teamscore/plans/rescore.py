@@ -16,9 +16,11 @@ Jobs that publish (``rescore_*``, ``archive_refresh``) write under
   and their VP scales with the draw row;
 * ``ledger`` -- written by the jobs that fold the change feed.
 
-All tables but ``rejections`` and ``ledger`` are partitioned by ``tourn``; a run
-replaces only the tournaments it rescored, and a run over the whole archive
-replaces whole tables. The returned DataFrame is the run's result.
+All tables but ``rejections`` are partitioned by ``mode`` and ``tourn`` (the
+ledger by ``tourn`` alone). A run over some tournaments replaces only their
+partitions, a run over one mode replaces that mode's sub-table and a run over
+the whole archive replaces whole tables. The returned DataFrame is the run's
+result.
 """
 
 from __future__ import annotations
@@ -84,34 +86,42 @@ def _archive_rows(scored: DataFrame) -> DataFrame:
 
 
 def _publish_run(t: Tables, boards: DataFrame, scored: DataFrame, valid: DataFrame, root: str,
-                 whole: bool, rejections: DataFrame) -> None:
+                 scope: str, rejections: DataFrame) -> None:
     """Write the side outputs of a rescoring run: rejections, derived tables and
-    the published matches, scores and VP scales. The writes are independent and
-    run concurrently."""
+    the published matches, scores and VP scales, each with the tournament's mode.
+    The writes are independent and run concurrently."""
     paired = boards.where("paired").select("tourn", "rnd", "tabl", "segment", "board",
                                            "open_score", "closed_score", "diff")
     segs = S.segment_scores(boards)
+    modes = valid.select("tourn", "mode")
     imp = valid.where(F.col("mode") == "imp")
     imp_scores = t.scores.join(imp.select("tourn"), "tourn", "left_semi")
     imp_tabvp = t.tabvp.join(imp.select("tourn"), "tourn", "left_semi")
+
+    def moded(df: DataFrame) -> DataFrame:
+        return df.join(modes, "tourn")
+
     write_all([
         lambda: write_table(rejections, root, "rejections"),
-        lambda: publish(B.board_results(paired, valid), root, "board_results", whole),
-        lambda: publish(S.balance_points(segs, valid), root, "balances", whole),
-        lambda: publish(S.segment_adjustments(segs, valid), root, "adjustments", whole),
-        lambda: publish(M.exclude_scores(imp_scores, imp), root, "scores", whole),
-        lambda: publish(M.draw_vp_scale(imp_tabvp, imp), root, "tabvp", whole),
-        lambda: publish(_archive_rows(scored).drop("mode"), root, "matches", whole),
+        lambda: publish(moded(B.board_results(paired, valid)), root, "board_results", scope),
+        lambda: publish(moded(S.balance_points(segs, valid)), root, "balances", scope),
+        lambda: publish(moded(S.segment_adjustments(segs, valid)), root, "adjustments", scope),
+        lambda: publish(M.exclude_scores(imp_scores, imp).withColumn("mode", F.lit("imp")),
+                        root, "scores", scope),
+        lambda: publish(M.draw_vp_scale(imp_tabvp, imp).withColumn("mode", F.lit("imp")),
+                        root, "tabvp", scope),
+        lambda: publish(_archive_rows(scored), root, "matches", scope),
     ])
 
 
 def rescore(spark: SparkSession, path: str, modes: tuple[str, ...] = ("bam", "imp"),
             ledger: DataFrame | None = None, tables: Tables | None = None,
-            publish_to: str | None = None, whole: bool = True) -> DataFrame:
+            publish_to: str | None = None, scope: str = "table") -> DataFrame:
     """Rescore every valid tournament of ``modes`` and publish the outputs.
 
     ``ledger`` replaces the kept ledger (e.g. a freshly folded one);
-    ``tables`` replaces the archive read from ``path``. Returns one row per
+    ``tables`` replaces the archive read from ``path``; ``scope`` is what the
+    published rows replace (see :func:`teamscore.sources.publish.publish`). Returns one row per
     distinct match with the published corrections, base VP, final points and
     the stored values.
     """
@@ -121,20 +131,20 @@ def rescore(spark: SparkSession, path: str, modes: tuple[str, ...] = ("bam", "im
     scored = cut_lineage(rescored_matches(t, t.ledger if ledger is None else ledger, valid,
                                           boards=boards))
     root = publish_to or output_root(spark)
-    _publish_run(t, boards, scored, valid, root, whole, ST.settings_check(t))
+    _publish_run(t, boards, scored, valid, root, scope, ST.settings_check(t))
     return scored
 
 
 def rescore_bam(spark: SparkSession, path: str) -> DataFrame:
     """Recalculate every valid BAM tournament and publish its corrections."""
-    scored = rescore(spark, path, ("bam",), whole=False)
+    scored = rescore(spark, path, ("bam",), scope="mode")
     return _archive_rows(scored).drop("mode")
 
 
 def rescore_imp(spark: SparkSession, path: str) -> DataFrame:
     """Recalculate every valid IMP tournament: host draws forced, corrections
     and seeded base VP published."""
-    scored = rescore(spark, path, ("imp",), whole=False)
+    scored = rescore(spark, path, ("imp",), scope="mode")
     return _archive_rows(scored).drop("mode")
 
 
@@ -187,11 +197,8 @@ def correction_diff(spark: SparkSession, path: str) -> DataFrame:
         *[c for old, new in pairs for c in (F.col(old).alias(f"old_{old}"), F.col(new))])
 
 
-LEDGER_SCHEMA = "tourn BIGINT, rnd INT, tabl INT, h_adj DOUBLE, v_adj DOUBLE"
-
-
 def refresh(spark: SparkSession, path: str, tables: Tables | None = None,
-            whole: bool = True, root: str | None = None) -> DataFrame:
+            scope: str = "table", root: str | None = None) -> DataFrame:
     """Fold the change feed into the ledger, write the new ledger, rescore with
     it and publish. Returns the rescored matches.
 
@@ -203,9 +210,8 @@ def refresh(spark: SparkSession, path: str, tables: Tables | None = None,
     valid = ST.valid_settings(t.tournaments)
     write_table(L.rejected_changes(t.changes, valid), root, "rejected_changes")
     ledger = cut_lineage(L.ledger_update(t.changes, t.ledger, valid))
-    publish(ledger, root, "ledger", whole)
-    kept = ledger
-    return rescore(spark, path, ledger=kept, tables=t, publish_to=root, whole=whole)
+    publish(ledger, root, "ledger", scope)
+    return rescore(spark, path, ledger=ledger, tables=t, publish_to=root, scope=scope)
 
 
 def _refresh_rows(scored: DataFrame) -> DataFrame:
@@ -236,7 +242,7 @@ def rescore_incremental(spark: SparkSession, path: str,
     t = read_tables(spark, path)
     root = output_root(spark)
     touched = touched_tournaments(t, since)
-    scored = refresh(spark, path, tables=restrict(t, touched), whole=False, root=root)
+    scored = refresh(spark, path, tables=restrict(t, touched), scope="tournaments", root=root)
     newest = t.scores.select(F.max("entered_at").alias("ts")).unionByName(
         t.changes.select(F.max("ts").alias("ts")))
     write_table(newest.select(F.max("ts").alias("next_since"),
@@ -257,7 +263,7 @@ def rescore_tournament(spark: SparkSession, path: str, tourn: int | None = None)
     t = read_tables(spark, path)
     tourn = default_tournament(t) if tourn is None else tourn
     one = only_tournament(t, tourn)
-    return _archive_rows(rescore(spark, path, tables=one, whole=False))
+    return _archive_rows(rescore(spark, path, tables=one, scope="tournaments"))
 
 
 def ledger_as_of_frame(t: Tables, at: dt.datetime) -> DataFrame:

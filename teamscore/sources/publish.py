@@ -1,9 +1,10 @@
 """Publishing results as Parquet tables partitioned by tournament.
 
-Published tables live under one output root. Each is partitioned by ``tourn``,
-so a run replaces exactly the tournaments it rescored (dynamic partition
-overwrite) and readers prune to the tournaments they ask for. A run over the
-whole archive replaces whole tables instead, which also drops the partitions of
+Published tables live under one output root. Each is partitioned by scoring
+mode and tournament, so a run replaces exactly the tournaments it rescored
+(dynamic partition overwrite) and readers prune to the tournaments they ask
+for. A run over every tournament of one mode replaces that mode's sub-table, and
+a run over the whole archive replaces whole tables; both drop the partitions of
 tournaments that no longer yield rows.
 
 Each table write goes through Spark's commit protocol: readers see the old table
@@ -56,11 +57,18 @@ def source_tag(path: str) -> str:
     return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
 
 
-def publish(df: DataFrame, root: str, name: str, whole: bool = False) -> str:
-    """Write ``df`` as table ``name`` under ``root``, partitioned by ``tourn``.
+def publish(df: DataFrame, root: str, name: str, scope: str = "tournaments") -> str:
+    """Write ``df`` as table ``name`` under ``root`` and return the table's path.
 
-    By default only the tournaments present in ``df`` are replaced; with
-    ``whole`` the table is replaced as a whole. Returns the table's path.
+    Tables are partitioned by ``mode`` and ``tourn`` (``mode`` is dropped from
+    the layout when ``df`` has no such column). ``scope`` says what the rows
+    replace:
+
+    * ``"table"`` -- the whole table (a run over the whole archive);
+    * ``"mode"`` -- the sub-table of the one mode present in ``df`` (a run over
+      every tournament of that mode), so a tournament that left the mode does
+      not keep a stale partition;
+    * ``"tournaments"`` -- only the partitions of the tournaments present.
 
     The rows are range-partitioned on the tournament and, where present, the
     round and table first: each write task then holds a contiguous run of
@@ -68,11 +76,17 @@ def publish(df: DataFrame, root: str, name: str, whole: bool = False) -> str:
     large for one task is split between several by its rounds and tables.
     """
     path = f"{root}/{name}"
+    keys = ["mode", "tourn"] if "mode" in df.columns else ["tourn"]
+    if scope == "mode":
+        mode = df.select("mode").distinct().first()
+        if mode is None:
+            return path
+        df, keys, path = df.drop("mode"), ["tourn"], f"{path}/mode={mode['mode']}"
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = ["tourn"] + [c for c in ("rnd", "tabl") if c in df.columns]
     (df.repartitionByRange(tasks, *order).write.mode("overwrite")
-     .option("partitionOverwriteMode", "static" if whole else "dynamic")
-     .partitionBy("tourn")
+     .option("partitionOverwriteMode", "dynamic" if scope == "tournaments" else "static")
+     .partitionBy(*keys)
      .parquet(path))
     return path
 

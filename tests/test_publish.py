@@ -22,9 +22,11 @@ def digest(folder: Path) -> dict[str, str]:
 
 
 def by_tourn(files: dict[str, str]) -> dict[str, dict[str, str]]:
+    """Data files grouped by the tournament partition that holds them."""
     out: dict[str, dict[str, str]] = {}
     for k, v in files.items():
-        out.setdefault(k.split("/")[0], {})[k] = v
+        part = next((p for p in k.split("/") if p.startswith("tourn=")), "")
+        out.setdefault(part, {})[k] = v
     return out
 
 
@@ -62,8 +64,25 @@ def test_mode_runs_share_the_published_tables(spark, data_dir, out_dir):
     path = str(data_dir / "sf0.001")
     bam = rescore.rescore_bam(spark, path).select("tourn").distinct().count()
     imp = rescore.rescore_imp(spark, path).select("tourn").distinct().count()
-    published = spark.read.parquet(str(out_dir / "matches")).select("tourn").distinct().count()
-    assert published == bam + imp
+    published = spark.read.parquet(str(out_dir / "matches"))
+    assert published.select("tourn").distinct().count() == bam + imp
+    assert {r["mode"] for r in published.select("mode").distinct().collect()} == {"bam", "imp"}
+
+
+def test_mode_run_drops_a_tournament_that_left_the_mode(spark, data_dir, out_dir, scratch):
+    from builders import Archive
+
+    def archive(second_mode):
+        # two made-up tournaments; the second changes mode between the runs
+        a = Archive().tournament(1, "BAM", 4).tournament(2, second_mode, 4)
+        for tourn in (1, 2):
+            a.match(tourn).boards(tourn, [(420, 430), (620, -100)])
+        return a.write(spark, str(scratch / f"archive-{second_mode}"))
+
+    rescore.rescore_bam(spark, archive("BAM")).count()
+    rescore.rescore_bam(spark, archive("IMP")).count()
+    tourns = {r["tourn"] for r in spark.read.parquet(str(out_dir / "matches")).collect()}
+    assert tourns == {1}
 
 
 def test_ledger_update_writes_the_ledger_and_rejections(spark, data_dir, out_dir):
