@@ -2,7 +2,10 @@
 
 On a cluster, pass the cluster's own settings; the defaults here only pin what
 the jobs rely on: UTC timestamps, adaptive execution (runtime broadcast of small
-sides, partition coalescing and skew-join splitting) and no web UI.
+sides, partition coalescing and skew-join splitting), a disk-backed state store
+for streams and no web UI. Size ``spark.sql.shuffle.partitions`` to the data
+(about 200 MB of shuffle per partition); it is also the number of write tasks of
+published tables.
 """
 
 from __future__ import annotations
@@ -15,6 +18,10 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Stream state (seen change ids, per-match sums) can outgrow memory; RocksDB
+    # keeps it on local disk with only a cache in memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

@@ -51,10 +51,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df
 
 
+# Version of the layout of stream state and sinks; a change of layout starts
+# streams afresh instead of resuming state they cannot read.
+STATE_VERSION = 1
+
+
 def source_tag(path: str) -> str:
-    """Short stable tag of an input location, so that state kept for one archive
-    is never resumed against another."""
-    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
+    """Short stable tag of an input location and the state layout, so that state
+    kept for one archive is never resumed against another."""
+    return hashlib.sha1(f"{STATE_VERSION}:{path.rstrip('/')}".encode()).hexdigest()[:12]
 
 
 def publish(df: DataFrame, root: str, name: str, scope: str = "tournaments") -> str:
