@@ -16,10 +16,6 @@ from teamscore.operators.boards import entered_boards
 from teamscore.operators.segments import point_halves
 from teamscore.sources.schemas import MATCH_KEY, SEGMENT_KEY
 
-# Per-match figures of segment 1 carried by :func:`match_scores`.
-SEGMENT1 = ["paired1", "h_saldo1", "v_saldo1", "max_saldo1", "imp_sum1", "bam_sum1", "base_sum1"]
-
-
 def distinct_matches(matches: DataFrame) -> DataFrame:
     """One row per match key; repeated match rows are exact copies."""
     return matches.dropDuplicates(MATCH_KEY)
@@ -31,10 +27,10 @@ def distinct_ledger(ledger: DataFrame) -> DataFrame:
 
 
 def match_scores(segs: DataFrame) -> DataFrame:
-    """Per match with a board row: whether any segment has a complete board,
-    the number of scored segments, all segments with a row and, for segment 1
-    alone, its balances and board-point sums (NULL when segment 1 has no
-    paired board)."""
+    """Per match with an entered board: whether any segment has a complete
+    board, the number of scored segments and, for segment 1 alone, its paired
+    boards, balances and board-point sums (NULL when segment 1 has no paired
+    board)."""
     s1 = (F.col("segment") == 1) & (F.col("paired") > 0)
 
     def first_segment(c: str) -> Column:
@@ -43,9 +39,6 @@ def match_scores(segs: DataFrame) -> DataFrame:
     return segs.groupBy(*MATCH_KEY).agg(
         (F.max("complete") > 0).alias("has_complete"),
         F.count(F.when(F.col("paired") > 0, 1)).alias("scored_segments"),
-        F.count(F.lit(1)).alias("segments"),
-        F.sum("paired").cast("long").alias("paired"),
-        F.min(F.col("paired")).alias("min_paired"),
         *[first_segment(c) for c in ("paired", "h_saldo", "v_saldo", "max_saldo",
                                      "imp_sum", "bam_sum", "base_sum")],
     )

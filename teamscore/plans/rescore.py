@@ -30,7 +30,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teamscore.functions.scoring import halves, not_equal_null_safe
+from teamscore.functions.scoring import not_equal_null_safe
 from teamscore.operators import boards as B
 from teamscore.operators import ledger as L
 from teamscore.operators import matches as M
@@ -42,8 +42,6 @@ from teamscore.sources.tables import Tables, read_tables
 
 ARCHIVE_COLUMNS = ["tourn", "rnd", "tabl", "corrh", "corrv", "vph", "vpv", "mode"]
 RESULT_COLUMNS = ["tourn", "rnd", "tabl", "mode", "home_points", "visitors_points"]
-REFRESH_COLUMNS = ["tourn", "rnd", "tabl", "mode", "corrh", "corrv",
-                   "home_points", "visitors_points"]
 
 # Moment used by the as-of jobs when no time is given.
 DEFAULT_AS_OF = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)

@@ -10,7 +10,6 @@ valid tournament, so tournaments without any score row are published as well.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from teamscore.operators import settings as ST
 from teamscore.plans.rescore import ARCHIVE_COLUMNS, _archive_rows, rescored_matches, restrict
