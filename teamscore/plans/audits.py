@@ -10,6 +10,7 @@ from teamscore.operators import ledger as L
 from teamscore.operators import matches as M
 from teamscore.operators import segments as S
 from teamscore.operators import settings as ST
+from teamscore.sources.publish import cut_lineage, output_root, publish
 from teamscore.sources.schemas import MATCH_KEY
 from teamscore.sources.tables import read_table, read_tables
 
@@ -50,8 +51,13 @@ def segment_size_mismatch(spark: SparkSession, path: str) -> DataFrame:
 
 
 def score_anomalies(spark: SparkSession, path: str) -> DataFrame:
-    """Board-by-board faults of the score entries."""
-    return B.score_anomalies(_scores(spark, path))
+    """Board-by-board faults of the score entries. The rows of boards that
+    cannot be scored are written aside to the ``quarantine`` table, partitioned
+    by tournament."""
+    scores = _scores(spark, path)
+    anomalies = cut_lineage(B.score_anomalies(scores))
+    publish(B.quarantined_scores(scores, anomalies), output_root(spark), "quarantine", "table")
+    return anomalies
 
 
 def quarantine_scores(spark: SparkSession, path: str) -> DataFrame:

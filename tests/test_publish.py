@@ -97,3 +97,15 @@ def test_ledger_update_writes_the_ledger_and_rejections(spark, data_dir, out_dir
 def test_rescoring_does_not_touch_the_ledger(spark, data_dir, out_dir):
     rescore.rescore_archive(spark, str(data_dir / "sf0.001")).count()
     assert not (out_dir / "ledger").exists()
+
+
+def test_anomalies_quarantine_unscorable_boards(spark, data_dir, out_dir):
+    from teamscore.plans import audits
+
+    path = str(data_dir / "odd")
+    kinds = audits.score_anomalies(spark, path)
+    bad = kinds.where(F.col("kind").isin("extra_rows", "same_room", "bad_room"))
+    keys = ["tourn", "rnd", "tabl", "segment", "board"]
+    held = spark.read.parquet(str(out_dir / "quarantine"))
+    assert held.count() == audits.quarantine_scores(spark, path).count() > 0
+    assert held.select(keys).distinct().count() == bad.select(keys).distinct().count()
