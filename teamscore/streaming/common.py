@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from teamscore.sources.publish import output_root, source_tag
@@ -38,15 +38,31 @@ def stream_dirs(spark: SparkSession, job: str, path: str,
     return checkpoint or f"{sink}/_checkpoint", sink
 
 
-def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as partition ``batch=<id>`` of ``sink``.
+# Tournament buckets of recorded stream rows: reads of a few tournaments touch
+# only their buckets, and a batch writes at most this many folders.
+BUCKETS = 64
 
-    Re-running a batch after a failure replaces its own partition, so a batch is
+
+def tourn_bucket(tourn: Column) -> Column:
+    """Bucket of a tournament id among :data:`BUCKETS`."""
+    return F.pmod(F.xxhash64(tourn), F.lit(BUCKETS)).cast("int")
+
+
+def write_batch(df: DataFrame, sink: str, batch_id: int, by_tournament: bool = False) -> None:
+    """Write one micro-batch's rows as partition ``batch=<id>`` of ``sink``,
+    under ``bucket=<b>`` of the tournament first when ``by_tournament``, so later
+    reads of some tournaments prune to their buckets.
+
+    Re-running a batch after a failure replaces its own partitions, so a batch is
     recorded exactly once.
     """
+    keys = ["batch"]
+    if by_tournament:
+        df = df.withColumn("bucket", tourn_bucket(F.col("tourn")))
+        df, keys = df.repartition(BUCKETS, "bucket"), ["bucket", "batch"]
     (df.withColumn("batch", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(sink))
+     .partitionBy(*keys).parquet(sink))
 
 
 def run_available(query_builder, checkpoint: str):

@@ -1,32 +1,47 @@
 """Corrections republished while a tournament is played.
 
-Score rows arrive as a stream. Each micro-batch first records its rows (one
-partition per batch, so a re-run batch replaces itself), then rescores every
-tournament with a row in the batch over all the rows recorded so far, and
-replaces those tournaments' published partitions. The first batch rescores every
+Score rows arrive as a stream. Each micro-batch first records its rows
+(partitioned by tournament and batch, so a re-run batch replaces itself), then
+rescores every tournament with a row in the batch over all the rows recorded so
+far, and replaces those tournaments' published partitions. The recorded rows are
+read through a semi join with the touched tournaments, which prunes the scan to
+their partitions, so a batch costs what its tournaments hold, not the whole
+stream so far. The first batch rescores every
 valid tournament, so tournaments without any score row are published as well.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from teamscore.operators import settings as ST
 from teamscore.plans.rescore import ARCHIVE_COLUMNS, _archive_rows, rescored_matches, restrict
 from teamscore.sources.publish import publish
 from teamscore.sources.schemas import SCORES
 from teamscore.sources.tables import Tables, read_tables
-from teamscore.streaming.common import read_stream, run_available, stream_dirs, write_batch
+from teamscore.streaming.common import (
+    read_stream,
+    run_available,
+    stream_dirs,
+    tourn_bucket,
+    write_batch,
+)
 
 ARRIVED_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCORES.fields) + \
-    ", batch bigint"
+    ", bucket int, batch bigint"
 PUBLISHED_SCHEMA = ("tourn bigint, rnd int, tabl int, corrh double, corrv double, "
                     "vph double, vpv double, mode string")
 
 
 def arrived_scores(spark: SparkSession, arrived: str) -> DataFrame:
     """All score rows recorded so far by a stream, as stored."""
-    return spark.read.schema(ARRIVED_SCHEMA).parquet(arrived).drop("batch")
+    return spark.read.schema(ARRIVED_SCHEMA).parquet(arrived)
+
+
+# Largest number of touched tournaments listed by id to prune the recorded rows;
+# a batch touching more tournaments prunes through a semi join instead.
+PRUNE_LIST_LIMIT = 10_000
 
 
 def touched(batch: DataFrame, batch_id: int, valid: DataFrame) -> DataFrame:
@@ -37,6 +52,21 @@ def touched(batch: DataFrame, batch_id: int, valid: DataFrame) -> DataFrame:
     return batch.select("tourn").distinct()
 
 
+def recorded_for(spark: SparkSession, arrived: str, scope: DataFrame, batch_id: int) -> DataFrame:
+    """Recorded score rows of the tournaments in ``scope``, as stored. After the
+    first batch the scope is the batch's own tournaments; when there are at most
+    ``PRUNE_LIST_LIMIT`` of them, their buckets become a partition filter, so
+    only those folders are listed and read."""
+    rows = arrived_scores(spark, arrived)
+    if batch_id > 0:
+        ids = [r["tourn"] for r in scope.limit(PRUNE_LIST_LIMIT + 1).collect()]
+        if len(ids) <= PRUNE_LIST_LIMIT:
+            buckets = [r["b"] for r in spark.createDataFrame([(i,) for i in ids], "tourn bigint")
+                       .select(tourn_bucket(F.col("tourn")).alias("b")).distinct().collect()]
+            rows = rows.where(F.col("bucket").isin(buckets) & F.col("tourn").isin(ids))
+    return rows.drop("bucket", "batch")
+
+
 def live_rescore_stream(spark: SparkSession, path: str, checkpoint: str | None = None,
                         sink: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
     """Republish corrections after each batch of score rows; returns the
@@ -47,9 +77,9 @@ def live_rescore_stream(spark: SparkSession, path: str, checkpoint: str | None =
     valid = ST.valid_settings(base.tournaments)
 
     def rescore_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, arrived, batch_id)
+        write_batch(batch, arrived, batch_id, by_tournament=True)
         scope = touched(batch, batch_id, valid)
-        t: Tables = restrict(base.with_(scores=arrived_scores(spark, arrived)), scope)
+        t: Tables = restrict(base.with_(scores=recorded_for(spark, arrived, scope, batch_id)), scope)
         rows = _archive_rows(rescored_matches(t, t.ledger, ST.valid_settings(t.tournaments)))
         publish(rows, sink, "published")
 

@@ -15,7 +15,7 @@ from teamscore.plans.rescore import restrict
 from teamscore.sources.publish import publish
 from teamscore.sources.tables import read_tables
 from teamscore.streaming.common import read_stream, run_available, stream_dirs, write_batch
-from teamscore.streaming.live_rescore import arrived_scores, touched
+from teamscore.streaming.live_rescore import recorded_for, touched
 
 PROGRESS_SCHEMA = "tourn bigint, rnd int, matches bigint, started bigint, finished bigint"
 
@@ -30,9 +30,9 @@ def round_progress_stream(spark: SparkSession, path: str, checkpoint: str | None
     valid = ST.valid_settings(base.tournaments)
 
     def progress_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, arrived, batch_id)
-        t = restrict(base.with_(scores=arrived_scores(spark, arrived)),
-                     touched(batch, batch_id, valid))
+        write_batch(batch, arrived, batch_id, by_tournament=True)
+        scope = touched(batch, batch_id, valid)
+        t = restrict(base.with_(scores=recorded_for(spark, arrived, scope, batch_id)), scope)
         publish(round_progress_from(t.scores, t.matches, ST.valid_settings(t.tournaments)),
                 sink, "published")
 
