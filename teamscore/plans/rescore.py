@@ -84,32 +84,37 @@ def _archive_rows(scored: DataFrame) -> DataFrame:
 
 
 def _publish_run(t: Tables, boards: DataFrame, scored: DataFrame, valid: DataFrame, root: str,
-                 scope: str, rejections: DataFrame) -> None:
+                 scope: str, modes: tuple[str, ...], rejections: DataFrame) -> None:
     """Write the side outputs of a rescoring run: rejections, derived tables and
     the published matches, scores and VP scales, each with the tournament's mode.
     The writes are independent and run concurrently."""
     paired = boards.where("paired").select("tourn", "rnd", "tabl", "segment", "board",
                                            "open_score", "closed_score", "diff")
     segs = S.segment_scores(boards)
-    modes = valid.select("tourn", "mode")
+    mode = modes[0] if scope == "mode" else None
     imp = valid.where(F.col("mode") == "imp")
-    imp_scores = t.scores.join(imp.select("tourn"), "tourn", "left_semi")
-    imp_tabvp = t.tabvp.join(imp.select("tourn"), "tourn", "left_semi")
 
     def moded(df: DataFrame) -> DataFrame:
-        return df.join(modes, "tourn")
+        return df.join(valid.select("tourn", "mode"), "tourn")
 
-    write_all([
+    def put(df: DataFrame, name: str):
+        return lambda: publish(df, root, name, scope, mode)
+
+    writes = [
         lambda: write_table(rejections, root, "rejections"),
-        lambda: publish(moded(B.board_results(paired, valid)), root, "board_results", scope),
-        lambda: publish(moded(S.balance_points(segs, valid)), root, "balances", scope),
-        lambda: publish(moded(S.segment_adjustments(segs, valid)), root, "adjustments", scope),
-        lambda: publish(M.exclude_scores(imp_scores, imp).withColumn("mode", F.lit("imp")),
-                        root, "scores", scope),
-        lambda: publish(M.draw_vp_scale(imp_tabvp, imp).withColumn("mode", F.lit("imp")),
-                        root, "tabvp", scope),
-        lambda: publish(_archive_rows(scored), root, "matches", scope),
-    ])
+        put(moded(B.board_results(paired, valid)), "board_results"),
+        put(moded(S.balance_points(segs, valid)), "balances"),
+        put(moded(S.segment_adjustments(segs, valid)), "adjustments"),
+        put(_archive_rows(scored), "matches"),
+    ]
+    if "imp" in modes:
+        imp_scores = t.scores.join(imp.select("tourn"), "tourn", "left_semi")
+        imp_tabvp = t.tabvp.join(imp.select("tourn"), "tourn", "left_semi")
+        writes += [
+            put(M.exclude_scores(imp_scores, imp).withColumn("mode", F.lit("imp")), "scores"),
+            put(M.draw_vp_scale(imp_tabvp, imp).withColumn("mode", F.lit("imp")), "tabvp"),
+        ]
+    write_all(writes)
 
 
 def rescore(spark: SparkSession, path: str, modes: tuple[str, ...] = ("bam", "imp"),
@@ -129,7 +134,7 @@ def rescore(spark: SparkSession, path: str, modes: tuple[str, ...] = ("bam", "im
     scored = cut_lineage(rescored_matches(t, t.ledger if ledger is None else ledger, valid,
                                           boards=boards))
     root = publish_to or output_root(spark)
-    _publish_run(t, boards, scored, valid, root, scope, ST.settings_check(t))
+    _publish_run(t, boards, scored, valid, root, scope, modes, ST.settings_check(t))
     return scored
 
 

@@ -62,7 +62,8 @@ def source_tag(path: str) -> str:
     return hashlib.sha1(f"{STATE_VERSION}:{path.rstrip('/')}".encode()).hexdigest()[:12]
 
 
-def publish(df: DataFrame, root: str, name: str, scope: str = "tournaments") -> str:
+def publish(df: DataFrame, root: str, name: str, scope: str = "tournaments",
+            mode: str | None = None) -> str:
     """Write ``df`` as table ``name`` under ``root`` and return the table's path.
 
     Tables are partitioned by ``mode`` and ``tourn`` (``mode`` is dropped from
@@ -70,9 +71,9 @@ def publish(df: DataFrame, root: str, name: str, scope: str = "tournaments") ->
     replace:
 
     * ``"table"`` -- the whole table (a run over the whole archive);
-    * ``"mode"`` -- the sub-table of the one mode present in ``df`` (a run over
-      every tournament of that mode), so a tournament that left the mode does
-      not keep a stale partition;
+    * ``"mode"`` -- the sub-table of ``mode``, whose rows ``df`` holds (a run
+      over every tournament of that mode), so a tournament that left the mode
+      does not keep a stale partition;
     * ``"tournaments"`` -- only the partitions of the tournaments present.
 
     The rows are range-partitioned on the tournament and, where present, the
@@ -83,10 +84,7 @@ def publish(df: DataFrame, root: str, name: str, scope: str = "tournaments") ->
     path = f"{root}/{name}"
     keys = ["mode", "tourn"] if "mode" in df.columns else ["tourn"]
     if scope == "mode":
-        mode = df.select("mode").distinct().first()
-        if mode is None:
-            return path
-        df, keys, path = df.drop("mode"), ["tourn"], f"{path}/mode={mode['mode']}"
+        df, keys, path = df.drop("mode"), ["tourn"], f"{path}/mode={mode}"
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = ["tourn"] + [c for c in ("rnd", "tabl") if c in df.columns]
     (df.repartitionByRange(tasks, *order).write.mode("overwrite")
