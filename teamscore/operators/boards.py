@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from teamscore.functions.scoring import bam_board_points, imp_board_points
 from teamscore.sources.schemas import BOARD_KEY, MATCH_KEY, SCORES
 
-# Scores beyond this size are reported as suspicious: no contract scores this much.
+# Scores beyond this size are reported as suspicious; ordinary board results stay below it.
 EXTREME_SCORE = 2500
 
 # Board faults reported by :func:`score_anomalies`, in this order.
