@@ -87,7 +87,8 @@ def with_deltas(kept: DataFrame, mode: Column | None = None) -> DataFrame:
 
 def null_propagating_sum(x: Column) -> Column:
     """Sum that is NULL as soon as one term is NULL, as SQL addition is."""
-    return F.when(F.count(F.when(x.isNull(), 1)) > 0, F.lit(None).cast("double")).otherwise(F.sum(x))
+    nulls = F.count(F.when(x.isNull(), 1))
+    return F.when(nulls > 0, F.lit(None).cast("double")).otherwise(F.sum(x))
 
 
 def fold_ledger(deltas: DataFrame, prior: DataFrame | None) -> DataFrame:

@@ -137,7 +137,8 @@ def missing_draw_rows(spark: SparkSession, path: str) -> DataFrame:
         F.count(F.lit(1)).alias("vp_rows"), F.max(F.col("dimp") == 0).alias("_zero"))
     return (imp.join(scale, "tourn", "left")
             .where(~F.coalesce(F.col("_zero"), F.lit(False)))
-            .select("tourn", "n", F.coalesce(F.col("vp_rows"), F.lit(0)).cast("long").alias("vp_rows")))
+            .select("tourn", "n",
+                    F.coalesce(F.col("vp_rows"), F.lit(0)).cast("long").alias("vp_rows")))
 
 
 def stale_imp_tournaments(spark: SparkSession, path: str) -> DataFrame:

@@ -38,6 +38,10 @@ def stream_dirs(spark: SparkSession, job: str, path: str,
     return checkpoint or f"{sink}/_checkpoint", sink
 
 
+# Files of the input table read per micro-batch: large enough to amortise the
+# per-batch work, small enough to bound a batch's memory on a long backlog.
+FILES_PER_BATCH = 64
+
 # Tournament buckets of recorded stream rows: reads of a few tournaments touch
 # only their buckets, and a batch writes at most this many folders.
 BUCKETS = 64

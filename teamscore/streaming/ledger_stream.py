@@ -18,7 +18,13 @@ from teamscore.operators import matches as M
 from teamscore.operators import settings as ST
 from teamscore.sources.schemas import MATCH_KEY
 from teamscore.sources.tables import read_table
-from teamscore.streaming.common import read_stream, run_available, stream_dirs, write_batch
+from teamscore.streaming.common import (
+    FILES_PER_BATCH,
+    read_stream,
+    run_available,
+    stream_dirs,
+    write_batch,
+)
 
 SIDES = ("h", "v")
 
@@ -62,11 +68,12 @@ def current_ledger(spark: SparkSession, sink: str, prior: DataFrame) -> DataFram
 
 
 def ledger_stream(spark: SparkSession, path: str, checkpoint: str | None = None,
-                  sink: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
+                  sink: str | None = None,
+                  files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Keep the ledger current from the change feed and return it.
 
-    Runs the stream over everything available (one file per micro-batch by
-    default), then returns the ledger as recorded in the sink.
+    Runs the stream over everything available (a bounded number of files per
+    micro-batch), then returns the ledger as recorded in the sink.
     """
     checkpoint, sink = stream_dirs(spark, "ledger_stream", path, checkpoint, sink)
     valid = ST.valid_settings(read_table(spark, path, "tournaments"))
@@ -86,7 +93,7 @@ def ledger_stream(spark: SparkSession, path: str, checkpoint: str | None = None,
 
 def ledger_stream_watermark(spark: SparkSession, path: str, lateness: str = "2 days",
                             checkpoint: str | None = None, sink: str | None = None,
-                            files_per_batch: int | None = 1) -> DataFrame:
+                            files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """The ledger kept from the feed with bounded state: replays are removed only
     within ``lateness`` of the newest edit seen, and edits older than that bound
     are dropped. State stays small whatever the feed's length, at the price of

@@ -21,6 +21,7 @@ from teamscore.sources.publish import publish
 from teamscore.sources.schemas import SCORES
 from teamscore.sources.tables import Tables, read_tables
 from teamscore.streaming.common import (
+    FILES_PER_BATCH,
     read_stream,
     run_available,
     stream_dirs,
@@ -68,7 +69,8 @@ def recorded_for(spark: SparkSession, arrived: str, scope: DataFrame, batch_id:
 
 
 def live_rescore_stream(spark: SparkSession, path: str, checkpoint: str | None = None,
-                        sink: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
+                        sink: str | None = None,
+                        files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Republish corrections after each batch of score rows; returns the
     published rows once everything available has been read."""
     checkpoint, sink = stream_dirs(spark, "live_rescore_stream", path, checkpoint, sink)
@@ -79,7 +81,8 @@ def live_rescore_stream(spark: SparkSession, path: str, checkpoint: str | None =
     def rescore_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, arrived, batch_id, by_tournament=True)
         scope = touched(batch, batch_id, valid)
-        t: Tables = restrict(base.with_(scores=recorded_for(spark, arrived, scope, batch_id)), scope)
+        recorded = recorded_for(spark, arrived, scope, batch_id)
+        t: Tables = restrict(base.with_(scores=recorded), scope)
         rows = _archive_rows(rescored_matches(t, t.ledger, ST.valid_settings(t.tournaments)))
         publish(rows, sink, "published")
 

@@ -14,14 +14,21 @@ from teamscore.plans.audits import round_progress_from
 from teamscore.plans.rescore import restrict
 from teamscore.sources.publish import publish
 from teamscore.sources.tables import read_tables
-from teamscore.streaming.common import read_stream, run_available, stream_dirs, write_batch
+from teamscore.streaming.common import (
+    FILES_PER_BATCH,
+    read_stream,
+    run_available,
+    stream_dirs,
+    write_batch,
+)
 from teamscore.streaming.live_rescore import recorded_for, touched
 
 PROGRESS_SCHEMA = "tourn bigint, rnd int, matches bigint, started bigint, finished bigint"
 
 
 def round_progress_stream(spark: SparkSession, path: str, checkpoint: str | None = None,
-                          sink: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
+                          sink: str | None = None,
+                          files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Keep per-round progress current from streamed score rows; returns the
     published progress once everything available has been read."""
     checkpoint, sink = stream_dirs(spark, "round_progress_stream", path, checkpoint, sink)

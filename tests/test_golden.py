@@ -24,7 +24,8 @@ CASES = {
     "H4": (4, [(100, 90), (0, 0), (0, 0), (0, 0)], (100, 90), 1, (1, -1), (2, 2), (7, 5), (7, 5)),
     "H5": (4, [(110, 100), (0, 0), (0, 0), (0, 0)], (110, 100), 0, (0, 0), (1, 3), (6, 6), (6, 6)),
     "H6": (4, [(0, 0)] * 4, (0, 0), 0, (0, 0), (2, 2), (6, 6), (6, 6)),
-    "H7": (4, [(400, 450), (0, 0), (0, 0), (0, 0)], (400, 450), -1, (-2, 2), (1, 3), (4, 8), (4, 8)),
+    "H7": (4, [(400, 450), (0, 0), (0, 0), (0, 0)], (400, 450), -1, (-2, 2), (1, 3),
+           (4, 8), (4, 8)),
     "H8": (3, [(-100, 420), (140, 170), (-620, -620)], (760, 1310), -1.5, (-3.5, 3.5), (0, 3),
            (1, 8), (1, 8)),
     "H9": (4, [(420, 170), (100, None), (-50, "absent"), (None, None)], (420, 170), 2, (3, -3),

@@ -31,6 +31,18 @@ def _feed(seed=7):
     return a
 
 
+def _bam_delta(old, new):
+    if pd.isna(new):
+        return None
+    return new - (0.0 if pd.isna(old) else old)
+
+
+def _differs(x, y):
+    if pd.isna(x) or pd.isna(y):
+        return not (pd.isna(x) and pd.isna(y))
+    return x != y
+
+
 def _expected_history(rows: pd.DataFrame, prior: dict) -> dict:
     out = {}
     kept = rows[rows.by_engine.ne(True)].sort_values(["ts", "change_id"])
@@ -39,8 +51,8 @@ def _expected_history(rows: pd.DataFrame, prior: dict) -> dict:
         h_null, v_null = h0 is None, v0 is None
         h, v = (h0 or 0.0), (v0 or 0.0)
         for r in g.itertuples():
-            hd = None if pd.isna(r.new_corrh) else r.new_corrh - (0.0 if pd.isna(r.old_corrh) else r.old_corrh)
-            vd = None if pd.isna(r.new_corrv) else r.new_corrv - (0.0 if pd.isna(r.old_corrv) else r.old_corrv)
+            hd = _bam_delta(r.old_corrh, r.new_corrh)
+            vd = _bam_delta(r.old_corrv, r.new_corrv)
             h_null, v_null = h_null or hd is None, v_null or vd is None
             h += hd or 0.0
             v += vd or 0.0
@@ -79,9 +91,7 @@ def test_chain_gaps_of_a_hot_match(spark):
         prev = None
         for r in g.itertuples():
             if prev is not None:
-                def differs(x, y):
-                    return not ((pd.isna(x) and pd.isna(y)) or (not pd.isna(x) and not pd.isna(y) and x == y))
-                hg, vg = differs(r.old_corrh, prev.new_corrh), differs(r.old_corrv, prev.new_corrv)
+                hg, vg = _differs(r.old_corrh, prev.new_corrh), _differs(r.old_corrv, prev.new_corrv)
                 if hg or vg:
                     want[r.change_id] = (prev.change_id, hg, vg)
             prev = r

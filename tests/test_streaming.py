@@ -60,11 +60,11 @@ def test_stream_equals_batch_across_restart(spark, data_dir, scratch, out_dir, n
     archive, files = split_archive(data_dir / "sf0.001", streamed, 4, scratch)
     want = C.duck_rows(C.duck(str(data_dir / "sf0.001")), ORACLES[name])
     deliver(files[:2], archive, streamed, 0)
-    fn(spark, str(archive)).count()
+    fn(spark, str(archive), files_per_batch=1).count()
     deliver(files[2:], archive, streamed, 2)
-    got = C.spark_rows(fn(spark, str(archive)))
+    got = C.spark_rows(fn(spark, str(archive), files_per_batch=1))
     assert got == want, C.diff(got, want)
-    again = C.spark_rows(fn(spark, str(archive)))
+    again = C.spark_rows(fn(spark, str(archive), files_per_batch=1))
     assert again == want
 
 
@@ -75,7 +75,7 @@ def test_replays_are_counted_once(spark, data_dir, scratch, out_dir):
     replay = archive / "changes.parquet" / "part-900.parquet"
     shutil.copy(files[0], replay)
     os.utime(replay, (2_000_000, 2_000_000))
-    got = C.spark_rows(ledger_stream.ledger_stream(spark, str(archive)))
+    got = C.spark_rows(ledger_stream.ledger_stream(spark, str(archive), files_per_batch=1))
     want = C.duck_rows(C.duck(str(data_dir / "sf0.001")), ORACLES["ledger_update"])
     assert got == want, C.diff(got, want)
 
