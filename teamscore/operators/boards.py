@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from teamscore.functions.scoring import bam_board_points, imp_board_points
-from teamscore.sources.schemas import BOARD_KEY, MATCH_KEY, SCORES
+from teamscore.sources.schemas import BOARD_KEY, SCORES
 
 # Scores beyond this size are reported as suspicious; ordinary board results stay below it.
 EXTREME_SCORE = 2500
@@ -25,7 +25,7 @@ ANOMALY_KINDS = ("extra_rows", "same_room", "bad_room", "repeated_row", "odd_sco
 QUARANTINE_KINDS = ("extra_rows", "same_room", "bad_room")
 
 
-def entered_boards(scores: DataFrame, by_match: bool = False, all_rows: bool = False) -> DataFrame:
+def entered_boards(scores: DataFrame, all_rows: bool = False) -> DataFrame:
     """Per board key: the number of entered (non-NULL) scores, how many of them
     are in room 1 and room 2, their scores and the flags ``complete`` (exactly two
     entered rows) and ``paired`` (one entered row in each room).
@@ -34,16 +34,14 @@ def entered_boards(scores: DataFrame, by_match: bool = False, all_rows: bool = F
     reaches the Parquet scan; with ``all_rows`` every board with any score row
     appears, which the progress reports need.
 
-    With ``by_match`` the rows are first hash-partitioned on the match key, so
-    the board, segment and match aggregates stacked on top of this one, and joins
-    on the match key, all reuse that single shuffle of the largest table.
+    The aggregate combines rows map-side before its shuffle, so a board with
+    very many rows, exact copies included, reaches its reducer as one partial
+    row per input task.
     """
     room, score = F.col("room"), F.col("score")
     entered = score.isNotNull()
     rows = scores if all_rows else scores.where(entered)
     rows = rows.select(*BOARD_KEY, "room", "score")
-    if by_match:
-        rows = rows.repartition(*MATCH_KEY)
     boards = rows.groupBy(*BOARD_KEY).agg(
         F.count(score).alias("entered"),
         F.count(F.when(entered & (room == 1), 1)).alias("open_rows"),
@@ -118,12 +116,11 @@ def score_anomalies(scores: DataFrame) -> DataFrame:
     """One row per board key and fault kind, any tournament.
 
     The rows are grouped by their full content first, which finds exact repeats,
-    and then by board. Both groupings run on one shuffle: the rows are
-    hash-partitioned on the board key, a subset of both grouping keys.
+    and then by board. The first grouping collapses copies map-side before any
+    shuffle, so even a huge group of identical rows costs one row per task.
     """
     all_cols = [f.name for f in SCORES.fields]
-    copies = (scores.repartition(*BOARD_KEY)
-              .groupBy(*all_cols).agg(F.count(F.lit(1)).alias("copies")))
+    copies = scores.groupBy(*all_cols).agg(F.count(F.lit(1)).alias("copies"))
     score, room, w = F.col("score"), F.col("room"), F.col("copies")
     entered = score.isNotNull()
     boards = copies.groupBy(*BOARD_KEY).agg(

@@ -1,9 +1,10 @@
 """Rescoring jobs: recalculate tournaments, publish corrections and compute the
 final match points.
 
-A rescoring run is one plan: score rows are hash-partitioned once on the match
-key, and the board, segment and match aggregates and the joins with ``matches``
-and the ledger all reuse that partitioning. The settings, one row per
+A rescoring run is one plan of stacked aggregates: boards, then segments, then
+matches, each combining rows map-side before its shuffle, so the shuffled data
+shrinks at every level and no hot board, segment or match (or a pile of
+identical rows) concentrates raw rows in one task. The settings, one row per
 tournament, are joined at match grain.
 
 Jobs that publish (``rescore_*``, ``archive_refresh``) write under
@@ -71,7 +72,7 @@ def rescored_matches(t: Tables, ledger: DataFrame, valid: DataFrame,
     corrections, base VP and final points (see :func:`score_matches`).
     ``boards`` is the board table of ``t.scores`` when already computed."""
     if boards is None:
-        boards = B.entered_boards(t.scores, by_match=True)
+        boards = B.entered_boards(t.scores)
     ms = M.match_scores(S.segment_scores(boards))
     mv = M.distinct_matches(t.matches).join(valid.select("tourn", "mode", "n"), "tourn")
     return M.score_matches(mv, ms, M.distinct_ledger(ledger), mode)
@@ -130,7 +131,7 @@ def rescore(spark: SparkSession, path: str, modes: tuple[str, ...] = ("bam", "im
     """
     t = tables if tables is not None else read_tables(spark, path)
     valid = ST.valid_settings(t.tournaments).where(F.col("mode").isin(*modes))
-    boards = cut_lineage(B.entered_boards(t.scores, by_match=True))
+    boards = cut_lineage(B.entered_boards(t.scores))
     scored = cut_lineage(rescored_matches(t, t.ledger if ledger is None else ledger, valid,
                                           boards=boards))
     root = publish_to or output_root(spark)
@@ -170,7 +171,7 @@ def cross_mode_results(spark: SparkSession, path: str) -> DataFrame:
     """Every match scored under both modes with its tournament's n and ledger."""
     t = read_tables(spark, path)
     valid = ST.valid_settings(t.tournaments)
-    ms = M.match_scores(S.segment_scores(B.entered_boards(t.scores, by_match=True)))
+    ms = M.match_scores(S.segment_scores(B.entered_boards(t.scores)))
     mv = M.distinct_matches(t.matches).join(valid.select("tourn", "mode", "n"), "tourn")
     ledger = M.distinct_ledger(t.ledger)
     bam = M.score_matches(mv, ms, ledger, F.lit("bam")).select(

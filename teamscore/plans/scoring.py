@@ -98,12 +98,12 @@ def seeded_draws(spark: SparkSession, path: str) -> DataFrame:
     """IMP matches with the draw as base VP once started."""
     imp = _mode(spark, path, "imp")
     mv = M.distinct_matches(read_table(spark, path, "matches")).join(imp, "tourn")
-    ms = M.match_scores(S.segment_scores(B.entered_boards(_scores(spark, path), by_match=True)))
+    ms = M.match_scores(S.segment_scores(B.entered_boards(_scores(spark, path))))
     return M.seed_draws(mv, ms)
 
 
 def host_bam_points(spark: SparkSession, path: str) -> DataFrame:
     """The host's board-a-match base of segment 1 per match."""
     ms = M.match_scores(S.segment_scores(B.entered_boards(
-        _scores(spark, path).where(F.col("segment") == 1), by_match=True)))
+        _scores(spark, path).where(F.col("segment") == 1))))
     return M.host_bam_points(ms, _valid(spark, path))

@@ -17,6 +17,7 @@ import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Session setting naming the folder that published tables go to.
 OUTPUT_DIR_CONF = "spark.teamscore.outputDir"
@@ -79,15 +80,17 @@ def publish(df: DataFrame, root: str, name: str, scope: str = "tournaments",
     The rows are range-partitioned on the tournament and, where present, the
     round and table first: each write task then holds a contiguous run of
     tournaments and writes about one file per tournament, and a tournament too
-    large for one task is split between several by its rounds and tables.
+    large for one task is split between several by its rounds and tables. A
+    row id ends the range key, so even many identical rows (repeated score rows
+    are kept as they are) can be split between tasks.
     """
     path = f"{root}/{name}"
     keys = ["mode", "tourn"] if "mode" in df.columns else ["tourn"]
     if scope == "mode":
         df, keys, path = df.drop("mode"), ["tourn"], f"{path}/mode={mode}"
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = ["tourn"] + [c for c in ("rnd", "tabl") if c in df.columns]
-    (df.repartitionByRange(tasks, *order).write.mode("overwrite")
+    order = [F.col(c) for c in ("tourn", "rnd", "tabl") if c in df.columns]
+    (df.repartitionByRange(tasks, *order, F.monotonically_increasing_id()).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic" if scope == "tournaments" else "static")
      .partitionBy(*keys)
      .parquet(path))

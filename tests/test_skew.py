@@ -96,3 +96,25 @@ def test_chain_gaps_of_a_hot_match(spark):
                     want[r.change_id] = (prev.change_id, hg, vg)
             prev = r
     assert got == want
+
+
+def test_a_pile_of_identical_rows(spark, scratch, out_dir):
+    from pathlib import Path
+
+    from teamscore.operators import boards as B
+    from teamscore.plans import rescore
+
+    copies = 20_000
+    # one entered score repeated many times, made up for the test
+    a = Archive().tournament(5, "IMP", 2).match(5)
+    a.boards(5, [(420, 400), (100, 100)])
+    for _ in range(copies - 1):
+        a.score(5, 1, 1, 1, 1, 1, 420)
+    t = a.tables(spark)
+    kinds = {r["kind"]: r["rows"] for r in B.score_anomalies(t.scores).collect()}
+    assert kinds == {"extra_rows": copies + 1, "repeated_row": copies + 1}
+    path = a.write(spark, str(scratch / "archive-copies"))
+    rescore.rescore_imp(spark, path).count()
+    published = Path(out_dir) / "scores" / "mode=imp" / "tourn=5"
+    assert spark.read.parquet(str(Path(out_dir) / "scores")).count() == copies + 3
+    assert len(list(published.glob("*.parquet"))) > 1
