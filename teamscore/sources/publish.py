@@ -54,7 +54,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 # Version of the layout of stream state and sinks; a change of layout starts
 # streams afresh instead of resuming state they cannot read.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
 def source_tag(path: str) -> str:

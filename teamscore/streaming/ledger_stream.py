@@ -3,13 +3,15 @@
 The feed is de-duplicated on ``change_id`` in the stream's state (no watermark,
 so a replay is recognised however late it comes), filtered to manual edits of
 valid tournaments and summed per match in a stateful update-mode aggregate.
-Each micro-batch emits the new stream totals of the matches it touched; the sink
-adds the prior ledger row once and records the match's full total, which
-replaces any earlier total of that match.
+Each micro-batch emits the new stream totals of the matches it touched and the
+sink records them, each replacing any earlier total of that match; a batch's work
+is proportional to the batch alone. The prior ledger is added once, when the
+ledger is read.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,18 +55,25 @@ def _with_prior(totals: DataFrame, prior: DataFrame) -> DataFrame:
     return j.select(*MATCH_KEY, side("h"), side("v"))
 
 
+TOTALS_SCHEMA = ("tourn bigint, rnd int, tabl int, h_sum double, v_sum double, "
+                 "h_nulls bigint, v_nulls bigint, batch bigint")
+TOTALS = ["h_sum", "v_sum", "h_nulls", "v_nulls"]
+
+
 def current_ledger(spark: SparkSession, sink: str, prior: DataFrame) -> DataFrame:
-    """The ledger as the sink holds it: each match's latest recorded total, and
-    the prior rows of matches the stream has not touched."""
+    """The ledger as the sink holds it: each match's latest recorded stream
+    total plus its prior row, and the prior rows of matches the stream has not
+    touched."""
     try:
-        recorded = spark.read.parquet(sink)
-    except Exception:
+        recorded = spark.read.schema(TOTALS_SCHEMA).parquet(sink)
+    except AnalysisException:
+        # no micro-batch has run yet: the feed was empty so far
         return prior.select(*MATCH_KEY, "h_adj", "v_adj")
     last = (recorded.groupBy(*MATCH_KEY)
-            .agg(F.max_by(F.struct("h_adj", "v_adj"), F.col("batch")).alias("_t"))
-            .select(*MATCH_KEY, "_t.h_adj", "_t.v_adj"))
+            .agg(F.max_by(F.struct(*TOTALS), F.col("batch")).alias("_t"))
+            .select(*MATCH_KEY, *[F.col(f"_t.{c}").alias(c) for c in TOTALS]))
     untouched = prior.select(*MATCH_KEY, "h_adj", "v_adj").join(last, MATCH_KEY, "left_anti")
-    return last.unionByName(untouched)
+    return _with_prior(last, prior).unionByName(untouched)
 
 
 def ledger_stream(spark: SparkSession, path: str, checkpoint: str | None = None,
@@ -85,7 +94,7 @@ def ledger_stream(spark: SparkSession, path: str, checkpoint: str | None = None,
     totals = _stream_totals(kept)
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_with_prior(batch, prior), f"{sink}/totals", batch_id)
+        write_batch(batch, f"{sink}/totals", batch_id)
 
     run_available(totals.writeStream.outputMode("update").foreachBatch(record), checkpoint)
     return current_ledger(spark, f"{sink}/totals", prior)
@@ -109,7 +118,7 @@ def ledger_stream_watermark(spark: SparkSession, path: str, lateness: str = "2 d
     totals = _stream_totals(kept)
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_with_prior(batch, prior), f"{sink}/totals", batch_id)
+        write_batch(batch, f"{sink}/totals", batch_id)
 
     run_available(totals.writeStream.outputMode("update").foreachBatch(record), checkpoint)
     return current_ledger(spark, f"{sink}/totals", prior)
