@@ -85,7 +85,8 @@ def _archive_rows(scored: DataFrame) -> DataFrame:
 
 
 def _publish_run(t: Tables, boards: DataFrame, scored: DataFrame, valid: DataFrame, root: str,
-                 scope: str, modes: tuple[str, ...], rejections: DataFrame) -> None:
+                 scope: str, modes: tuple[str, ...], rejections: DataFrame,
+                 extra: list | None = None) -> None:
     """Write the side outputs of a rescoring run: rejections, derived tables and
     the published matches, scores and VP scales, each with the tournament's mode.
     The writes are independent and run concurrently."""
@@ -115,17 +116,21 @@ def _publish_run(t: Tables, boards: DataFrame, scored: DataFrame, valid: DataFra
             put(M.exclude_scores(imp_scores, imp).withColumn("mode", F.lit("imp")), "scores"),
             put(M.draw_vp_scale(imp_tabvp, imp).withColumn("mode", F.lit("imp")), "tabvp"),
         ]
-    write_all(writes)
+    write_all(writes + (extra or []))
 
 
 def rescore(spark: SparkSession, path: str, modes: tuple[str, ...] = ("bam", "imp"),
             ledger: DataFrame | None = None, tables: Tables | None = None,
-            publish_to: str | None = None, scope: str = "table") -> DataFrame:
+            publish_to: str | None = None, scope: str = "table",
+            extra_writes: list | None = None) -> DataFrame:
     """Rescore every valid tournament of ``modes`` and publish the outputs.
 
     ``ledger`` replaces the kept ledger (e.g. a freshly folded one);
     ``tables`` replaces the archive read from ``path``; ``scope`` is what the
-    published rows replace (see :func:`teamscore.sources.publish.publish`). Returns one row per
+    published rows replace (see :func:`teamscore.sources.publish.publish`);
+    ``extra_writes`` are further writes of the run, started with the others.
+    Everything is computed and materialised before the first write starts, so a
+    failure while computing leaves every output unchanged. Returns one row per
     distinct match with the published corrections, base VP, final points and
     the stored values.
     """
@@ -135,7 +140,8 @@ def rescore(spark: SparkSession, path: str, modes: tuple[str, ...] = ("bam", "im
     scored = cut_lineage(rescored_matches(t, t.ledger if ledger is None else ledger, valid,
                                           boards=boards))
     root = publish_to or output_root(spark)
-    _publish_run(t, boards, scored, valid, root, scope, modes, ST.settings_check(t))
+    _publish_run(t, boards, scored, valid, root, scope, modes, ST.settings_check(t),
+                 extra_writes)
     return scored
 
 
@@ -203,19 +209,23 @@ def correction_diff(spark: SparkSession, path: str) -> DataFrame:
 
 def refresh(spark: SparkSession, path: str, tables: Tables | None = None,
             scope: str = "table", root: str | None = None) -> DataFrame:
-    """Fold the change feed into the ledger, write the new ledger, rescore with
-    it and publish. Returns the rescored matches.
+    """Fold the change feed into the ledger, rescore with it and publish the new
+    ledger with the rescored outputs. Returns the rescored matches.
 
     The folded ledger is materialised once, so the ledger written and the one
-    the corrections are built from are the same rows.
+    the corrections are built from are the same rows; all writes start only
+    once everything has been computed.
     """
     t = tables if tables is not None else read_tables(spark, path)
     root = root or output_root(spark)
     valid = ST.valid_settings(t.tournaments)
-    write_table(L.rejected_changes(t.changes, valid), root, "rejected_changes")
     ledger = cut_lineage(L.ledger_update(t.changes, t.ledger, valid))
-    publish(ledger, root, "ledger", scope)
-    return rescore(spark, path, ledger=ledger, tables=t, publish_to=root, scope=scope)
+    writes = [
+        lambda: write_table(L.rejected_changes(t.changes, valid), root, "rejected_changes"),
+        lambda: publish(ledger, root, "ledger", scope),
+    ]
+    return rescore(spark, path, ledger=ledger, tables=t, publish_to=root, scope=scope,
+                   extra_writes=writes)
 
 
 def _refresh_rows(scored: DataFrame) -> DataFrame:
