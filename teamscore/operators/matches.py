@@ -16,6 +16,7 @@ from teamscore.operators.boards import entered_boards
 from teamscore.operators.segments import point_halves
 from teamscore.sources.schemas import MATCH_KEY, SEGMENT_KEY
 
+
 def distinct_matches(matches: DataFrame) -> DataFrame:
     """One row per match key; repeated match rows are exact copies."""
     return matches.dropDuplicates(MATCH_KEY)
@@ -53,9 +54,11 @@ def score_matches(matches_valid: DataFrame, scores_by_match: DataFrame, ledger:
     ``ledger`` has one row per match. ``mode`` overrides the tournament's own
     mode, e.g. ``F.lit("imp")`` to score every match as IMP.
 
-    Adds ``corrh, corrv`` (segment-1 totals plus the ledger), ``vph, vpv`` (IMP
-    draws seeded for started matches), ``base_home, base_visitors`` (the host's
-    BAM count of segment 1) and ``home_points, visitors_points``.
+    Keeps the stored ``corrh, corrv, vph, vpv`` and adds ``new_corrh, new_corrv``
+    (segment-1 totals plus the ledger, 0 for a missing part), ``new_vph,
+    new_vpv`` (IMP draws seeded for started matches, else the stored values),
+    ``base_home, base_visitors`` (the host's BAM count of segment 1) and
+    ``home_points, visitors_points`` (base plus corrections).
     """
     m = F.col("mode") if mode is None else mode
     n = F.col("n")

@@ -78,7 +78,8 @@ def rescored_matches(t: Tables, ledger: DataFrame, valid: DataFrame,
     return M.score_matches(mv, ms, M.distinct_ledger(ledger), mode)
 
 
-def _archive_rows(scored: DataFrame) -> DataFrame:
+def archive_rows(scored: DataFrame) -> DataFrame:
+    """Rescored matches as published: keys, new corrections and base VP, mode."""
     return scored.select("tourn", "rnd", "tabl",
                          F.col("new_corrh").alias("corrh"), F.col("new_corrv").alias("corrv"),
                          F.col("new_vph").alias("vph"), F.col("new_vpv").alias("vpv"), "mode")
@@ -107,7 +108,7 @@ def _publish_run(t: Tables, boards: DataFrame, scored: DataFrame, valid: DataFra
         put(moded(B.board_results(paired, valid)), "board_results"),
         put(moded(S.balance_points(segs, valid)), "balances"),
         put(moded(S.segment_adjustments(segs, valid)), "adjustments"),
-        put(_archive_rows(scored), "matches"),
+        put(archive_rows(scored), "matches"),
     ]
     if "imp" in modes:
         imp_scores = t.scores.join(imp.select("tourn"), "tourn", "left_semi")
@@ -148,19 +149,19 @@ def rescore(spark: SparkSession, path: str, modes: tuple[str, ...] = ("bam", "im
 def rescore_bam(spark: SparkSession, path: str) -> DataFrame:
     """Recalculate every valid BAM tournament and publish its corrections."""
     scored = rescore(spark, path, ("bam",), scope="mode")
-    return _archive_rows(scored).drop("mode")
+    return archive_rows(scored).drop("mode")
 
 
 def rescore_imp(spark: SparkSession, path: str) -> DataFrame:
     """Recalculate every valid IMP tournament: host draws forced, corrections
     and seeded base VP published."""
     scored = rescore(spark, path, ("imp",), scope="mode")
-    return _archive_rows(scored).drop("mode")
+    return archive_rows(scored).drop("mode")
 
 
 def rescore_archive(spark: SparkSession, path: str) -> DataFrame:
     """Rescore the whole archive, each valid tournament by its own mode."""
-    return _archive_rows(rescore(spark, path))
+    return archive_rows(rescore(spark, path))
 
 
 def _match_results(scored: DataFrame) -> DataFrame:
@@ -277,7 +278,7 @@ def rescore_tournament(spark: SparkSession, path: str, tourn: int | None = None)
     t = read_tables(spark, path)
     tourn = default_tournament(t) if tourn is None else tourn
     one = only_tournament(t, tourn)
-    return _archive_rows(rescore(spark, path, tables=one, scope="tournaments"))
+    return archive_rows(rescore(spark, path, tables=one, scope="tournaments"))
 
 
 def ledger_as_of_frame(t: Tables, at: dt.datetime) -> DataFrame:

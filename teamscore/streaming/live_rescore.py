@@ -1,13 +1,13 @@
 """Corrections republished while a tournament is played.
 
 Score rows arrive as a stream. Each micro-batch first records its rows
-(partitioned by tournament and batch, so a re-run batch replaces itself), then
-rescores every tournament with a row in the batch over all the rows recorded so
-far, and replaces those tournaments' published partitions. The recorded rows are
-read through a semi join with the touched tournaments, which prunes the scan to
-their partitions, so a batch costs what its tournaments hold, not the whole
-stream so far. The first batch rescores every
-valid tournament, so tournaments without any score row are published as well.
+(partitioned by tournament bucket and batch, so a re-run batch replaces itself),
+then rescores every tournament with a row in the batch over all the rows
+recorded so far, and replaces those tournaments' published partitions. Reading
+the recorded rows prunes to the buckets of the touched tournaments, so a batch
+costs what its tournaments hold, not the whole stream so far. The first batch
+rescores every valid tournament, so tournaments without any score row are
+published as well.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from teamscore.operators import settings as ST
-from teamscore.plans.rescore import ARCHIVE_COLUMNS, _archive_rows, rescored_matches, restrict
+from teamscore.plans.rescore import ARCHIVE_COLUMNS, archive_rows, rescored_matches, restrict
 from teamscore.sources.publish import publish
 from teamscore.sources.schemas import SCORES
 from teamscore.sources.tables import Tables, read_tables
@@ -83,7 +83,7 @@ def live_rescore_stream(spark: SparkSession, path: str, checkpoint: str | None =
         scope = touched(batch, batch_id, valid)
         recorded = recorded_for(spark, arrived, scope, batch_id)
         t: Tables = restrict(base.with_(scores=recorded), scope)
-        rows = _archive_rows(rescored_matches(t, t.ledger, ST.valid_settings(t.tournaments)))
+        rows = archive_rows(rescored_matches(t, t.ledger, ST.valid_settings(t.tournaments)))
         publish(rows, sink, "published")
 
     scores = read_stream(spark, path, "scores", files_per_batch)
