@@ -35,9 +35,10 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--out", default=None)
     p.add_argument("--show", type=int, default=20)
     a = p.parse_args(argv)
+    job = find_job(a.job)
     conf = {"spark.teamscore.outputDir": a.out} if a.out else {}
     spark = build_session(a.master, conf=conf)
-    df = find_job(a.job)(spark, a.archive)
+    df = job(spark, a.archive)
     df.show(a.show, truncate=False)
     print(f"{df.count()} rows")
 
