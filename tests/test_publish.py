@@ -109,3 +109,37 @@ def test_anomalies_quarantine_unscorable_boards(spark, data_dir, out_dir):
     held = spark.read.parquet(str(out_dir / "quarantine"))
     assert held.count() == audits.quarantine_scores(spark, path).count() > 0
     assert held.select(keys).distinct().count() == bad.select(keys).distinct().count()
+
+
+def test_incremental_run_touches_only_new_tournaments(spark, data_dir, out_dir):
+    import datetime as dt
+
+    path = str(data_dir / "sf0.01")
+    since = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+    rows = rescore.rescore_incremental(spark, path, since)
+    got = {r["tourn"] for r in rows.select("tourn").distinct().collect()}
+    scores = spark.read.parquet(f"{path}/scores.parquet")
+    changes = spark.read.parquet(f"{path}/changes.parquet")
+    touched = ({r["tourn"] for r in scores.where(F.col("entered_at") > since)
+                .select("tourn").distinct().collect()}
+               | {r["tourn"] for r in changes.where(F.col("ts") > since)
+                  .select("tourn").distinct().collect()})
+    assert got and got <= touched
+    published = {r["tourn"] for r in
+                 spark.read.parquet(str(out_dir / "matches")).select("tourn").distinct().collect()}
+    assert published == got
+    state = spark.read.parquet(str(out_dir / "incremental_state")).first()
+    newest = max(scores.agg(F.max("entered_at")).first()[0], changes.agg(F.max("ts")).first()[0])
+    assert state["next_since"] == newest
+
+
+def test_rejected_changes_are_listed(spark, data_dir, out_dir):
+    from teamscore.operators import settings as ST
+    from teamscore.sources.tables import read_tables
+
+    path = str(data_dir / "odd")
+    ledger.ledger_update(spark, path).count()
+    rejected = spark.read.parquet(str(out_dir / "rejected_changes"))
+    bad = {r["tourn"] for r in ST.settings_check(read_tables(spark, path)).collect()}
+    assert {r["tourn"] for r in rejected.select("tourn").distinct().collect()} <= bad
+    assert rejected.where(F.col("by_engine")).count() == 0
