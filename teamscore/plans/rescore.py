@@ -258,23 +258,26 @@ def rescore_incremental(spark: SparkSession, path: str,
     root = output_root(spark)
     touched = touched_tournaments(t, since)
     scored = refresh(spark, path, tables=restrict(t, touched), scope="tournaments", root=root)
-    newest = t.scores.select(F.max("entered_at").alias("ts")).unionByName(
-        t.changes.select(F.max("ts").alias("ts")))
-    write_table(newest.select(F.max("ts").alias("next_since"),
-                              F.lit(since).alias("since")), root, "incremental_state")
+    s = F.lit(since)
+    newest = (t.scores.where(F.col("entered_at") > s).select(F.col("entered_at").alias("ts"))
+              .unionByName(t.changes.where(F.col("ts") > s).select("ts"))
+              .agg(F.coalesce(F.max("ts"), s).alias("next_since"), s.alias("since")))
+    write_table(newest, root, "incremental_state")
     return _refresh_rows(scored)
 
 
 def default_tournament(t: Tables) -> int:
-    """The tournament with the most score rows, ties to the smallest id."""
-    row = (t.scores.groupBy("tourn").count()
-           .orderBy(F.col("count").desc(), F.col("tourn")).first())
+    """The most recently started valid tournament (ties to the largest id): the
+    one a director is most likely rescoring. Only the settings table is read."""
+    valid = ST.valid_settings(t.tournaments).select("tourn")
+    row = (t.tournaments.join(valid, "tourn")
+           .orderBy(F.col("start_ts").desc(), F.col("tourn").desc()).select("tourn").first())
     return int(row["tourn"])
 
 
 def rescore_tournament(spark: SparkSession, path: str, tourn: int | None = None) -> DataFrame:
     """Rescore one tournament on request, leaving all others untouched; by
-    default the archive's largest tournament."""
+    default the most recently started valid tournament."""
     t = read_tables(spark, path)
     tourn = default_tournament(t) if tourn is None else tourn
     one = only_tournament(t, tourn)
