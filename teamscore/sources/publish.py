@@ -1,4 +1,4 @@
-"""Publishing results as Parquet tables partitioned by tournament.
+"""Publishing results as Parquet tables partitioned by mode and tournament.
 
 Published tables live under one output root. Each is partitioned by scoring
 mode and tournament, so a run replaces exactly the tournaments it rescored
@@ -7,8 +7,9 @@ for. A run over every tournament of one mode replaces that mode's sub-table, and
 a run over the whole archive replaces whole tables; both drop the partitions of
 tournaments that no longer yield rows.
 
-Each table write goes through Spark's commit protocol: readers see the old table
-or the new one, never a half-written one.
+Each table write goes through Spark's commit protocol: task output is staged and
+only moved into the table at job commit, so a failed or retried task never
+leaves partial files in a table.
 """
 
 from __future__ import annotations
