@@ -135,6 +135,8 @@ def rescore(spark: SparkSession, path: str, modes: tuple[str, ...] = ("bam", "im
     distinct match with the published corrections, base VP, final points and
     the stored values.
     """
+    if scope == "mode" and len(modes) != 1:
+        raise ValueError("a run that replaces a mode's sub-table covers exactly one mode")
     t = tables if tables is not None else read_tables(spark, path)
     valid = ST.valid_settings(t.tournaments).where(F.col("mode").isin(*modes))
     boards = cut_lineage(B.entered_boards(t.scores))

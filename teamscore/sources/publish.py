@@ -85,6 +85,10 @@ def publish(df: DataFrame, root: str, name: str, scope: str = "tournaments",
     row id ends the range key, so even many identical rows (repeated score rows
     are kept as they are) can be split between tasks.
     """
+    if scope not in ("table", "mode", "tournaments"):
+        raise ValueError(f"unknown scope {scope!r}")
+    if scope == "mode" and mode not in ("bam", "imp"):
+        raise ValueError("a mode sub-table needs its mode, 'bam' or 'imp'")
     path = f"{root}/{name}"
     keys = ["mode", "tourn"] if "mode" in df.columns else ["tourn"]
     if scope == "mode":

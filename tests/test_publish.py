@@ -143,3 +143,17 @@ def test_rejected_changes_are_listed(spark, data_dir, out_dir):
     bad = {r["tourn"] for r in ST.settings_check(read_tables(spark, path)).collect()}
     assert {r["tourn"] for r in rejected.select("tourn").distinct().collect()} <= bad
     assert rejected.where(F.col("by_engine")).count() == 0
+
+
+def test_scopes_are_checked(spark, data_dir, out_dir):
+    import pytest
+
+    from teamscore.sources.publish import publish
+
+    df = spark.createDataFrame([(1, "bam")], "tourn bigint, mode string")
+    with pytest.raises(ValueError):
+        publish(df, str(out_dir), "x", "mode")
+    with pytest.raises(ValueError):
+        publish(df, str(out_dir), "x", "everything")
+    with pytest.raises(ValueError):
+        rescore.rescore(spark, str(data_dir / "sf0.001"), ("bam", "imp"), scope="mode")
