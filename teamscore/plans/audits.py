@@ -56,7 +56,8 @@ def score_anomalies(spark: SparkSession, path: str) -> DataFrame:
     by tournament."""
     scores = _scores(spark, path)
     anomalies = cut_lineage(B.score_anomalies(scores))
-    publish(B.quarantined_scores(scores, anomalies), output_root(spark), "quarantine", "table")
+    publish(B.quarantined_scores(scores, anomalies), output_root(spark, path), "quarantine",
+            "table")
     return anomalies
 
 

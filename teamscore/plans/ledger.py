@@ -49,7 +49,7 @@ def ledger_update(spark: SparkSession, path: str) -> DataFrame:
     ledger whole, with the edits of unscorable tournaments listed as rejected."""
     t = read_tables(spark, path)
     valid = ST.valid_settings(t.tournaments)
-    root = output_root(spark)
+    root = output_root(spark, path)
     ledger = cut_lineage(L.ledger_update(t.changes, t.ledger, valid))
     write_all([
         lambda: write_table(L.rejected_changes(t.changes, valid), root, "rejected_changes"),

@@ -142,7 +142,7 @@ def rescore(spark: SparkSession, path: str, modes: tuple[str, ...] = ("bam", "im
     boards = cut_lineage(B.entered_boards(t.scores))
     scored = cut_lineage(rescored_matches(t, t.ledger if ledger is None else ledger, valid,
                                           boards=boards))
-    root = publish_to or output_root(spark)
+    root = publish_to or output_root(spark, path)
     _publish_run(t, boards, scored, valid, root, scope, modes, ST.settings_check(t),
                  extra_writes)
     return scored
@@ -220,7 +220,7 @@ def refresh(spark: SparkSession, path: str, tables: Tables | None = None,
     once everything has been computed.
     """
     t = tables if tables is not None else read_tables(spark, path)
-    root = root or output_root(spark)
+    root = root or output_root(spark, path)
     valid = ST.valid_settings(t.tournaments)
     ledger = cut_lineage(L.ledger_update(t.changes, t.ledger, valid))
     writes = [
@@ -257,7 +257,7 @@ def rescore_incremental(spark: SparkSession, path: str,
     replacing only their published partitions; the time of the newest entry seen
     is recorded as the start of the next run's window."""
     t = read_tables(spark, path)
-    root = output_root(spark)
+    root = output_root(spark, path)
     touched = touched_tournaments(t, since)
     scored = refresh(spark, path, tables=restrict(t, touched), scope="tournaments", root=root)
     s = F.lit(since)

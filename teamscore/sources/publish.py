@@ -29,17 +29,20 @@ def _conf(spark: SparkSession, key: str) -> str | None:
     return value or None
 
 
-def output_root(spark: SparkSession) -> str:
-    """Folder of the published tables: ``spark.teamscore.outputDir`` when set,
-    else a ``teamscore`` folder in the cluster's shared checkpoint folder
-    (``spark.checkpoint.dir``), else in the session's warehouse folder."""
+def output_root(spark: SparkSession, path: str) -> str:
+    """Folder of the tables published from the archive at ``path``.
+
+    ``spark.teamscore.outputDir`` when set (one archive per output folder).
+    Otherwise a folder for this archive under ``teamscore`` in the cluster's
+    shared checkpoint folder (``spark.checkpoint.dir``), or else in the
+    session's warehouse folder, so outputs of different archives never mix.
+    """
     explicit = _conf(spark, OUTPUT_DIR_CONF)
     if explicit:
         return explicit.rstrip("/")
-    shared = _conf(spark, "spark.checkpoint.dir")
-    if shared:
-        return f"{shared.rstrip('/')}/teamscore"
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/teamscore"
+    base = _conf(spark, "spark.checkpoint.dir") or spark.conf.get("spark.sql.warehouse.dir")
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    return f"{base.rstrip('/')}/teamscore/{name}-{source_tag(path)}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def stream_dirs(spark: SparkSession, job: str, path: str,
     ``path``. The sink defaults to a folder under the output root tagged with
     the input location; the checkpoint defaults to a folder inside the sink, so
     progress and the rows it accounts for always move together."""
-    sink = sink or f"{output_root(spark)}/streams/{job}-{source_tag(path)}"
+    sink = sink or f"{output_root(spark, path)}/streams/{job}-{source_tag(path)}"
     return checkpoint or f"{sink}/_checkpoint", sink
 
 
