@@ -10,10 +10,10 @@ Document frequencies come from all documents, counted in a table of hashed slots
 fixed. It therefore also fits in the tasks of a large cluster. The error that
 shared slots add is the same share of the documents at every size.
 
-Within a band's bucket each document is first compared with one leader, a
-different one in each band. Only documents of one bucket that are still in
-different components after that are compared with each other. A group of copies thus
-costs a few comparisons per copy, and no link between different groups is lost.
+Documents that share bands, directly or through others, form a cluster of candidates.
+Equal texts count once there. All of a cluster's documents are compared, so no link is
+lost. Large clusters are dealt to tasks in pairs of slabs, and a task compares two slabs by matrix products
+over the shingles that they share. It returns one link per document instead of all pairs.
 """
 
 from __future__ import annotations
@@ -33,6 +33,9 @@ SIMILARITY = 0.8
 BANDS, ROWS = 12, 3
 SLOT_BITS = 18
 HASH_BITS = np.uint64(48)
+#: Documents of a cluster that one task compares with as many others.
+SLAB = 512
+COLUMNS = 2048
 
 
 def shingle_counts(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE):
@@ -141,42 +144,67 @@ def _sketch(batches: Iterator[pa.RecordBatch], idf: np.ndarray, bands: int, rows
                 pa.ListArray.from_arrays(np.arange(0, band.size + 1, bands, dtype=np.int32), band.ravel().view(np.int64))], schema=SKETCH)
 
 
-SETS = pa.schema([("id", pa.int64()), ("shingles", pa.binary()), ("counts", pa.binary())])
+SET_COLUMNS = "id long, shingles binary, counts binary, component long, slab int, slabs int"
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch["id"].to_numpy()
         for first, _, data, offsets in blocks(batch["text"]):
             document, shingle, count = shingle_counts(data, offsets)
             if len(document):
                 at = np.flatnonzero(np.concatenate([[True], document[1:] != document[:-1]]))
                 parts = list(zip(at, np.append(at[1:], len(document))))
+                rest = batch.take(pa.array(first + document[at]))
                 yield pa.record_batch([
-                    ids[first + document[at]], pa.array([shingle[a:b].tobytes() for a, b in parts], pa.binary()),
-                    pa.array([count[a:b].astype(np.int32).tobytes() for a, b in parts], pa.binary())], schema=SETS)
-
-
-def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], idf: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two sets of sorted shingles and their counts."""
-    weights = [count * idf[_slot(shingle)].astype(np.float64) for shingle, count in (a, b)]
-    at = np.minimum(np.searchsorted(b[0], a[0]), len(b[0]) - 1)
-    shared = np.flatnonzero(b[0][at] == a[0])
-    both = np.minimum(weights[0][shared], weights[1][at[shared]]).sum()
-    return both / (weights[0].sum() + weights[1].sum() - both)
+                    rest["id"], pa.array([shingle[a:b].tobytes() for a, b in parts], pa.binary()),
+                    pa.array([count[a:b].astype(np.int32).tobytes() for a, b in parts], pa.binary()),
+                    rest["component"], rest["slab"], rest["slabs"]], ["id", "shingles", "counts", "component", "slab", "slabs"])
 
 
-def _compare(batches: Iterator[pa.RecordBatch], idf: np.ndarray, least: float) -> Iterator[pa.RecordBatch]:
-    read = lambda batch, i, side: (np.frombuffer(batch["shingles_" + side][i].as_buffer(), np.uint64),
-                                   np.frombuffer(batch["counts_" + side][i].as_buffer(), np.int32))
-    for batch in batches:
-        alike = [similarity(read(batch, i, "a"), read(batch, i, "b"), idf) >= least for i in range(len(batch))]
-        yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
-
+def similarities(sets: list[tuple[np.ndarray, np.ndarray]], a: np.ndarray, b: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Weighted Jaccard similarity of the sets ``a`` with the sets ``b``.
 
-def _verified(pairs: DataFrame, sets: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
-    side = lambda x: sets.select(F.col("id").alias(x), F.col("shingles").alias(f"shingles_{x}"), F.col("counts").alias(f"counts_{x}"))
-    return pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(lambda x: _compare(x, idf, least), "a long, b long")
+    The n-th occurrence of a shingle is an element of its own. Then the sum of the smaller weights of
+    two sets is the weight of their common elements, an inner product.
+    """
+    shingle, count = (np.concatenate(x) for x in zip(*sets))
+    document = np.repeat(np.repeat(np.arange(len(sets)), [len(x[0]) for x in sets]), count)
+    nth = np.arange(len(document)) - np.repeat(np.cumsum(count) - count, count)
+    element = np.repeat(shingle, count)
+    weight = idf[_slot(element)].astype(np.float64)
+    total = np.bincount(document, weight, len(sets))
+    _, column, n = np.unique(element + (nth.astype(np.uint64) << HASH_BITS), return_inverse=True, return_counts=True)
+    shared = n > 1
+    keep = shared[column]
+    document, column, weight = document[keep], (np.cumsum(shared) - 1)[column[keep]], np.sqrt(weight[keep])
+    order = np.argsort(column, kind="stable")
+    document, column, weight = document[order], column[order], weight[order]
+    common = np.zeros((len(a), len(b)))
+    for low in range(0, int(shared.sum()), COLUMNS):
+        part = slice(*np.searchsorted(column, [low, low + COLUMNS]))
+        dense = np.zeros((len(sets), min(COLUMNS, int(shared.sum()) - low)))
+        dense[document[part], column[part] - low] = weight[part]
+        common += dense[a] @ dense[b].T
+    return common / (total[a][:, None] + total[b] - common)
+
+
+def _compare(key: tuple, rows: pa.Table, idf: np.ndarray, least: float) -> pa.Table:
+    """For each document of two slabs, the smallest one that it reaches through links between them."""
+    low, high = key[1].as_py(), key[2].as_py()
+    ids, slab = rows["id"].to_numpy(), rows["slab"].to_numpy()
+    sets = [(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(n.as_buffer(), np.int32)) for x, n in zip(rows["shingles"], rows["counts"])]
+    a, b = np.flatnonzero(slab == low), np.flatnonzero(slab == high)
+    reached = ids.copy()
+    if len(a) and len(b):
+        i, j = np.nonzero(similarities(sets, a, b, idf) >= least - 1e-12)
+        i, j = a[i], b[j]
+        before = None
+        while before is None or (before != reached).any():
+            before = reached.copy()
+            np.minimum.at(reached, i, reached[j])
+            np.minimum.at(reached, j, reached[i])
+    at = np.flatnonzero(reached != ids)
+    return pa.table({"a": ids[at], "b": reached[at]})
 
 
 def near_duplicates(docs: DataFrame, least: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -197,24 +225,18 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY, bands: int = BAN
     # Equal sets have equal bands, so any copy's will do for the class.
     entries = (sketch.select("id", F.posexplode("bands").alias("band", "key"))
                .join(members.where("id = class").select("id"), "id", "left_semi").distinct())
-    shared = entries.groupBy("band", "key").agg(
-        F.count("*").alias("n"), F.min(F.struct(F.xxhash64("id", "band").alias("h"), "id"))["id"].alias("leader")).where("n > 1")
-    buckets = save(entries.join(shared.select("band", "key", "leader"), ["band", "key"]), "buckets")
-    led = buckets.where("id != leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
-    wanted = buckets.select("id").distinct()
-    sets = save(texts.join(wanted, "id", "left_semi").mapInArrow(_sets, "id long, shingles binary, counts binary").dropDuplicates(["id"]), "shingles")
-    links = save(_verified(led, sets, idf, least), "links")
-
-    found = components(links)
-    placed = buckets.join(found, "id", "left").select("band", "key", "id", F.coalesce("component", "id").alias("c"))
-    apart = placed.groupBy("band", "key").agg(F.min("c").alias("x"), F.max("c").alias("y")).where("x < y").select("band", "key")
-    placed = placed.join(apart, ["band", "key"], "left_semi")
-    other = placed.select("band", "key", F.col("id").alias("b"), F.col("c").alias("d"))
-    across = (placed.withColumnRenamed("id", "a").join(other, ["band", "key"]).where("c < d")
-              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-              .join(led, ["a", "b"], "left_anti"))
-    more = save(_verified(across, sets, idf, least), "links")
-    groups = components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
+    shared = entries.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1")
+    clusters = components(entries.join(shared, ["band", "key"]).select("id", "first"), "id", "first")
+    clusters = save(clusters.union(clusters.select("component", "component").distinct()), "clusters")
+    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / SLAB).cast("int").alias("slabs"))
+    dealt = clusters.join(sizes, "component").withColumn("slab", F.pmod(F.xxhash64("id"), F.col("slabs")).cast("int"))
+
+    sets = texts.join(dealt, "id").select("id", "text", "component", "slab", "slabs").mapInArrow(_sets, SET_COLUMNS).dropDuplicates(["id"])
+    pairs = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slabs") - 1))).select(
+        "id", "shingles", "counts", "component", "slab", F.least("slab", "other").alias("low"), F.greatest("slab", "other").alias("high"))
+    links = save(pairs.groupBy("component", "low", "high").applyInArrow(
+        lambda key, rows: _compare(key, rows, idf, least), "a long, b long"), "near-links")
+    groups = components(links)
 
     ids = texts.select("id").distinct()
     out = (ids.join(members.groupBy("id").agg(F.min("class").alias("class")), "id", "left").withColumn("class", F.coalesce("class", "id"))
