@@ -231,7 +231,8 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY, bands: int = BAN
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / SLAB).cast("int").alias("slabs"))
     dealt = clusters.join(sizes, "component").withColumn("slab", F.pmod(F.xxhash64("id"), F.col("slabs")).cast("int"))
 
-    sets = texts.join(dealt, "id").select("id", "text", "component", "slab", "slabs").mapInArrow(_sets, SET_COLUMNS).dropDuplicates(["id"])
+    # Texts are joined by sorting at every size; the other side grows with them.
+    sets = texts.join(dealt.hint("merge"), "id").select("id", "text", "component", "slab", "slabs").mapInArrow(_sets, SET_COLUMNS).dropDuplicates(["id"])
     pairs = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slabs") - 1))).select(
         "id", "shingles", "counts", "component", "slab", F.least("slab", "other").alias("low"), F.greatest("slab", "other").alias("high"))
     links = save(pairs.groupBy("component", "low", "high").applyInArrow(

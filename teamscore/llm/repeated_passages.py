@@ -148,7 +148,7 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH, gram: int = GRAM) -> Dat
     mixed = classes.groupBy("gram").count().where("count > 1").select("gram")
     open_runs = (classes.join(mixed, "gram", "left_semi").select("one.*", "gram")
                  .groupBy("key").agg(F.collect_list(F.struct("start", "n", "gram")).alias("runs")))
-    windows = save(docs.join(open_runs, "key").select("key", "text", "runs").mapInArrow(
+    windows = save(docs.join(open_runs.hint("merge"), "key").select("key", "text", "runs").mapInArrow(
         lambda x: _find_windows(x, width), "key long, start int, gram long, name long"), "windows")
     found = windows.groupBy("gram", "name").count().where("count > 1").select("gram", "name")
     single = windows.join(found, ["gram", "name"], "left_semi").select("key", "start", F.lit(1).alias("n"))
@@ -201,7 +201,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, gram: int = GRAM) -> Dat
     spans = repeated_spans(plain, width, gram).groupBy("key").agg(
         F.collect_list(F.struct("start", "n")).alias("__runs")).withColumnRenamed("key", "__key")
     others = [c for c in docs.columns if c != "text"]
-    joined = keyed.join(spans, "__key", "left").select(
+    joined = keyed.join(spans.hint("merge"), "__key", "left").select(
         *[F.col(f"`{c}`") for c in others], F.encode("text", "UTF-8").alias("__text"), "__runs")
     out = docs.select(*[F.col(f"`{c}`") for c in others]).withColumns(
         {"kept": F.lit(b""), "removed": F.array().cast(CUT)}).schema
