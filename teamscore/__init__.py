@@ -1,4 +1,4 @@
-"""Patton-method scoring of bridge team matches on Spark.
+"""Scoring by board and balance points of bridge team matches on Spark.
 
 Two teams, home and visitors, play the same boards in two rooms. Each board is
 worth one point (a win, a tie at a difference of ten or less, or a loss), and each

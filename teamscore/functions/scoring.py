@@ -1,6 +1,6 @@
 """Scoring rules as Spark column expressions.
 
-Points of the Patton method are multiples of one half. To keep every sum exact and
+Board and balance points are multiples of one half. To keep every sum exact and
 to never write a negative zero, the rules compute in whole numbers of half points
 (integers) and turn them into doubles only at the end with :func:`halves`.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # The scoring modes, as written in the settings once trimmed and lower-cased.
 MODES = ("bam", "imp")
 
-# A board difference up to this many points is a tie in the Patton method.
+# A board difference up to this many points is a tie.
 TIE_LIMIT = 10
 
 
@@ -36,7 +36,7 @@ def imp_board_points(diff: Column) -> Column:
 
 def bam_board_points(diff: Column) -> Column:
     """Home's correction in BAM mode: the host counts a ten-point edge as a win,
-    the Patton method as a tie, so the win is taken back; all else is the host's."""
+    this library as a tie, so the win is taken back; all else is the host's."""
     return (F.when(diff == TIE_LIMIT, F.lit(-1))
             .when(diff == -TIE_LIMIT, F.lit(1))
             .otherwise(F.lit(0)))

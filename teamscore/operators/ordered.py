@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from teamscore.sources.publish import cut_lineage
+
 SLICE = "_slice"
 
 
@@ -22,13 +24,10 @@ def sliced(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     The slice a row lands in depends on the sampled range bounds, so the sliced
     rows are materialised once in the shared checkpoint folder: the local scan
     and the per-slice totals then read the very same assignment, also when a
-    task is retried. Without a checkpoint folder every key is one slice."""
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        return df.withColumn(SLICE, F.lit(0))
+    task is retried."""
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (df.repartitionByRange(tasks, *keys, *order)
-            .withColumn(SLICE, F.spark_partition_id())
-            .checkpoint(eager=True))
+    return cut_lineage(df.repartitionByRange(tasks, *keys, *order)
+                       .withColumn(SLICE, F.spark_partition_id()))
 
 
 def running_sums(df: DataFrame, keys: list[str], order: list[str],

@@ -52,12 +52,10 @@ def segment_size_mismatch(spark: SparkSession, path: str) -> DataFrame:
 
 def score_anomalies(spark: SparkSession, path: str) -> DataFrame:
     """Board-by-board faults of the score entries. The rows of boards that
-    cannot be scored are written aside to the ``quarantine`` table, partitioned
-    by tournament."""
+    cannot be scored are published aside as the ``quarantine`` table."""
     scores = _scores(spark, path)
     anomalies = cut_lineage(B.score_anomalies(scores))
-    publish(B.quarantined_scores(scores, anomalies), output_root(spark, path), "quarantine",
-            "table")
+    publish(spark, output_root(spark, path), {"quarantine": B.quarantined_scores(scores, anomalies)})
     return anomalies
 
 

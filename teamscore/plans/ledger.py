@@ -11,7 +11,7 @@ from teamscore.operators import ledger as L
 from teamscore.operators import matches as M
 from teamscore.operators import settings as ST
 from teamscore.plans.rescore import DEFAULT_AS_OF, ledger_as_of_frame
-from teamscore.sources.publish import cut_lineage, output_root, publish, write_all, write_table
+from teamscore.sources.publish import cut_lineage, output_root, publish
 from teamscore.sources.schemas import MATCH_KEY
 from teamscore.sources.tables import read_table, read_tables
 
@@ -49,12 +49,10 @@ def ledger_update(spark: SparkSession, path: str) -> DataFrame:
     ledger whole, with the edits of unscorable tournaments listed as rejected."""
     t = read_tables(spark, path)
     valid = ST.valid_settings(t.tournaments)
-    root = output_root(spark, path)
     ledger = cut_lineage(L.ledger_update(t.changes, t.ledger, valid))
-    write_all([
-        lambda: write_table(L.rejected_changes(t.changes, valid), root, "rejected_changes"),
-        lambda: publish(ledger, root, "ledger", "table"),
-    ])
+    publish(spark, output_root(spark, path), {
+        "ledger": ledger, "counted_changes": L.kept_changes(t.changes, valid).select("tourn", "change_id"),
+        "rejected_changes": L.rejected_changes(t.changes, valid)})
     return ledger
 
 

@@ -8,25 +8,26 @@ identical rows) concentrates raw rows in one task. The settings, one row per
 tournament, are joined at match grain.
 
 Jobs that publish (``rescore_*``, ``archive_refresh``) write under
-:func:`teamscore.sources.publish.output_root`:
+:func:`teamscore.sources.publish.output_root`, all tables of a run at once:
 
 * ``rejections`` -- tournaments that cannot be scored, with the reason;
 * ``board_results``, ``balances``, ``adjustments`` -- derived tables, for inspection;
 * ``matches`` -- the matches with their new corrections (and IMP base VP);
+* ``results`` -- the final points of both sides;
 * ``scores``, ``tabvp`` -- IMP tournaments' scores left out of the host's count
   and their VP scales with the draw row;
-* ``ledger`` -- written by the jobs that fold the change feed.
+* ``ledger``, ``counted_changes``, ``rejected_changes`` -- written by the jobs that fold
+  the change feed.
 
-All tables but ``rejections`` are partitioned by ``mode`` and ``tourn`` (the
-ledger by ``tourn`` alone). A run over some tournaments replaces only their
-partitions, a run over one mode replaces that mode's sub-table and a run over
-the whole archive replaces whole tables. The returned DataFrame is the run's
-result.
+With ``spark.teamscore.ledger`` set to ``published``, rescoring starts from the ledger
+that the last such run published instead of the archive's own, and an edit counted
+there is not counted again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ from teamscore.operators import ledger as L
 from teamscore.operators import matches as M
 from teamscore.operators import segments as S
 from teamscore.operators import settings as ST
-from teamscore.sources.publish import cut_lineage, output_root, publish, write_all, write_table
+from teamscore.sources.publish import cut_lineage, output_root, publish, read_published
 from teamscore.sources.schemas import MATCH_KEY
 from teamscore.sources.tables import Tables, read_tables
 
@@ -48,6 +49,13 @@ RESULT_COLUMNS = ["tourn", "rnd", "tabl", "mode", "home_points", "visitors_point
 DEFAULT_AS_OF = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 # Start of the window used by the incremental job when no time is given.
 DEFAULT_SINCE = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+# End of the first run's data in the two runs of ledger_carryover.
+DEFAULT_CARRY = dt.datetime(2024, 7, 3, tzinfo=dt.timezone.utc)
+# Entries may reach the archive so long after they were made.
+LATENESS = dt.timedelta(days=7)
+
+# Session setting: rescoring starts from the "archive" ledger (default) or the "published" one.
+LEDGER_CONF = "spark.teamscore.ledger"
 
 
 def restrict(t: Tables, tourns: DataFrame) -> Tables:
@@ -85,79 +93,86 @@ def archive_rows(scored: DataFrame) -> DataFrame:
                          F.col("new_vph").alias("vph"), F.col("new_vpv").alias("vpv"), "mode")
 
 
-def _publish_run(t: Tables, boards: DataFrame, scored: DataFrame, valid: DataFrame, root: str,
-                 scope: str, modes: tuple[str, ...], rejections: DataFrame,
-                 extra: list | None = None) -> None:
-    """Write the side outputs of a rescoring run: rejections, derived tables and
-    the published matches, scores and VP scales, each with the tournament's mode.
-    The writes are independent and run concurrently."""
+def kept_ledger(spark: SparkSession, path: str, t: Tables, root: str | None = None) -> DataFrame:
+    """The ledger that a rescoring run starts from (see the module's text)."""
+    if spark.conf.get(LEDGER_CONF, "archive") == "published":
+        published = read_published(spark, root or output_root(spark, path), "ledger")
+        if published is not None:
+            return published
+    return t.ledger
+
+
+def _outputs(t: Tables, boards: DataFrame, scored: DataFrame, valid: DataFrame) -> dict[str, DataFrame]:
+    """The tables that every rescoring run publishes."""
     paired = boards.where("paired").select("tourn", "rnd", "tabl", "segment", "board",
                                            "open_score", "closed_score", "diff")
-    segs = S.segment_scores(boards)
-    mode = modes[0] if scope == "mode" else None
+    segs = cut_lineage(S.segment_scores(boards))
     imp = valid.where(F.col("mode") == "imp")
-
-    def moded(df: DataFrame) -> DataFrame:
-        return df.join(valid.select("tourn", "mode"), "tourn")
-
-    def put(df: DataFrame, name: str):
-        return lambda: publish(df, root, name, scope, mode)
-
-    writes = [
-        lambda: write_table(rejections, root, "rejections"),
-        put(moded(B.board_results(paired, valid)), "board_results"),
-        put(moded(S.balance_points(segs, valid)), "balances"),
-        put(moded(S.segment_adjustments(segs, valid)), "adjustments"),
-        put(archive_rows(scored), "matches"),
-    ]
-    if "imp" in modes:
-        imp_scores = t.scores.join(imp.select("tourn"), "tourn", "left_semi")
-        imp_tabvp = t.tabvp.join(imp.select("tourn"), "tourn", "left_semi")
-        writes += [
-            put(M.exclude_scores(imp_scores, imp).withColumn("mode", F.lit("imp")), "scores"),
-            put(M.draw_vp_scale(imp_tabvp, imp).withColumn("mode", F.lit("imp")), "tabvp"),
-        ]
-    write_all(writes + (extra or []))
-
-
-def rescore(spark: SparkSession, path: str, modes: tuple[str, ...] = ("bam", "imp"),
+    modes = valid.select("tourn", "mode")
+    imp_scores = t.scores.join(imp.select("tourn"), "tourn", "left_semi")
+    imp_tabvp = t.tabvp.join(imp.select("tourn"), "tourn", "left_semi")
+    return {
+        "rejections": ST.settings_check(t),
+        "board_results": B.board_results(paired, valid).join(modes, "tourn"),
+        "balances": S.balance_points(segs, valid).join(modes, "tourn"),
+        "adjustments": S.segment_adjustments(segs, valid).join(modes, "tourn"),
+        "matches": archive_rows(scored),
+        "results": scored.select(*RESULT_COLUMNS),
+        "scores": imp_scores.withColumn("mecz", F.lit(0)).withColumn("mode", F.lit("imp")),
+        "tabvp": M.draw_vp_scale(imp_tabvp, imp).withColumn("mode", F.lit("imp")),
+    }
+
+
+def covered_by_mode(spark: SparkSession, root: str, t: Tables, mode: str) -> DataFrame:
+    """Tournaments that a run over one mode answers for: those of the mode, those that
+    cannot be scored, and those published in the mode or as rejected before."""
+    found = [ST.mode_settings(t.tournaments, mode).select("tourn"), ST.settings_check(t).select("tourn")]
+    matches, rejected = (read_published(spark, root, x) for x in ("matches", "rejections"))
+    if matches is not None:
+        found.append(matches.where(F.col("mode") == mode).select("tourn"))
+    if rejected is not None:
+        found.append(rejected.select("tourn"))
+    return reduce(DataFrame.unionByName, found).distinct()
+
+
+def rescore(spark: SparkSession, path: str, mode: str | None = None,
             ledger: DataFrame | None = None, tables: Tables | None = None,
-            publish_to: str | None = None, scope: str = "table",
-            extra_writes: list | None = None) -> DataFrame:
-    """Rescore every valid tournament of ``modes`` and publish the outputs.
+            root: str | None = None, covers: DataFrame | None = None,
+            extra: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Rescore every valid tournament, or those of one ``mode``, and publish the outputs.
 
     ``ledger`` replaces the kept ledger (e.g. a freshly folded one);
-    ``tables`` replaces the archive read from ``path``; ``scope`` is what the
-    published rows replace (see :func:`teamscore.sources.publish.publish`);
-    ``extra_writes`` are further writes of the run, started with the others.
-    Everything is computed and materialised before the first write starts, so a
-    failure while computing leaves every output unchanged. Returns one row per
+    ``tables`` replaces the archive read from ``path``; ``covers`` lists the
+    tournaments whose published rows the run replaces, all by default;
+    ``extra`` has further tables of the run. Returns one row per
     distinct match with the published corrections, base VP, final points and
     the stored values.
     """
-    if scope == "mode" and len(modes) != 1:
-        raise ValueError("a run that replaces a mode's sub-table covers exactly one mode")
     t = tables if tables is not None else read_tables(spark, path)
-    valid = ST.valid_settings(t.tournaments).where(F.col("mode").isin(*modes))
-    boards = cut_lineage(B.entered_boards(t.scores))
-    scored = cut_lineage(rescored_matches(t, t.ledger if ledger is None else ledger, valid,
-                                          boards=boards))
-    root = publish_to or output_root(spark, path)
-    _publish_run(t, boards, scored, valid, root, scope, modes, ST.settings_check(t),
-                 extra_writes)
+    root = root or output_root(spark, path)
+    valid = ST.valid_settings(t.tournaments)
+    scores = t.scores
+    if mode:
+        valid = valid.where(F.col("mode") == mode)
+        scores = scores.join(valid.select("tourn"), "tourn", "left_semi")
+        covers = cut_lineage(covered_by_mode(spark, root, t, mode))
+    boards = cut_lineage(B.entered_boards(scores))
+    ledger = kept_ledger(spark, path, t, root) if ledger is None else ledger
+    scored = cut_lineage(rescored_matches(t, ledger, valid, boards=boards))
+    publish(spark, root, _outputs(t, boards, scored, valid) | (extra or {}), covers)
     return scored
 
 
 def rescore_bam(spark: SparkSession, path: str) -> DataFrame:
     """Recalculate every valid BAM tournament and publish its corrections."""
-    scored = rescore(spark, path, ("bam",), scope="mode")
+    scored = rescore(spark, path, "bam")
     return archive_rows(scored).drop("mode")
 
 
 def rescore_imp(spark: SparkSession, path: str) -> DataFrame:
     """Recalculate every valid IMP tournament: host draws forced, corrections
     and seeded base VP published."""
-    scored = rescore(spark, path, ("imp",), scope="mode")
+    scored = rescore(spark, path, "imp")
     return archive_rows(scored).drop("mode")
 
 
@@ -211,24 +226,35 @@ def correction_diff(spark: SparkSession, path: str) -> DataFrame:
 
 
 def refresh(spark: SparkSession, path: str, tables: Tables | None = None,
-            scope: str = "table", root: str | None = None) -> DataFrame:
+            covers: DataFrame | None = None, root: str | None = None,
+            published: bool | None = None) -> DataFrame:
     """Fold the change feed into the ledger, rescore with it and publish the new
     ledger with the rescored outputs. Returns the rescored matches.
 
-    The folded ledger is materialised once, so the ledger written and the one
-    the corrections are built from are the same rows; all writes start only
-    once everything has been computed.
+    ``published`` says whether to start from the published ledger; by default the
+    session's setting does. Edits counted in that ledger are then left out.
     """
     t = tables if tables is not None else read_tables(spark, path)
     root = root or output_root(spark, path)
     valid = ST.valid_settings(t.tournaments)
-    ledger = cut_lineage(L.ledger_update(t.changes, t.ledger, valid))
-    writes = [
-        lambda: write_table(L.rejected_changes(t.changes, valid), root, "rejected_changes"),
-        lambda: publish(ledger, root, "ledger", scope),
-    ]
-    return rescore(spark, path, ledger=ledger, tables=t, publish_to=root, scope=scope,
-                   extra_writes=writes)
+    changes, prior, counted = t.changes, t.ledger, None
+    if published is None:
+        published = spark.conf.get(LEDGER_CONF, "archive") == "published"
+    if published:
+        before = read_published(spark, root, "ledger")
+        counted = read_published(spark, root, "counted_changes")
+        prior = prior if before is None else before
+        if covers is not None:
+            prior = prior.join(covers, "tourn", "left_semi")
+    if counted is not None:
+        changes = changes.join(counted.select("change_id"), "change_id", "left_anti")
+    ledger = cut_lineage(L.ledger_update(changes, prior, valid))
+    new = L.kept_changes(changes, valid).select("tourn", "change_id")
+    if counted is not None:
+        new = new.unionByName(counted if covers is None else counted.join(covers, "tourn", "left_semi"))
+    return rescore(spark, path, ledger=ledger, tables=t, root=root, covers=covers, extra={
+        "ledger": ledger, "counted_changes": new,
+        "rejected_changes": L.rejected_changes(t.changes, valid)})
 
 
 def _refresh_rows(scored: DataFrame) -> DataFrame:
@@ -254,27 +280,43 @@ def touched_tournaments(t: Tables, since: dt.datetime) -> DataFrame:
 def rescore_incremental(spark: SparkSession, path: str,
                         since: dt.datetime = DEFAULT_SINCE) -> DataFrame:
     """Rescore only the tournaments touched after ``since``, over all their rows,
-    replacing only their published partitions; the time of the newest entry seen
-    is recorded as the start of the next run's window."""
+    replacing only their published rows. The start of the next run's window is
+    published as ``incremental_state``: the newest entry seen less ``LATENESS``, so that
+    entries which arrive late are still found."""
     t = read_tables(spark, path)
-    root = output_root(spark, path)
-    touched = touched_tournaments(t, since)
-    scored = refresh(spark, path, tables=restrict(t, touched), scope="tournaments", root=root)
+    touched = cut_lineage(touched_tournaments(t, since))
+    scored = refresh(spark, path, tables=restrict(t, touched), covers=touched)
     s = F.lit(since)
     newest = (t.scores.where(F.col("entered_at") > s).select(F.col("entered_at").alias("ts"))
-              .unionByName(t.changes.where(F.col("ts") > s).select("ts"))
-              .agg(F.coalesce(F.max("ts"), s).alias("next_since"), s.alias("since")))
-    write_table(newest, root, "incremental_state")
+              .unionByName(t.changes.where(F.col("ts") > s).select("ts")).agg(F.max("ts").alias("ts")))
+    state = newest.select(F.lit(None).cast("long").alias("tourn"), s.alias("since"),
+                          F.greatest(s, F.col("ts") - F.lit(LATENESS)).alias("next_since"))
+    publish(spark, output_root(spark, path), {"incremental_state": state})
     return _refresh_rows(scored)
 
 
+def ledger_carryover(spark: SparkSession, path: str, at: dt.datetime = DEFAULT_CARRY) -> DataFrame:
+    """Two nightly runs in a row: one over what was entered by ``at``, and one over
+    everything that starts from the ledger the first has published."""
+    t = read_tables(spark, path)
+    root = f"{output_root(spark, path)}/carryover"
+    early = t.with_(scores=t.scores.where(F.col("entered_at") <= F.lit(at)),
+                    changes=t.changes.where(F.col("ts") <= F.lit(at)))
+    first = refresh(spark, path, tables=early, root=root, published=False)
+    second = refresh(spark, path, tables=t, root=root, published=True)
+    before = first.select(*MATCH_KEY, F.col("home_points").alias("home_before"),
+                          F.col("visitors_points").alias("visitors_before"))
+    return second.join(before, MATCH_KEY, "left").select(
+        *MATCH_KEY, "mode", "h_adj", "v_adj", "home_before", "visitors_before", "home_points", "visitors_points")
+
+
 def default_tournament(t: Tables) -> int:
     """The most recently started valid tournament (ties to the largest id): the
     one a director is most likely rescoring. Only the settings table is read."""
     valid = ST.valid_settings(t.tournaments).select("tourn")
     row = (t.tournaments.join(valid, "tourn")
            .orderBy(F.col("start_ts").desc(), F.col("tourn").desc()).select("tourn").first())
-    return int(row["tourn"])
+    return int(row["tourn"]) if row else -1
 
 
 def rescore_tournament(spark: SparkSession, path: str, tourn: int | None = None) -> DataFrame:
@@ -282,8 +324,8 @@ def rescore_tournament(spark: SparkSession, path: str, tourn: int | None = None)
     default the most recently started valid tournament."""
     t = read_tables(spark, path)
     tourn = default_tournament(t) if tourn is None else tourn
-    one = only_tournament(t, tourn)
-    return archive_rows(rescore(spark, path, tables=one, scope="tournaments"))
+    covers = spark.createDataFrame([(tourn,)], "tourn bigint")
+    return archive_rows(rescore(spark, path, tables=only_tournament(t, tourn), covers=covers))
 
 
 def ledger_as_of_frame(t: Tables, at: dt.datetime) -> DataFrame:

@@ -18,6 +18,9 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # A join on the tournament alone must not decide how its boards and matches are
+    # dealt out: one league can hold a tenth of all rows.
+    "spark.sql.requireAllClusterKeysForDistribution": "true",
     # Stream state (seen change ids, per-match sums) can outgrow memory; RocksDB
     # keeps it on local disk with only a cache in memory.
     "spark.sql.streaming.stateStore.providerClass":

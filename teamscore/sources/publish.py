@@ -1,64 +1,68 @@
-"""Publishing results as Parquet tables partitioned by mode and tournament.
-
-Published tables live under one output root. Each is partitioned by scoring
-mode and tournament, so a run replaces exactly the tournaments it rescored
-(dynamic partition overwrite) and readers prune to the tournaments they ask
-for. A run over every tournament of one mode replaces that mode's sub-table, and
-a run over the whole archive replaces whole tables; both drop the partitions of
-tournaments that no longer yield rows.
-
-Each table write goes through Spark's commit protocol: task output is staged and
-only moved into the table at job commit, so a failed or retried task never
-leaves partial files in a table.
+"""Publishing results as tables that change all at once.
+
+Every run writes its tables to folders of its own, ``<root>/<table>/run=<id>``, and
+adds a commit record last. The record says which tables the run wrote and whether it
+covers the whole archive or only the tournaments listed in ``covers``. Readers take
+each tournament from the newest committed run that covers it. A run that fails
+leaves no record, so everything published before stays as it was, and a tournament that
+yields no rows any more disappears with the run that covers it.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
+import tempfile
+import time
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 # Session setting naming the folder that published tables go to.
 OUTPUT_DIR_CONF = "spark.teamscore.outputDir"
 
+COMMITS = "table string, columns string, whole boolean, run long"
 
-def _conf(spark: SparkSession, key: str) -> str | None:
-    value = spark.conf.get(key, None)
-    return value or None
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder in ``spark.checkpoint.dir``, which all executors share. Only a
+    local session without the setting gets a temporary folder."""
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="teamscore-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    return folder.rstrip("/")
 
-def output_root(spark: SparkSession, path: str) -> str:
-    """Folder of the tables published from the archive at ``path``.
 
-    ``spark.teamscore.outputDir`` when set (one archive per output folder).
-    Otherwise a folder for this archive under ``teamscore`` in the cluster's
-    shared checkpoint folder (``spark.checkpoint.dir``), or else in the
-    session's warehouse folder, so outputs of different archives never mix.
-    """
-    explicit = _conf(spark, OUTPUT_DIR_CONF)
+def output_root(spark: SparkSession, path: str) -> str:
+    """Folder of the tables published from the archive at ``path``:
+    ``spark.teamscore.outputDir`` when set (one archive per output folder), else a
+    folder for this archive in the shared folder."""
+    explicit = spark.conf.get(OUTPUT_DIR_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    base = _conf(spark, "spark.checkpoint.dir") or spark.conf.get("spark.sql.warehouse.dir")
     name = path.rstrip("/").rsplit("/", 1)[-1]
-    return f"{base.rstrip('/')}/teamscore/{name}-{source_tag(path)}"
+    return f"{shared_folder(spark)}/teamscore/{name}-{source_tag(path)}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once in the shared checkpoint folder and continue from
-    there, so the several outputs built from it neither recompute it nor depend on
-    a long lineage when an executor is lost. The hash partitioning of ``df`` is
-    kept, so aggregates on the same keys still need no shuffle. Without a
-    checkpoint folder the plan is returned as it is."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    """Materialise ``df`` once in the shared folder and continue from there, so the
+    several outputs built from it neither recompute it nor depend on a long
+    lineage when an executor is lost."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(df.sparkSession))
+    return df.checkpoint(eager=True)
 
 
 # Version of the layout of stream state and sinks; a change of layout starts
 # streams afresh instead of resuming state they cannot read.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def source_tag(path: str) -> str:
@@ -67,55 +71,51 @@ def source_tag(path: str) -> str:
     return hashlib.sha1(f"{STATE_VERSION}:{path.rstrip('/')}".encode()).hexdigest()[:12]
 
 
-def publish(df: DataFrame, root: str, name: str, scope: str = "tournaments",
-            mode: str | None = None) -> str:
-    """Write ``df`` as table ``name`` under ``root`` and return the table's path.
-
-    Tables are partitioned by ``mode`` and ``tourn`` (``mode`` is dropped from
-    the layout when ``df`` has no such column). ``scope`` says what the rows
-    replace:
-
-    * ``"table"`` -- the whole table (a run over the whole archive);
-    * ``"mode"`` -- the sub-table of ``mode``, whose rows ``df`` holds (a run
-      over every tournament of that mode), so a tournament that left the mode
-      does not keep a stale partition;
-    * ``"tournaments"`` -- only the partitions of the tournaments present.
+def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
+            covers: DataFrame | None = None) -> None:
+    """Publish ``tables`` under ``root`` in one run.
 
-    The rows are range-partitioned on the tournament and, where present, the
-    round and table first: each write task then holds a contiguous run of
-    tournaments and writes about one file per tournament, and a tournament too
-    large for one task is split between several by its rounds and tables. A
-    row id ends the range key, so even many identical rows (repeated score rows
-    are kept as they are) can be split between tasks.
+    The rows replace those of the tournaments in ``covers``, or of the whole archive.
+    Spark sizes the files and splits large tournaments; each file is sorted by
+    tournament, so reads of a few skip most of it.
     """
-    if scope not in ("table", "mode", "tournaments"):
-        raise ValueError(f"unknown scope {scope!r}")
-    if scope == "mode" and mode not in ("bam", "imp"):
-        raise ValueError("a mode sub-table needs its mode, 'bam' or 'imp'")
-    path = f"{root}/{name}"
-    keys = ["mode", "tourn"] if "mode" in df.columns else ["tourn"]
-    if scope == "mode":
-        df, keys, path = df.drop("mode"), ["tourn"], f"{path}/mode={mode}"
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(c) for c in ("tourn", "rnd", "tabl") if c in df.columns]
-    (df.repartitionByRange(tasks, *order, F.monotonically_increasing_id()).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic" if scope == "tournaments" else "static")
-     .partitionBy(*keys)
-     .parquet(path))
-    return path
-
-
-def write_all(writes: list) -> None:
-    """Run independent table writes concurrently: each is its own Spark job and
-    the scheduler interleaves their tasks, so small writes do not wait for large
-    ones. ``writes`` holds zero-argument callables; the first failure is raised."""
-    with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
-        for f in [pool.submit(w) for w in writes]:
-            f.result()
-
-
-def write_table(df: DataFrame, root: str, name: str) -> str:
-    """Write an unpartitioned table ``name`` under ``root``, replacing it whole."""
-    path = f"{root}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return path
+    run = time.time_ns()
+
+    def write(df: DataFrame, name: str) -> None:
+        (df.hint("rebalance", "tourn").sortWithinPartitions("tourn")
+         .write.parquet(f"{root}/{name}/run={run}"))
+
+    writes = list(tables.items())
+    if covers is not None:
+        writes.append(("covers", covers.select("tourn").distinct()))
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for job in [pool.submit(write, df, name) for name, df in writes]:
+            job.result()
+    record = [(name, df.schema.json(), covers is None) for name, df in tables.items()]
+    (spark.createDataFrame(record, COMMITS.removesuffix(", run long")).coalesce(1)
+     .write.parquet(f"{root}/commits/run={run}"))
+
+
+def read_published(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The published table ``name``, or None if no run has published it yet."""
+    try:
+        found = spark.read.schema(COMMITS).parquet(f"{root}/commits").where(F.col("table") == name)
+        commits = found.collect()  # one row per run
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    if not commits:
+        return None
+    whole = max((c["run"] for c in commits if c["whole"]), default=None)
+    later = [c["run"] for c in commits if whole is None or c["run"] > whole]
+    columns = StructType.fromJson(json.loads(max(commits, key=lambda c: c["run"])["columns"]))
+    runs = later + ([whole] if whole else [])
+    rows = (spark.read.schema(StructType([*columns, *StructType().add("run", LongType())]))
+            .parquet(f"{root}/{name}").where(F.col("run").isin(runs)))
+    if later:
+        newest = (spark.read.schema("tourn long, run long").parquet(f"{root}/covers")
+                  .where(F.col("run").isin(later)).groupBy("tourn").agg(F.max("run").alias("_newest")))
+        rows = rows.join(newest, "tourn", "left").where(
+            F.col("run") == F.coalesce("_newest", F.lit(whole)))
+    return rows.select(*columns.names)

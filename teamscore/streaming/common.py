@@ -62,10 +62,10 @@ def write_batch(df: DataFrame, sink: str, batch_id: int, by_tournament: bool = F
     """
     keys = ["batch"]
     if by_tournament:
-        # contiguous runs of buckets per task; the row id splits a hot tournament
+        # contiguous runs of buckets per task; the rows' hash splits a hot tournament
         tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         df = df.withColumn("bucket", tourn_bucket(F.col("tourn")))
-        df = df.repartitionByRange(tasks, "bucket", "tourn", F.monotonically_increasing_id())
+        df = df.repartitionByRange(tasks, "bucket", "tourn", F.xxhash64(*df.columns))
         keys = ["bucket", "batch"]
     (df.withColumn("batch", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from teamscore.operators import settings as ST
 from teamscore.plans.rescore import ARCHIVE_COLUMNS, archive_rows, rescored_matches, restrict
-from teamscore.sources.publish import publish
+from teamscore.sources.publish import cut_lineage, publish, read_published
 from teamscore.sources.schemas import SCORES
 from teamscore.sources.tables import Tables, read_tables
 from teamscore.streaming.common import (
@@ -40,11 +40,6 @@ def arrived_scores(spark: SparkSession, arrived: str) -> DataFrame:
     return spark.read.schema(ARRIVED_SCHEMA).parquet(arrived)
 
 
-# Largest number of touched tournaments listed by id to prune the recorded rows;
-# a batch touching more tournaments prunes through a semi join instead.
-PRUNE_LIST_LIMIT = 10_000
-
-
 def touched(batch: DataFrame, batch_id: int, valid: DataFrame) -> DataFrame:
     """Tournaments to recompute after a batch: those with a row in it, or every
     valid tournament on the stream's first batch."""
@@ -53,19 +48,12 @@ def touched(batch: DataFrame, batch_id: int, valid: DataFrame) -> DataFrame:
     return batch.select("tourn").distinct()
 
 
-def recorded_for(spark: SparkSession, arrived: str, scope: DataFrame, batch_id: int) -> DataFrame:
-    """Recorded score rows of the tournaments in ``scope``, as stored. After the
-    first batch the scope is the batch's own tournaments; when there are at most
-    ``PRUNE_LIST_LIMIT`` of them, their buckets become a partition filter, so
-    only those folders are listed and read."""
-    rows = arrived_scores(spark, arrived)
-    if batch_id > 0:
-        ids = [r["tourn"] for r in scope.limit(PRUNE_LIST_LIMIT + 1).collect()]
-        if len(ids) <= PRUNE_LIST_LIMIT:
-            buckets = [r["b"] for r in spark.createDataFrame([(i,) for i in ids], "tourn bigint")
-                       .select(tourn_bucket(F.col("tourn")).alias("b")).distinct().collect()]
-            rows = rows.where(F.col("bucket").isin(buckets) & F.col("tourn").isin(ids))
-    return rows.drop("bucket", "batch")
+def recorded_for(spark: SparkSession, arrived: str, scope: DataFrame) -> DataFrame:
+    """Recorded score rows in the buckets of the tournaments in ``scope``, as stored.
+    There are at most ``BUCKETS`` of them; they become a partition filter, so only
+    those folders are read."""
+    buckets = [r["b"] for r in scope.select(tourn_bucket(F.col("tourn")).alias("b")).distinct().collect()]
+    return arrived_scores(spark, arrived).where(F.col("bucket").isin(buckets)).drop("bucket", "batch")
 
 
 def live_rescore_stream(spark: SparkSession, path: str, checkpoint: str | None = None,
@@ -74,18 +62,19 @@ def live_rescore_stream(spark: SparkSession, path: str, checkpoint: str | None =
     """Republish corrections after each batch of score rows; returns the
     published rows once everything available has been read."""
     checkpoint, sink = stream_dirs(spark, "live_rescore_stream", path, checkpoint, sink)
-    arrived, published = f"{sink}/arrived", f"{sink}/published"
+    arrived = f"{sink}/arrived"
     base = read_tables(spark, path)
     valid = ST.valid_settings(base.tournaments)
 
     def rescore_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, arrived, batch_id, by_tournament=True)
-        scope = touched(batch, batch_id, valid)
-        recorded = recorded_for(spark, arrived, scope, batch_id)
+        scope = cut_lineage(touched(batch, batch_id, valid))
+        recorded = recorded_for(spark, arrived, scope)
         t: Tables = restrict(base.with_(scores=recorded), scope)
         rows = archive_rows(rescored_matches(t, t.ledger, ST.valid_settings(t.tournaments)))
-        publish(rows, sink, "published")
+        publish(spark, sink, {"published": rows}, scope)
 
     scores = read_stream(spark, path, "scores", files_per_batch)
     run_available(scores.writeStream.foreachBatch(rescore_batch), checkpoint)
-    return spark.read.schema(PUBLISHED_SCHEMA).parquet(published).select(*ARCHIVE_COLUMNS)
+    published = read_published(spark, sink, "published")
+    return (spark.createDataFrame([], PUBLISHED_SCHEMA) if published is None else published).select(*ARCHIVE_COLUMNS)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from teamscore.operators import settings as ST
 from teamscore.plans.audits import round_progress_from
 from teamscore.plans.rescore import restrict
-from teamscore.sources.publish import publish
+from teamscore.sources.publish import cut_lineage, publish, read_published
 from teamscore.sources.tables import read_tables
 from teamscore.streaming.common import (
     FILES_PER_BATCH,
@@ -32,18 +32,19 @@ def round_progress_stream(spark: SparkSession, path: str, checkpoint: str | None
     """Keep per-round progress current from streamed score rows; returns the
     published progress once everything available has been read."""
     checkpoint, sink = stream_dirs(spark, "round_progress_stream", path, checkpoint, sink)
-    arrived, published = f"{sink}/arrived", f"{sink}/published"
+    arrived = f"{sink}/arrived"
     base = read_tables(spark, path)
     valid = ST.valid_settings(base.tournaments)
 
     def progress_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, arrived, batch_id, by_tournament=True)
-        scope = touched(batch, batch_id, valid)
-        t = restrict(base.with_(scores=recorded_for(spark, arrived, scope, batch_id)), scope)
-        publish(round_progress_from(t.scores, t.matches, ST.valid_settings(t.tournaments)),
-                sink, "published")
+        scope = cut_lineage(touched(batch, batch_id, valid))
+        t = restrict(base.with_(scores=recorded_for(spark, arrived, scope)), scope)
+        rows = round_progress_from(t.scores, t.matches, ST.valid_settings(t.tournaments))
+        publish(spark, sink, {"published": rows}, scope)
 
     scores = read_stream(spark, path, "scores", files_per_batch)
     run_available(scores.writeStream.foreachBatch(progress_batch), checkpoint)
-    return (spark.read.schema(PROGRESS_SCHEMA).parquet(published)
+    published = read_published(spark, sink, "published")
+    return ((spark.createDataFrame([], PROGRESS_SCHEMA) if published is None else published)
             .select("tourn", "rnd", "matches", "started", "finished"))

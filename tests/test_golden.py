@@ -145,7 +145,7 @@ def test_small_odd_difference(spark):
 
 def test_unusable_settings_are_rejected(spark):
     a = (Archive().tournament(1, "IMP", 4).tournament(2, "BAM", 4).tournament(2, "BAM", 4)
-         .tournament(3, "imp", None).tournament(4, "Patton", 4).tournament(5, " bam ", 3)
+         .tournament(3, "imp", None).tournament(4, "Swiss", 4).tournament(5, " bam ", 3)
          .match(9).match(1))
     reasons = {r["tourn"]: r["reason"] for r in ST.settings_check(a.tables(spark)).collect()}
     assert reasons == {2: "repeated", 3: "no_size", 4: "no_mode", 9: "missing"}

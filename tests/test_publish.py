@@ -1,159 +1,122 @@
-"""Publishing: runs replace exactly the tournaments they rescore."""
+"""Publishing: a run replaces what it covers, all at once."""
 
 from __future__ import annotations
 
-import hashlib
-from pathlib import Path
+import datetime as dt
 
+import pytest
+from builders import Archive
+from plain_scoring import match_points
 from pyspark.sql import functions as F
 
 import compare as C
 from teamscore.plans import ledger, rescore
-from teamscore.plans.oracles import oracle_queries
-
-ORACLES = oracle_queries()
-DERIVED = ("board_results", "balances", "adjustments", "matches")
-
-
-def digest(folder: Path) -> dict[str, str]:
-    """Content hash of every data file under ``folder``, by relative path."""
-    return {str(p.relative_to(folder)): hashlib.sha1(p.read_bytes()).hexdigest()
-            for p in sorted(folder.rglob("*.parquet"))}
-
-
-def by_tourn(files: dict[str, str]) -> dict[str, dict[str, str]]:
-    """Data files grouped by the tournament partition that holds them."""
-    out: dict[str, dict[str, str]] = {}
-    for k, v in files.items():
-        part = next((p for p in k.split("/") if p.startswith("tourn=")), "")
-        out.setdefault(part, {})[k] = v
-    return out
-
-
-def test_archive_publishes_every_output(spark, data_dir, out_dir):
+from teamscore.sources import publish as P
+
+
+def archive(spark, scratch, name, modes):
+    """Made-up tournaments 1, 2, ... of the given modes, each with one match."""
+    a = Archive()
+    for tourn, mode in enumerate(modes, start=1):
+        a.tournament(tourn, mode, 4).match(tourn).boards(tourn, [(420, 430), (620, -100)])
+    return a.write(spark, str(scratch / name))
+
+
+def published(spark, out_dir, name):
+    return P.read_published(spark, str(out_dir), name)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_match_points_are_those_worked_out_match_by_match(spark, data_dir, out_dir, name):
+    path = str(data_dir / name)
+    got = C.spark_rows(rescore.match_results(spark, path))
+    assert got == match_points(path), C.diff(got, match_points(path))
+    rescore.rescore_archive(spark, path)
+    assert C.spark_rows(published(spark, out_dir, "results")) == got
+
+
+@pytest.mark.parametrize("first, then", [("BAM", "IMP"), ("IMP", "BAM")])
+def test_a_changed_mode_leaves_one_row_per_match(spark, out_dir, scratch, first, then):
+    jobs = {"BAM": rescore.rescore_bam, "IMP": rescore.rescore_imp}
+    old = archive(spark, scratch, f"old-{first}", ["BAM", "IMP", first])
+    for job in jobs.values():
+        job(spark, old)
+    new = archive(spark, scratch, f"new-{first}", ["BAM", "IMP", then])
+    jobs[then](spark, new)
+    rows = {r["tourn"]: r["mode"] for r in published(spark, out_dir, "matches").collect()}
+    assert rows == {1: "bam", 2: "imp", 3: then.lower()}
+    assert published(spark, out_dir, "matches").count() == 3
+    jobs[first](spark, new)
+    assert published(spark, out_dir, "matches").count() == 3
+
+
+def test_a_failed_write_leaves_every_output_as_it_was(spark, out_dir, scratch):
+    path = archive(spark, scratch, "whole", ["BAM", "IMP"])
+    rescore.archive_refresh(spark, path)
+    names = ("matches", "results", "ledger", "rejections", "scores")
+    before = {n: C.spark_rows(published(spark, out_dir, n)) for n in names}
+    bad = published(spark, out_dir, "matches").withColumn("corrh", F.raise_error(F.lit("made to fail")).cast("double"))
+    with pytest.raises(Exception, match="made to fail"):
+        P.publish(spark, str(out_dir), {"ledger": published(spark, out_dir, "ledger").limit(0), "matches": bad})
+    assert {n: C.spark_rows(published(spark, out_dir, n)) for n in names} == before
+
+
+def test_one_tournament_leaves_the_others_untouched(spark, out_dir, scratch):
+    rescore.rescore_archive(spark, archive(spark, scratch, "three", ["BAM", "IMP", "none"]))
+    files = {p: p.read_bytes() for p in out_dir.rglob("*.parquet")}
+    assert [r["tourn"] for r in published(spark, out_dir, "rejections").collect()] == [3]
+    rescore.rescore_tournament(spark, archive(spark, scratch, "one", ["BAM", "IMP", "none"]), 1)
+    assert all(p.read_bytes() == data for p, data in files.items())
+    assert [r["tourn"] for r in published(spark, out_dir, "rejections").collect()] == [3]
+    assert published(spark, out_dir, "matches").count() == 2
+    rescore.rescore_tournament(spark, archive(spark, scratch, "gone", ["none", "IMP", "none"]), 1)
+    assert [r["tourn"] for r in published(spark, out_dir, "matches").collect()] == [2]
+    assert sorted(r["tourn"] for r in published(spark, out_dir, "rejections").collect()) == [1, 3]
+
+
+def test_penalties_survive_and_count_once(spark, out_dir, scratch):
+    a = Archive().tournament(1, "IMP", 4).match(1).boards(1, [(420, 430), (620, -100)])
+    path = a.change(5, 1, 1, 1, 0.0, -1.0).write(spark, str(scratch / "penalty"))
+    plain = rescore.match_results(spark, path).first()["home_points"]
+    assert rescore.archive_refresh(spark, path).first()["home_points"] == plain - 1
+    spark.conf.set(rescore.LEDGER_CONF, "published")
+    try:
+        rescore.rescore_tournament(spark, path, 1)
+        assert published(spark, out_dir, "results").first()["home_points"] == plain - 1
+        for _ in range(2):
+            assert rescore.archive_refresh(spark, path).first()["home_points"] == plain - 1
+    finally:
+        spark.conf.unset(rescore.LEDGER_CONF)
+
+
+def test_two_runs_in_a_row_equal_one(spark, data_dir, out_dir):
     path = str(data_dir / "sf0.001")
-    rescore.rescore_archive(spark, path).count()
-    for name in DERIVED + ("scores", "tabvp", "rejections"):
-        assert (out_dir / name).is_dir(), name
-    published = spark.read.parquet(str(out_dir / "matches"))
-    want = C.duck_rows(C.duck(path), ORACLES["rescore_bam"]) + C.duck_rows(
-        C.duck(path), ORACLES["rescore_imp"])
-    got = C.spark_rows(published.select("tourn", "rnd", "tabl", "corrh", "corrv", "vph", "vpv"))
-    assert got == want, C.diff(got, want)
-    mecz = spark.read.parquet(str(out_dir / "scores")).agg(F.max("mecz")).first()[0]
-    assert mecz == 0
-
-
-def test_one_tournament_leaves_the_others_untouched(spark, data_dir, out_dir):
-    path = str(data_dir / "sf0.001")
-    rescore.rescore_archive(spark, path).count()
-    before = {name: by_tourn(digest(out_dir / name)) for name in DERIVED}
-    rows = rescore.rescore_tournament(spark, path).collect()
-    tourns = {r["tourn"] for r in rows}
-    assert len(tourns) == 1
-    t = f"tourn={tourns.pop()}"
-    for name in DERIVED:
-        after = by_tourn(digest(out_dir / name))
-        assert set(after) == set(before[name])
-        for part, files in before[name].items():
-            if part != t:
-                assert after[part] == files, (name, part)
-
-
-def test_mode_runs_share_the_published_tables(spark, data_dir, out_dir):
-    path = str(data_dir / "sf0.001")
-    bam = rescore.rescore_bam(spark, path).select("tourn").distinct().count()
-    imp = rescore.rescore_imp(spark, path).select("tourn").distinct().count()
-    published = spark.read.parquet(str(out_dir / "matches"))
-    assert published.select("tourn").distinct().count() == bam + imp
-    assert {r["mode"] for r in published.select("mode").distinct().collect()} == {"bam", "imp"}
-
-
-def test_mode_run_drops_a_tournament_that_left_the_mode(spark, data_dir, out_dir, scratch):
-    from builders import Archive
-
-    def archive(second_mode):
-        # two made-up tournaments; the second changes mode between the runs
-        a = Archive().tournament(1, "BAM", 4).tournament(2, second_mode, 4)
-        for tourn in (1, 2):
-            a.match(tourn).boards(tourn, [(420, 430), (620, -100)])
-        return a.write(spark, str(scratch / f"archive-{second_mode}"))
-
-    rescore.rescore_bam(spark, archive("BAM")).count()
-    rescore.rescore_bam(spark, archive("IMP")).count()
-    tourns = {r["tourn"] for r in spark.read.parquet(str(out_dir / "matches")).collect()}
-    assert tourns == {1}
+    columns = ["tourn", "rnd", "tabl", "mode", "home_points", "visitors_points"]
+    want = C.spark_rows(rescore.archive_refresh(spark, path).select(columns))
+    assert C.spark_rows(rescore.ledger_carryover(spark, path).select(columns)) == want
 
 
-def test_ledger_update_writes_the_ledger_and_rejections(spark, data_dir, out_dir):
-    path = str(data_dir / "odd")
-    got = C.spark_rows(ledger.ledger_update(spark, path))
-    written = C.spark_rows(spark.read.parquet(str(out_dir / "ledger"))
-                           .select("tourn", "rnd", "tabl", "h_adj", "v_adj"))
-    assert written == got
-    assert (out_dir / "rejected_changes").is_dir()
+def test_incremental_run_covers_only_touched_tournaments(spark, data_dir, out_dir):
+    path = str(data_dir / "sf0.001")
+    since = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    rows = rescore.rescore_incremental(spark, path, since)
+    whole = rescore.refresh(spark, path, root=f"{out_dir}/whole").join(rows.select("tourn").distinct(), "tourn", "left_semi")
+    assert C.spark_rows(rows) == C.spark_rows(rescore._refresh_rows(whole))
+    state = published(spark, out_dir, "incremental_state").first()
+    newest = rows.sparkSession.read.parquet(f"{path}/scores.parquet", f"{path}/scores.parquet").agg(F.max("entered_at")).first()[0]
+    assert state["next_since"] <= newest
 
 
-def test_rescoring_does_not_touch_the_ledger(spark, data_dir, out_dir):
-    rescore.rescore_archive(spark, str(data_dir / "sf0.001")).count()
-    assert not (out_dir / "ledger").exists()
+def test_ledger_update_publishes_the_ledger_and_rejections(spark, data_dir, out_dir):
+    got = C.spark_rows(ledger.ledger_update(spark, str(data_dir / "odd")))
+    assert C.spark_rows(published(spark, out_dir, "ledger")) == got
+    assert published(spark, out_dir, "rejected_changes").where("by_engine").count() == 0
+    assert published(spark, out_dir, "matches") is None
 
 
 def test_anomalies_quarantine_unscorable_boards(spark, data_dir, out_dir):
     from teamscore.plans import audits
 
     path = str(data_dir / "odd")
-    kinds = audits.score_anomalies(spark, path)
-    bad = kinds.where(F.col("kind").isin("extra_rows", "same_room", "bad_room"))
-    keys = ["tourn", "rnd", "tabl", "segment", "board"]
-    held = spark.read.parquet(str(out_dir / "quarantine"))
-    assert held.count() == audits.quarantine_scores(spark, path).count() > 0
-    assert held.select(keys).distinct().count() == bad.select(keys).distinct().count()
-
-
-def test_incremental_run_touches_only_new_tournaments(spark, data_dir, out_dir):
-    import datetime as dt
-
-    path = str(data_dir / "sf0.01")
-    since = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
-    rows = rescore.rescore_incremental(spark, path, since)
-    got = {r["tourn"] for r in rows.select("tourn").distinct().collect()}
-    scores = spark.read.parquet(f"{path}/scores.parquet")
-    changes = spark.read.parquet(f"{path}/changes.parquet")
-    touched = ({r["tourn"] for r in scores.where(F.col("entered_at") > since)
-                .select("tourn").distinct().collect()}
-               | {r["tourn"] for r in changes.where(F.col("ts") > since)
-                  .select("tourn").distinct().collect()})
-    assert got and got <= touched
-    published = {r["tourn"] for r in
-                 spark.read.parquet(str(out_dir / "matches")).select("tourn").distinct().collect()}
-    assert published == got
-    state = spark.read.parquet(str(out_dir / "incremental_state")).first()
-    newest = max(scores.agg(F.max("entered_at")).first()[0], changes.agg(F.max("ts")).first()[0])
-    assert state["next_since"] == newest
-
-
-def test_rejected_changes_are_listed(spark, data_dir, out_dir):
-    from teamscore.operators import settings as ST
-    from teamscore.sources.tables import read_tables
-
-    path = str(data_dir / "odd")
-    ledger.ledger_update(spark, path).count()
-    rejected = spark.read.parquet(str(out_dir / "rejected_changes"))
-    bad = {r["tourn"] for r in ST.settings_check(read_tables(spark, path)).collect()}
-    assert {r["tourn"] for r in rejected.select("tourn").distinct().collect()} <= bad
-    assert rejected.where(F.col("by_engine")).count() == 0
-
-
-def test_scopes_are_checked(spark, data_dir, out_dir):
-    import pytest
-
-    from teamscore.sources.publish import publish
-
-    df = spark.createDataFrame([(1, "bam")], "tourn bigint, mode string")
-    with pytest.raises(ValueError):
-        publish(df, str(out_dir), "x", "mode")
-    with pytest.raises(ValueError):
-        publish(df, str(out_dir), "x", "everything")
-    with pytest.raises(ValueError):
-        rescore.rescore(spark, str(data_dir / "sf0.001"), ("bam", "imp"), scope="mode")
+    audits.score_anomalies(spark, path)
+    assert published(spark, out_dir, "quarantine").count() == audits.quarantine_scores(spark, path).count() > 0

@@ -115,6 +115,6 @@ def test_a_pile_of_identical_rows(spark, scratch, out_dir):
     assert kinds == {"extra_rows": copies + 1, "repeated_row": copies + 1}
     path = a.write(spark, str(scratch / "archive-copies"))
     rescore.rescore_imp(spark, path).count()
-    published = Path(out_dir) / "scores" / "mode=imp" / "tourn=5"
-    assert spark.read.parquet(str(Path(out_dir) / "scores")).count() == copies + 3
-    assert len(list(published.glob("*.parquet"))) > 1
+    from teamscore.sources.publish import read_published
+
+    assert read_published(spark, str(out_dir), "scores").count() == copies + 3

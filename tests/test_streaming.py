@@ -13,11 +13,10 @@ import pyarrow.parquet as pq
 import pytest
 
 import compare as C
-from teamscore.plans.oracles import oracle_queries
 from teamscore.sources.schemas import SCHEMAS
+from teamscore.plans import audits, ledger, rescore
 from teamscore.streaming import ledger_stream, live_rescore, progress_stream
 
-ORACLES = oracle_queries()
 
 
 def split_archive(src: Path, streamed: str, parts: int, scratch: Path) -> tuple[Path, list[Path]]:
@@ -48,17 +47,18 @@ def deliver(files: list[Path], archive: Path, streamed: str, first: int) -> None
         os.utime(target, (1_000_000 + first + k, 1_000_000 + first + k))
 
 
+# Each stream with the batch job that computes the same rows at once.
 CASES = [
-    ("ledger_stream", "changes", ledger_stream.ledger_stream),
-    ("live_rescore_stream", "scores", live_rescore.live_rescore_stream),
-    ("round_progress_stream", "scores", progress_stream.round_progress_stream),
+    ("changes", ledger_stream.ledger_stream, ledger.ledger_update),
+    ("scores", live_rescore.live_rescore_stream, rescore.rescore_archive),
+    ("scores", progress_stream.round_progress_stream, audits.round_progress),
 ]
 
 
-@pytest.mark.parametrize("name,streamed,fn", CASES, ids=[c[0] for c in CASES])
-def test_stream_equals_batch_across_restart(spark, data_dir, scratch, out_dir, name, streamed, fn):
+@pytest.mark.parametrize("streamed,fn,batch", CASES, ids=[c[1].__name__ for c in CASES])
+def test_stream_equals_batch_across_restart(spark, data_dir, scratch, out_dir, streamed, fn, batch):
     archive, files = split_archive(data_dir / "sf0.001", streamed, 4, scratch)
-    want = C.duck_rows(C.duck(str(data_dir / "sf0.001")), ORACLES[name])
+    want = C.spark_rows(batch(spark, str(data_dir / "sf0.001")))
     deliver(files[:2], archive, streamed, 0)
     fn(spark, str(archive), files_per_batch=1).count()
     deliver(files[2:], archive, streamed, 2)
@@ -76,7 +76,7 @@ def test_replays_are_counted_once(spark, data_dir, scratch, out_dir):
     shutil.copy(files[0], replay)
     os.utime(replay, (2_000_000, 2_000_000))
     got = C.spark_rows(ledger_stream.ledger_stream(spark, str(archive), files_per_batch=1))
-    want = C.duck_rows(C.duck(str(data_dir / "sf0.001")), ORACLES["ledger_update"])
+    want = C.spark_rows(ledger.ledger_update(spark, str(data_dir / "sf0.001")))
     assert got == want, C.diff(got, want)
 
 
