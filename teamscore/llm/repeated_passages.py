@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, functions as F
 from .flat import BLOCK_BYTES, CODES, Hashes, blocks, mix
 from .scratch import save
 
-GRAM = 64
+GRAM = 100
 WIDTH = 200
 #: Positions take 24 bits beside 40 bits of hash while the smallest is searched.
 PLACE = np.uint64((1 << 24) - 1)
