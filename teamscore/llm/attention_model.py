@@ -37,7 +37,8 @@ class Attention:
         self.mask = np.where(np.arange(2 * STEP)[None] <= np.arange(STEP)[:, None] + STEP, 0, -1e9).astype(np.float32)
         self.symbols = symbols
 
-    def _forward(self, inputs: np.ndarray):
+    def _attend(self, inputs: np.ndarray):
+        """The state before each predicted token, with all that led to it."""
         w = self.w
         x = w["e"][inputs] + w["p"]
         last = x[:, STEP:]
@@ -46,10 +47,17 @@ class Attention:
         a = np.exp(a - a.max(-1, keepdims=True))
         a /= a.sum(-1, keepdims=True)
         mixed = a @ v
-        h = last + mixed @ w["o"]
-        z = h.reshape(-1, WIDTH) @ w["u"] + w["b"]
-        z -= z.max(-1, keepdims=True)
-        return x, last, q, k, v, a, mixed, h, z
+        return x, last, q, k, v, a, mixed, last + mixed @ w["o"]
+
+    def _class_scores(self, h: np.ndarray) -> np.ndarray:
+        """Scores of all classes, shifted where their exponentials could overflow."""
+        h = h.reshape(-1, WIDTH)
+        z = h @ self.w["u"]
+        z += self.w["b"]
+        most = np.sqrt(np.einsum("ij,ij->i", h, h)) * np.sqrt((self.w["u"] ** 2).sum(0)).max() + self.w["b"].max()
+        if len(most) and most.max() > 80:
+            z -= z.max(-1, keepdims=True)
+        return z
 
     def fit(self, tokens: np.ndarray, offsets: np.ndarray, steps: int = 600, batch: int = 256) -> Attention:
         """Learn classes, their frequencies and the weights from documents of symbols."""
@@ -68,10 +76,10 @@ class Attention:
         m, s = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
         for step in range(1, steps + 1 if len(inputs) else 1):
             rows = rng.integers(0, len(inputs), batch)
-            x, last, q, k, v, a, mixed, h, z = self._forward(inputs[rows])
+            x, last, q, k, v, a, mixed, h = self._attend(inputs[rows])
             target = ahead[rows].ravel()
             real = target >= 0
-            z = np.exp(z)
+            z = np.exp(self._class_scores(h))
             z /= z.sum(-1, keepdims=True)
             z[np.flatnonzero(real), self.of[tokens[target[real]]]] -= 1
             z[~real] = 0
@@ -96,16 +104,16 @@ class Attention:
                 w[name] -= (rate * m[name] / (1 - 0.9 ** step) / (np.sqrt(s[name] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
         return self
 
-    def log_ratios(self, tokens: np.ndarray, offsets: np.ndarray, batch: int = 1024) -> np.ndarray:
+    def log_ratios(self, tokens: np.ndarray, offsets: np.ndarray, batch: int = 256) -> np.ndarray:
         """Natural logarithm of how much likelier each token's class is after those before it."""
         classes = self.of[tokens]
         inputs, ahead = windows(classes, offsets, CLASSES)
         out = -self.share[classes]
         for low in range(0, len(inputs), batch):
             target = ahead[low:low + batch].ravel()
-            z = self._forward(inputs[low:low + batch])[-1]
+            z = self._class_scores(self._attend(inputs[low:low + batch])[-1])
             real = np.flatnonzero(target >= 0)
             chosen = z[real, classes[target[real]]]
             np.exp(z, out=z)
-            out[target[real]] += chosen - np.log(z.sum(-1))[real]
+            out[target[real]] += chosen - np.log(z @ np.ones(CLASSES, np.float32))[real]
         return out

@@ -8,7 +8,7 @@ without a mergeable pair leave the array.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from .flat import blocks
-from .word_ids import WordIds, id_lists, per_document, ranges
+from .word_ids import id_lists, kept_encoder, per_document, ranges
 
 SPACE = "▁"
 NEVER = np.int32(2**31 - 1)
@@ -140,8 +140,12 @@ class Pieces:
         return pa.array([text[a:b].decode("utf-8", "replace") for a, b in zip(low.tolist(), edge[1:].tolist())], pa.string())
 
 
+def _piece_encoder(path: str) -> Callable:
+    return Pieces(path).encode
+
+
 def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    encode = WordIds(Pieces(path).encode)
+    encode = kept_encoder(_piece_encoder, path)
     for batch in batches:
         texts = pc.replace_substring(pc.fill_null(batch["text"], ""), SPACE, " ")
         texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from .flat import blocks, words
-from .word_ids import WordIds, library_encoder, per_document
+from .word_ids import kept_encoder, library_encoder, per_document
 
 WINDOW = 2048
 END = 1
@@ -98,7 +98,7 @@ def _batch(pieces: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _pack(batches: Iterator[pa.RecordBatch], tokenizer: str, window: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    encode = WordIds(library_encoder(tokenizer))
+    encode = kept_encoder(library_encoder, tokenizer)
     packer = Packer(TaskContext.get().partitionId() << 32, window)
     for batch in batches:
         docs = batch["doc_id"].to_pylist()

@@ -1,7 +1,7 @@
 """Token ids of many words, each distinct word encoded once.
 
-Text repeats its words, so a task remembers the ids of those it has met. The memory
-is bounded: it starts anew when it holds ``limit`` words.
+Text repeats its words, so a Python worker remembers the ids of those it has met, also from one
+task to the next. The memory is bounded: it starts anew when it holds ``limit`` words.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 class WordIds:
     """``encode`` takes byte data with starts and ends of words; it returns all ids and each word's count."""
 
-    def __init__(self, encode: Callable, limit: int = 1 << 21):
+    def __init__(self, encode: Callable, limit: int = 1 << 20):
         self.encode, self.limit = encode, limit
         self._clear()
 
@@ -37,17 +37,15 @@ class WordIds:
         ids, counts = self.encode(data, starts, ends)
         new = np.cumsum(counts) - counts + len(self.ids)
         self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
-        merged = np.concatenate([self.hashes, hashes])
-        order = np.argsort(merged, kind="stable")
-        self.hashes = merged[order]
-        self.starts = np.concatenate([self.starts, new])[order]
-        self.counts = np.concatenate([self.counts, counts])[order]
-
-    def __call__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all the words, joined, and how many each word has."""
+        at = np.searchsorted(self.hashes, hashes)  # both are in order
+        self.hashes, self.starts, self.counts = (
+            np.insert(old, at, more) for old, more in ((self.hashes, hashes), (self.starts, new), (self.counts, counts)))
+
+    def __call__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all the words, joined, and how many each word has; ``hashes`` are the words' own if known."""
         if not len(starts):
             return np.zeros(0, np.int32), np.zeros(0, np.int64)
-        named, first, back = np.unique(Hashes(data).of(starts, ends), return_index=True, return_inverse=True)
+        named, first, back = np.unique(Hashes(data).of(starts, ends) if hashes is None else hashes, return_index=True, return_inverse=True)
         if len(self.hashes) > self.limit:
             self._clear()
         at = np.searchsorted(self.hashes, named)
@@ -88,6 +86,17 @@ def library_encoder(path: str) -> Callable:
     return encode
 
 
+#: Encoders of this Python worker.
+_kept: dict[tuple, WordIds] = {}
+
+
+def kept_encoder(make: Callable[[str], Callable], path: str) -> WordIds:
+    """The worker's encoder for ``make(path)``, with the words that earlier tasks have met."""
+    if (make, path) not in _kept:
+        _kept[make, path] = WordIds(make(path))
+    return _kept[make, path]
+
+
 def tokenizer_folder() -> str:
     """The folder of public tokenizer files named by the environment."""
     return os.environ["TOKENIZER_DIR"]
