@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import argparse
 
-from teamscore.plans import audits, ledger, rescore, scoring
+from teamscore.plans import audits, ledger, rescore, scoring, standings
 from teamscore.session import build_session
 from teamscore.streaming import ledger_stream, live_rescore, progress_stream
 
-MODULES = (scoring, rescore, ledger, audits, ledger_stream, live_rescore, progress_stream)
+MODULES = (scoring, rescore, ledger, audits, standings, ledger_stream, live_rescore, progress_stream)
 
 
 def find_job(name: str):

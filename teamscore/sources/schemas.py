@@ -79,3 +79,20 @@ SCHEMAS = {
     "changes": CHANGES,
     "ledger": LEDGER,
 }
+
+TEAMS = T.StructType([
+    T.StructField("team", T.LongType()),
+    T.StructField("tourn", T.LongType()),
+    T.StructField("name", T.StringType()),
+])
+
+LINEUPS = T.StructType([
+    T.StructField("tourn", T.LongType()),
+    T.StructField("rnd", T.IntegerType()),
+    T.StructField("tabl", T.IntegerType()),
+    T.StructField("home_team", T.LongType()),
+    T.StructField("visitors_team", T.LongType()),
+])
+
+# Who plays; scoring does without these tables, reports for players need them.
+PLAYER_SCHEMAS = {"teams": TEAMS, "lineups": LINEUPS}

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from teamscore.sources.schemas import SCHEMAS
+from teamscore.sources.schemas import PLAYER_SCHEMAS, SCHEMAS
 
 
 def table_path(path: str, name: str) -> str:
@@ -21,12 +21,12 @@ def table_path(path: str, name: str) -> str:
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one input table with its explicit schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(path, name))
+    return spark.read.schema((SCHEMAS | PLAYER_SCHEMAS)[name]).parquet(table_path(path, name))
 
 
 @dataclass(frozen=True)
 class Tables:
-    """The six input tables of an archive, as lazy DataFrames."""
+    """The six tables that scoring reads, as lazy DataFrames."""
 
     tournaments: DataFrame
     scores: DataFrame
@@ -41,5 +41,5 @@ class Tables:
 
 
 def read_tables(spark: SparkSession, path: str) -> Tables:
-    """Scan all input tables of the archive at ``path``."""
+    """Scan the tables that scoring reads from the archive at ``path``."""
     return Tables(**{name: read_table(spark, path, name) for name in SCHEMAS})
