@@ -149,7 +149,7 @@ def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordB
     for batch in batches:
         texts = pc.replace_substring(pc.fill_null(batch["text"], ""), SPACE, " ")
         texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
-        for first, end, data, offsets in blocks(texts, 1 << 22):
+        for first, end, data, offsets in blocks(texts):
             space = data == 0x20
             start = space.copy()
             start[1:] &= ~space[:-1]
@@ -167,12 +167,21 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(lambda x: _encode(x, model), f"doc_id {kind}, ids array<int>")
 
 
+#: Ids of whole rows that are decoded at a time, about.
+DECODED = 1 << 18
+
+
 def _decode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     pieces = Pieces(path)
     for batch in batches:
         lists = batch["ids"]
         offsets = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))]).astype(np.int64)
-        yield batch.append_column("text", pieces.decode(lists.flatten().to_numpy(), offsets))
+        ids, texts, first = lists.flatten().to_numpy(), [pa.array([], pa.string())], 0
+        while first < len(batch):
+            end = max(int(np.searchsorted(offsets, offsets[first] + DECODED, "right")) - 1, first + 1)
+            texts.append(pieces.decode(ids[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]))
+            first = end
+        yield batch.append_column("text", pa.concat_arrays(texts))
 
 
 def decode(encoded: DataFrame, model: str) -> DataFrame:
