@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from .scratch import save
+from .scratch import drop, save
 
 
 def _to_smallest(edges: DataFrame) -> DataFrame:
@@ -40,4 +40,5 @@ def components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
         if now == before or now[0] == 0:
             return edges.select(F.col("u").alias("id"), F.col("v").alias("component"))
         before = now
-        edges = save(_shorten(_to_smallest(edges)), "links")
+        edges, old = save(_shorten(_to_smallest(edges)), "links"), edges
+        drop(old)

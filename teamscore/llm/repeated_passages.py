@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from .flat import BLOCK_BYTES, CODES, Hashes, blocks, mix
-from .scratch import save
+from .scratch import drop, save
 
 GRAM = 100
 WIDTH = 200
@@ -136,10 +136,11 @@ def _window_batch(out: list) -> pa.RecordBatch:
 
 def repeated_spans(docs: DataFrame, width: int = WIDTH, gram: int = GRAM) -> DataFrame:
     """Runs of repeated windows, ``(key, start, n)``; docs has ``key`` and ``text``."""
-    runs = save(docs.where(F.octet_length("text") >= width).mapInArrow(
+    every = save(docs.where(F.octet_length("text") >= width).mapInArrow(
         lambda x: _find_runs(x, width, gram), "key long, start int, n int, gram long, extent long"), "runs")
-    shared = runs.groupBy("gram").count().where("count > 1").select("gram")
-    runs = save(runs.join(shared, "gram", "left_semi"), "shared-runs")
+    shared = every.groupBy("gram").count().where("count > 1").select("gram")
+    runs = save(every.join(shared, "gram", "left_semi"), "shared-runs")
+    drop(every)
 
     classes = runs.groupBy("gram", "extent").agg(
         F.count("*").alias("copies"), F.min(F.struct("key", "start", "n")).alias("one"))
@@ -150,9 +151,14 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH, gram: int = GRAM) -> Dat
                  .groupBy("key").agg(F.collect_list(F.struct("start", "n", "gram")).alias("runs")))
     windows = save(docs.join(open_runs.hint("merge"), "key").select("key", "text", "runs").mapInArrow(
         lambda x: _find_windows(x, width), "key long, start int, gram long, name long"), "windows")
-    found = windows.groupBy("gram", "name").count().where("count > 1").select("gram", "name")
-    single = windows.join(found, ["gram", "name"], "left_semi").select("key", "start", F.lit(1).alias("n"))
-    return equal.select("key", "start", "n").unionByName(single)
+    found = save(windows.groupBy("gram", "name").count().where("count > 1").select("gram", "name"), "shared-windows")
+    single = save(windows.join(found, ["gram", "name"], "left_semi").select("key", "start", F.lit(1).alias("n")), "single-windows")
+    drop(windows)
+    drop(found)
+    spans = save(equal.select("key", "start", "n").unionByName(single), "spans")
+    drop(runs)
+    drop(single)
+    return spans
 
 
 def _cut(text: bytes, starts: np.ndarray, counts: np.ndarray, width: int) -> tuple[bytes, list[tuple[int, int]]]:

@@ -9,10 +9,15 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 _made: list[tuple[SparkSession, str]] = []
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+#: Spark then removes the shuffle files of a query when it ends, not when its plan is collected as garbage.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,18 +42,34 @@ def save(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new shared table and return a DataFrame that reads it."""
     spark = df.sparkSession
     path = new_folder(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    saved = spark.read.schema(df.schema).parquet(path)
+    _paths[saved] = path
+    return saved
+
+
+def drop(saved: DataFrame) -> None:
+    """Remove a table that ``save`` has written, once nothing reads it any more."""
+    path = _paths.pop(saved)
+    _made.remove((saved.sparkSession, path))
+    _delete(saved.sparkSession, path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
 @atexit.register
 def release() -> None:
     """Remove the tables this program has written; results that still read them are lost."""
     while _made:
-        spark, path = _made.pop()
         try:
-            jvm = spark.sparkContext._jvm
-            target = jvm.org.apache.hadoop.fs.Path(path)
-            target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+            _delete(*_made.pop())
         except Exception:  # the session may have ended before the program
             return
