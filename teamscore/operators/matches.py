@@ -60,11 +60,19 @@ def score_matches(matches_valid: DataFrame, scores_by_match: DataFrame, ledger:
     ``base_home, base_visitors`` (the host's BAM count of segment 1) and
     ``home_points, visitors_points`` (base plus corrections).
     """
-    m = F.col("mode") if mode is None else mode
+    return with_points(with_parts(matches_valid, scores_by_match, ledger), F.col("mode") if mode is None else mode)
+
+
+def with_parts(matches_valid: DataFrame, scores_by_match: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Matches with all that their points are computed from, whatever the mode."""
+    return (matches_valid
+            .join(scores_by_match, MATCH_KEY, "left")
+            .join(ledger.select(*MATCH_KEY, "h_adj", "v_adj"), MATCH_KEY, "left"))
+
+
+def with_points(joined: DataFrame, m: Column) -> DataFrame:
+    """Add the columns of :func:`score_matches` by the rules of mode ``m``."""
     n = F.col("n")
-    joined = (matches_valid
-              .join(scores_by_match, MATCH_KEY, "left")
-              .join(ledger.select(*MATCH_KEY, "h_adj", "v_adj"), MATCH_KEY, "left"))
     h = point_halves(m, n, *[F.col(c) for c in ("h_saldo1", "v_saldo1", "max_saldo1",
                                                  "imp_sum1", "bam_sum1")])
     seg1 = F.coalesce(F.col("paired1"), F.lit(0)) > 0

@@ -197,14 +197,12 @@ def cross_mode_results(spark: SparkSession, path: str) -> DataFrame:
     valid = ST.valid_settings(t.tournaments)
     ms = M.match_scores(S.segment_scores(B.entered_boards(t.scores)))
     mv = M.distinct_matches(t.matches).join(valid.select("tourn", "mode", "n"), "tourn")
-    ledger = M.distinct_ledger(t.ledger)
-    bam = M.score_matches(mv, ms, ledger, F.lit("bam")).select(
-        *MATCH_KEY, F.col("home_points").alias("home_bam"),
+    parts = M.with_parts(mv, ms, M.distinct_ledger(t.ledger))
+    bam = M.with_points(parts, F.lit("bam")).select(
+        *parts.columns, F.col("home_points").alias("home_bam"),
         F.col("visitors_points").alias("visitors_bam"))
-    imp = M.score_matches(mv, ms, ledger, F.lit("imp")).select(
-        *MATCH_KEY, F.col("home_points").alias("home_imp"),
-        F.col("visitors_points").alias("visitors_imp"))
-    both = bam.join(imp, MATCH_KEY)
+    both = M.with_points(bam, F.lit("imp")).withColumnsRenamed(
+        {"home_points": "home_imp", "visitors_points": "visitors_imp"})
     differs = ((F.col("home_bam") != F.col("home_imp"))
                | (F.col("visitors_bam") != F.col("visitors_imp")))
     return both.select(*MATCH_KEY, "home_bam", "visitors_bam", "home_imp", "visitors_imp",
