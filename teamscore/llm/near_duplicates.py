@@ -6,6 +6,10 @@ each weighted set, samples that two sets share with a probability equal to their
 weighted Jaccard similarity. Samples are joined into bands. Documents that share
 a band are compared exactly.
 
+In a large group of near copies the common shingles weigh little, and a small edit much. So two
+documents are also linked when the plain counts of their shingles are similar enough, and further bands of
+plain samples find such pairs. These bands are longer: plain samples are shared by mere boilerplate too.
+
 Document frequencies come from all documents, counted in a table of hashed slots whose size is
 fixed. It therefore also fits in the tasks of a large cluster. The error that
 shared slots add is the same share of the documents at every size.
@@ -31,6 +35,7 @@ from .scratch import save
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 12, 3
+PLAIN_BANDS, PLAIN_ROWS = 12, 5
 SLOT_BITS = 18
 HASH_BITS = np.uint64(48)
 #: Documents of a cluster that one task compares with as many others.
@@ -119,11 +124,21 @@ class Sampler:
         return out
 
 
+def draw_plain(shingle: np.ndarray, count: np.ndarray, starts: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """Samples that two sets share with a probability equal to the similarity of their counts."""
+    # The n-th occurrence of a shingle is an element of its own.
+    before = np.cumsum(count) - count
+    nth = np.arange(count.sum()) - np.repeat(before, count)
+    element = mix(np.repeat(shingle, count) + (nth.astype(np.uint64) << HASH_BITS))
+    return np.stack([np.minimum.reduceat((element ^ (element >> np.uint64(31))) * seed, before[starts]) for seed in seeds])
+
+
 SKETCH = pa.schema([("id", pa.int64()), ("content", pa.int64()), ("bands", pa.list_(pa.int64()))])
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], idf: np.ndarray, bands: int, rows: int) -> Iterator[pa.RecordBatch]:
     sampler = Sampler(bands * rows)
+    seeds = mix(np.arange(1, PLAIN_BANDS * PLAIN_ROWS + 1, dtype=np.uint64) << np.uint64(20)) | np.uint64(1)
     for batch in batches:
         ids = batch["id"].to_numpy()
         for first, _, data, offsets in blocks(batch["text"]):
@@ -133,15 +148,17 @@ def _sketch(batches: Iterator[pa.RecordBatch], idf: np.ndarray, bands: int, rows
             starts = np.flatnonzero(np.concatenate([[True], document[1:] != document[:-1]]))
             content = np.add.reduceat(mix(shingle * np.uint64(0x9E3779B97F4A7C15) + count.astype(np.uint64)), starts)
             drawn = sampler.draw(shingle, count * idf[_slot(shingle)], starts).view(np.uint32).astype(np.uint64)
-            band = np.empty((len(starts), bands), np.uint64)
-            for b in range(bands):
+            plain = draw_plain(shingle, count, starts, seeds)
+            band = np.empty((len(starts), bands + PLAIN_BANDS), np.uint64)
+            groups = [drawn[b * rows:(b + 1) * rows] for b in range(bands)] + np.split(plain, PLAIN_BANDS)
+            for b, samples in enumerate(groups):
                 name = np.full(len(starts), b + 1, np.uint64)
-                for r in range(rows):
-                    name = mix(name * np.uint64(31) + drawn[b * rows + r])
+                for sample in samples:
+                    name = mix(name * np.uint64(31) + sample)
                 band[:, b] = name
             yield pa.record_batch([
                 ids[first + document[starts]], content.view(np.int64),
-                pa.ListArray.from_arrays(np.arange(0, band.size + 1, bands, dtype=np.int32), band.ravel().view(np.int64))], schema=SKETCH)
+                pa.ListArray.from_arrays(np.arange(0, band.size + 1, band.shape[1], dtype=np.int32), band.ravel().view(np.int64))], schema=SKETCH)
 
 
 SET_COLUMNS = "id long, shingles binary, counts binary, component long, slab int, slabs int"
@@ -196,19 +213,24 @@ def _compare(key: tuple, rows: pa.Table, idf: np.ndarray, least: float) -> pa.Ta
     a, b = np.flatnonzero(slab == low), np.flatnonzero(slab == high)
     reached = ids.copy()
     if len(a) and len(b):
-        i, j = np.nonzero(similarities(sets, a, b, idf) >= least - 1e-12)
-        i, j = a[i], b[j]
-        before = None
-        while before is None or (before != reached).any():
-            before = reached.copy()
-            np.minimum.at(reached, i, reached[j])
-            np.minimum.at(reached, j, reached[i])
+        near = np.zeros((len(a), len(b)), bool)
+        for weights in (np.ones_like(idf), idf):
+            near |= similarities(sets, a, b, weights) >= least - 1e-12
+            i, j = np.nonzero(near)
+            i, j = a[i], b[j]
+            before = None
+            while before is None or (before != reached).any():
+                before = reached.copy()
+                np.minimum.at(reached, i, reached[j])
+                np.minimum.at(reached, j, reached[i])
+            if (reached == ids.min()).all():  # further links would join nothing new
+                break
     at = np.flatnonzero(reached != ids)
     return pa.table({"a": ids[at], "b": reached[at]})
 
 
 def near_duplicates(docs: DataFrame, least: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """Group documents of similarity ``least`` or more, directly or through others.
+    """Group documents of similarity ``least`` or more, weighted or not, directly or through others.
 
     ``docs`` has ``doc_id`` and ``text``. Returns one row per document: ``doc_id``, ``content_id``
     (the smallest document with the same shingles), ``component_id`` (the smallest document

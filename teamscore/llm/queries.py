@@ -41,7 +41,7 @@ def piece_round_trip(spark: SparkSession, path: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, path: str) -> DataFrame:
-    """Groups of documents that share at least 0.8 of their weighted shingles."""
+    """Groups of documents that share at least 0.8 of their shingles, weighted or not."""
     return near_duplicates.near_duplicates(read_table(spark, path, "documents"))
 
 

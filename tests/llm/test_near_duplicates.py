@@ -51,6 +51,22 @@ def test_same_groups_as_all_pairs(spark, monkeypatch):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_near_copies_in_a_group_of_a_third_of_all_rows(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    base, texts = [word() for _ in range(200)], []
+    for _ in range(200):
+        copy = list(base)
+        for at in (30, 100, 170):  # three changed words: 0.86 of the shingles stay
+            copy[at + rng.randrange(-9, 10)] = word()
+        texts.append(" ".join(copy))
+    texts[0] = " ".join(base)
+    texts += [" ".join(word() for _ in range(200)) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    rows = sorted(nd.near_duplicates(docs).collect())
+    assert [r.component_id for r in rows] == [0] * 200 + list(range(200, 600))
+
+
 def test_similarity_of_weighted_sets():
     data = pa.array(["a b c d e f g", "a b c d e f h a b c d e", "a b c d e a b c d e"])
     idf = np.linspace(1, 3, 1 << nd.SLOT_BITS).astype(np.float32)
