@@ -3,7 +3,8 @@
 Tokens are read in overlapping windows: each window of ``2 * STEP`` tokens predicts its last
 ``STEP``, so every token is predicted once and sees at least ``STEP`` tokens before it.
 The model predicts a token's class. Compared with the class's frequency, that tells how
-much likelier the token is here than elsewhere.
+much likelier the token is here than elsewhere. How often each class follows each other one is counted;
+attention adds what the tokens further back tell.
 """
 
 from __future__ import annotations
@@ -28,6 +29,13 @@ def windows(tokens: np.ndarray, offsets: np.ndarray, blank: int) -> tuple[np.nda
     return inputs, np.where(ahead < sizes[document][:, None], ahead + offsets[document][:, None], -1)
 
 
+def class_pairs(classes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How often each class (columns) follows each other one (rows, the last for a document's start)."""
+    before = np.concatenate([[CLASSES], classes[:-1]]).astype(np.int64)[:len(classes)]
+    before[offsets[:-1][np.diff(offsets) > 0]] = CLASSES
+    return np.bincount(before * CLASSES + classes, minlength=(CLASSES + 1) * CLASSES).reshape(-1, CLASSES)
+
+
 class Attention:
     def __init__(self, symbols: int, seed: int = 0):
         rng = np.random.default_rng(seed)
@@ -36,6 +44,7 @@ class Attention:
         self.w = {k: (rng.standard_normal(s) * (0.0 if k == "b" else 0.3 / (1 if k in "ep" else 1.5))).astype(np.float32) for k, s in shapes.items()}
         self.mask = np.where(np.arange(2 * STEP)[None] <= np.arange(STEP)[:, None] + STEP, 0, -1e9).astype(np.float32)
         self.symbols = symbols
+        self.moments = None
 
     def _attend(self, inputs: np.ndarray):
         """The state before each predicted token, with all that led to it."""
@@ -49,7 +58,7 @@ class Attention:
         mixed = a @ v
         return x, last, q, k, v, a, mixed, last + mixed @ w["o"]
 
-    def _class_scores(self, h: np.ndarray) -> np.ndarray:
+    def _class_scores(self, h: np.ndarray, inputs: np.ndarray) -> np.ndarray:
         """Scores of all classes, shifted where their exponentials could overflow."""
         h = h.reshape(-1, WIDTH)
         z = h @ self.w["u"]
@@ -57,11 +66,12 @@ class Attention:
         most = np.sqrt(np.einsum("ij,ij->i", h, h)) * np.sqrt((self.w["u"] ** 2).sum(0)).max() + self.w["b"].max()
         if len(most) and most.max() > 80:
             z -= z.max(-1, keepdims=True)
+        z += self.follows[inputs[:, STEP:].ravel()]
         return z
 
-    def fit(self, tokens: np.ndarray, offsets: np.ndarray, steps: int = 600, batch: int = 256) -> Attention:
-        """Learn classes, their frequencies and the weights from documents of symbols."""
-        count = np.bincount(tokens, minlength=self.symbols) + 1e-6
+    def learn_classes(self, count: np.ndarray) -> None:
+        """Deal symbols to classes by how often each occurs."""
+        count = count + 1e-6
         order = np.argsort(-count, kind="stable")
         single = CLASSES * 3 // 4
         self.of = np.empty(self.symbols, np.int16)
@@ -70,40 +80,69 @@ class Attention:
         self.of[order[single:]] = single + np.minimum(rest / rest[-1] * (CLASSES - single), CLASSES - single - 1).astype(np.int16)
         share = np.bincount(self.of, count, CLASSES) + 1
         self.share = np.log(share / share.sum()).astype(np.float32)
-        self.w["b"] += self.share
+
+    def learn_pairs(self, pairs: np.ndarray) -> None:
+        """Learn how likely each class is after each other one; rare ones lean on the class frequencies."""
+        chance = (pairs + 10 * np.exp(self.share)) / (pairs.sum(1, keepdims=True) + 10)
+        self.follows = np.log(chance).astype(np.float32)
+
+    def fit(self, tokens: np.ndarray, offsets: np.ndarray, steps: int = 600, batch: int = 256) -> Attention:
+        """Learn classes, their frequencies and the weights from documents of symbols."""
+        self.learn_classes(np.bincount(tokens, minlength=self.symbols))
+        self.learn_pairs(class_pairs(self.of[tokens], offsets))
+        return self.start(tokens, offsets, steps, batch)
+
+    def start(self, tokens: np.ndarray, offsets: np.ndarray, steps: int = 600, batch: int = 256) -> Attention:
+        """Fit the weights to random windows, in steps that become smaller."""
         inputs, ahead = windows(self.of[tokens], offsets, CLASSES)
-        rng, w = np.random.default_rng(1), self.w
-        m, s = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
+        rng = np.random.default_rng(1)
         for step in range(1, steps + 1 if len(inputs) else 1):
             rows = rng.integers(0, len(inputs), batch)
-            x, last, q, k, v, a, mixed, h = self._attend(inputs[rows])
-            target = ahead[rows].ravel()
-            real = target >= 0
-            z = np.exp(self._class_scores(h))
-            z /= z.sum(-1, keepdims=True)
-            z[np.flatnonzero(real), self.of[tokens[target[real]]]] -= 1
-            z[~real] = 0
-            z /= max(real.sum(), 1)
-            flat = lambda t: t.reshape(-1, t.shape[-1])
-            g = {"u": flat(h).T @ z, "b": z.sum(0)}
-            dh = (z @ w["u"].T).reshape(h.shape)
-            g["o"] = flat(mixed).T @ flat(dh)
-            dm = dh @ w["o"].T
-            da = dm @ v.transpose(0, 2, 1)
-            ds = a * (da - (da * a).sum(-1, keepdims=True)) * np.float32(WIDTH ** -0.5)
-            dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dm
-            g["q"], g["k"], g["v"] = flat(last).T @ flat(dq), flat(x).T @ flat(dk), flat(x).T @ flat(dv)
-            dx = dk @ w["k"].T + dv @ w["v"].T
-            dx[:, STEP:] += dh + dq @ w["q"].T
-            g["p"], g["e"] = dx.sum(0), np.zeros_like(w["e"])
-            np.add.at(g["e"], inputs[rows].ravel(), flat(dx))
-            rate = 0.01 * (1 - step / (steps + 1))
-            for name, value in g.items():
-                m[name] += 0.1 * (value - m[name])
-                s[name] += 0.01 * (value ** 2 - s[name])
-                w[name] -= (rate * m[name] / (1 - 0.9 ** step) / (np.sqrt(s[name] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
+            self._step(inputs[rows], ahead[rows].ravel(), self.of[tokens], 0.01 * (1 - step / (steps + 1)))
+        self.moments = None
         return self
 
+    def go_on(self, tokens: np.ndarray, offsets: np.ndarray, batch: int = 256, rate: float = 0.001) -> int:
+        """Fit the weights further, to every window once; returns the number of windows."""
+        classes = self.of[tokens]
+        inputs, ahead = windows(classes, offsets, CLASSES)
+        order = np.random.default_rng(2).permutation(len(inputs))
+        for low in range(0, len(order), batch):
+            rows = order[low:low + batch]
+            self._step(inputs[rows], ahead[rows].ravel(), classes, rate)
+        return len(inputs)
+
+    def _step(self, inputs: np.ndarray, target: np.ndarray, classes: np.ndarray, rate: float) -> None:
+        w = self.w
+        if self.moments is None:
+            self.moments = [0, *({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))]
+        self.moments[0] += 1
+        step, m, s = self.moments
+        x, last, q, k, v, a, mixed, h = self._attend(inputs)
+        real = target >= 0
+        z = np.exp(self._class_scores(h, inputs))
+        z /= z.sum(-1, keepdims=True)
+        z[np.flatnonzero(real), classes[target[real]]] -= 1
+        z[~real] = 0
+        z /= max(real.sum(), 1)
+        flat = lambda t: t.reshape(-1, t.shape[-1])
+        g = {"u": flat(h).T @ z, "b": z.sum(0)}
+        dh = (z @ w["u"].T).reshape(h.shape)
+        g["o"] = flat(mixed).T @ flat(dh)
+        dm = dh @ w["o"].T
+        da = dm @ v.transpose(0, 2, 1)
+        ds = a * (da - (da * a).sum(-1, keepdims=True)) * np.float32(WIDTH ** -0.5)
+        dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dm
+        g["q"], g["k"], g["v"] = flat(last).T @ flat(dq), flat(x).T @ flat(dk), flat(x).T @ flat(dv)
+        dx = dk @ w["k"].T + dv @ w["v"].T
+        dx[:, STEP:] += dh + dq @ w["q"].T
+        g["p"], g["e"] = dx.sum(0), np.zeros_like(w["e"])
+        np.add.at(g["e"], inputs.ravel(), flat(dx))
+        for name, value in g.items():
+            m[name] += 0.1 * (value - m[name])
+            s[name] += 0.01 * (value ** 2 - s[name])
+            w[name] -= (rate * m[name] / (1 - 0.9 ** step) / (np.sqrt(s[name] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
+
     def log_ratios(self, tokens: np.ndarray, offsets: np.ndarray, batch: int = 256) -> np.ndarray:
         """Natural logarithm of how much likelier each token's class is after those before it."""
         classes = self.of[tokens]
@@ -111,7 +150,7 @@ class Attention:
         out = -self.share[classes]
         for low in range(0, len(inputs), batch):
             target = ahead[low:low + batch].ravel()
-            z = self._class_scores(self._attend(inputs[low:low + batch])[-1])
+            z = self._class_scores(self._attend(inputs[low:low + batch])[-1], inputs[low:low + batch])
             real = np.flatnonzero(target >= 0)
             chosen = z[real, classes[target[real]]]
             np.exp(z, out=z)
