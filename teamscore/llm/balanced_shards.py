@@ -1,21 +1,27 @@
 """Dealing documents to shards of equal size that keep linked documents together.
 
 Documents are linked when they share a group. Balanced label propagation starts from
-an even spread and moves linked documents to the shard where most of their group
-is, as far as that shard has room. Documents without a link fill the shards up at the end,
-so that row counts differ by one at most.
+an even spread: each group takes the label that most of its documents have, as far as that shard has
+room for all of them. Groups that find it full choose again among the shards with room. Groups
+larger than a shard get room of their own first, in as few shards as possible. Documents without a link
+fill the shards up at the end, so that row counts differ by one at most.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
 from .scratch import save
 
-ROUNDS = 12
-#: Sub-ranges of a shard in which rows are numbered side by side.
+#: Most rounds of choosing; nearly all groups have a shard after the first few.
+ROUNDS = 24
+#: Sub-ranges in which rows are numbered side by side.
 PARTS = 512
+#: Parts of the groups of one size class that a shard takes or leaves as a whole.
+LOTS = 1024
 
 
 def _pick(values: list[float], index: Column) -> Column:
@@ -23,35 +29,34 @@ def _pick(values: list[float], index: Column) -> Column:
     return F.get(F.array(*[F.lit(v) for v in values]), index)
 
 
-def propagate(linked: DataFrame, room: int, shards: int) -> DataFrame:
-    """``linked`` (id, group) with a ``shard`` for each row, at most about ``room`` rows in one."""
-    spread = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
-    labels = save(linked.withColumn("shard", spread), "labels")
+def propagate(groups: DataFrame, free: list[int]) -> DataFrame:
+    """``(group, shard)`` of all groups that fit into a shard as a whole.
+
+    ``groups`` has ``group``, ``size`` and ``votes``, the number of its rows that start in each shard.
+    ``free`` is the room of each shard; no shard gets more.
+    """
+    free, placed = list(free), []
     for step in range(ROUNDS):
-        sizes = [0] * shards
-        for shard, n in labels.groupBy("shard").count().collect():  # one row per shard
-            sizes[shard] = n
-        free = [max(room - n, 0) for n in sizes]
-        votes = labels.groupBy("group", "shard").count()
-        order = F.struct("count", F.xxhash64("group", "shard").alias("tie"))
-        best = votes.groupBy("group").agg(F.max_by("shard", order).alias("best"))
-        wish = labels.join(best, "group").withColumn("moves", F.col("best") != F.col("shard"))
-        asked = np.zeros((shards, shards))
-        for a, b, n in wish.where("moves").groupBy("shard", "best").count().collect():  # one row per pair of shards
-            asked[a, b] = n
-        if not asked.any():
-            break
-        # Swaps leave sizes as they are; what remains of the wishes shares the free room.
-        swaps = np.minimum(asked, asked.T)
-        more = asked - swaps
-        more *= np.minimum(1, np.array(free) / np.maximum(more.sum(0), 1))
-        if not (swaps + more).any():
+        # Most votes first; without any, shards are chosen in proportion to their room.
+        chance = lambda s: -F.log((F.pmod(F.xxhash64("group", F.lit(s), F.lit(step)), F.lit(1 << 20)) + 1) / float((1 << 20) + 1)) / max(free[s], 1)
+        offers = [F.when(F.col("size") <= free[s], F.struct((-F.col("votes")[s]).alias("votes"), chance(s).alias("chance"), F.lit(s).alias("shard")))
+                  for s in range(len(free))]
+        # Large groups come first, as they fit into fewer gaps.
+        lot = (63 - F.floor(F.log2("size"))) * LOTS + F.pmod(F.xxhash64("group", F.lit(step)), F.lit(LOTS))
+        wish = save(groups.withColumn("shard", F.array_min(F.array(*offers))["shard"]).where("shard is not null").withColumn("lot", lot), "wishes")
+        ends, full = [-1] * len(free), set()
+        for shard, lot, n in wish.groupBy("shard", "lot").agg(F.sum("size")).orderBy("shard", "lot").collect():  # at most LOTS per size class and shard
+            if shard not in full and n <= free[shard]:
+                free[shard] -= n
+                ends[shard] = lot
+            else:
+                full.add(shard)
+        taken = F.col("lot") <= _pick(ends, F.col("shard"))
+        placed.append(wish.where(taken).select("group", "shard"))
+        if not full:
             break
-        share = ((swaps + more) / np.maximum(asked, 1)).ravel().tolist()
-        chance = F.pmod(F.xxhash64("id", F.lit(step)), F.lit(1 << 20)) / float(1 << 20)
-        go = F.col("moves") & (chance < _pick(share, F.col("shard") * shards + F.col("best")))
-        labels = save(wish.select("id", "group", F.when(go, F.col("best")).otherwise(F.col("shard")).alias("shard")), "labels")
-    return labels
+        groups = wish.where(~taken).select("group", "size", "votes")
+    return reduce(DataFrame.union, placed)
 
 
 def _numbered(rows: DataFrame, by: list[str], part: Column, order: list[str]) -> DataFrame:
@@ -75,29 +80,34 @@ def balance(rows: DataFrame, shards: int = 16) -> DataFrame:
     rows = save(rows.withColumn("row", F.monotonically_increasing_id()), "rows")
     total = rows.count()
     target = [total // shards + (s < total % shards) for s in range(shards)]
-    sizes = rows.where("group is not null").groupBy("group").count().where("count > 1").select("group")
-    linked = rows.select(F.col("row").alias("id"), "group").join(sizes, "group", "left_semi").select("id", "group")
-    labels = propagate(linked, total // shards, shards).select(F.col("id").alias("row"), F.col("shard").alias("label"))
-    placed = rows.join(labels, "row", "left").withColumn("shard", F.coalesce("label", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")))
-    # Linked rows are numbered first, so that what exceeds a shard's target has no link.
-    spread = F.pmod(F.xxhash64("row"), F.lit(PARTS // 32)).cast("int")
-    part = F.when(F.col("label").isNotNull(), F.pmod(F.xxhash64("group"), F.lit(16)).cast("int") * (PARTS // 32) + spread).otherwise(
-        PARTS // 2 + F.pmod(F.xxhash64("row", F.lit(1)), F.lit(PARTS // 2)).cast("int"))
-    placed = save(_numbered(placed, ["shard"], part, ["group", "row"]), "ranks")
+    start = F.pmod(F.xxhash64("row"), F.lit(shards))
+    groups = save(rows.where("group is not null").groupBy("group").agg(
+        F.count("*").alias("size"), F.array(*[F.count_if(start == s) for s in range(shards)]).alias("votes")).where("size > 1"), "groups")
+    large = F.col("size") > max(target)
+    rest, free = groups.where(large).agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0], []
+    for t in target:
+        free.append(t - min(t, rest))
+        rest -= min(t, rest)
+    labels = save(propagate(groups.where(~large), free), "labels")
+    # Groups without a shard of their own stay linked: they take neighbouring places.
+    labels = groups.select("group", F.lit(True).alias("linked")).join(labels, "group", "left")
+    placed = save(rows.join(labels, "group", "left"), "placed")
+
+    spread = F.pmod(F.xxhash64("row", F.lit(1)), F.lit(PARTS)).cast("int")
+    whole = _numbered(placed.where("shard is not null"), ["shard"], spread, ["row"])
     sizes = [0] * shards
-    for shard, n in placed.groupBy("shard").count().collect():  # one row per shard
+    for shard, n in placed.where("shard is not null").groupBy("shard").count().collect():  # one row per shard
         sizes[shard] = n
-    over = F.col("rank") >= _pick(target, F.col("shard"))
-    stay = placed.where(~over).withColumn("slot", F.col("rank"))
-    gaps = [max(t - n, 0) for t, n in zip(target, sizes)]
+    gaps = [t - n for t, n in zip(target, sizes)]
     ends = np.cumsum(gaps).tolist()
-    moved = _numbered(placed.where(over).drop("rank").withColumn("all", F.lit(0)), ["all"], F.pmod(F.xxhash64("row", F.lit(2)), F.lit(PARTS)).cast("int"), ["row"])
-    # The shards' gaps lie one after the other; each moved row takes the next place.
+    # The shards' gaps lie one after the other; each other row takes the next place, those of large groups first.
+    part = F.when(F.col("linked"), F.pmod(F.xxhash64("group"), F.lit(PARTS)).cast("int") * 64 + spread % 64).otherwise(PARTS * 64 + spread)
+    others = _numbered(placed.where("shard is null").drop("shard").withColumn("all", F.lit(0)), ["all"], part, ["group", "row"])
     shard = sum((F.when(F.col("rank") >= e, 1).otherwise(0) for e in ends[:-1]), F.lit(0))
-    moved = moved.withColumn("shard", shard.cast("int")).withColumn(
-        "slot", F.col("rank") - _pick([e - g for e, g in zip(ends, gaps)], F.col("shard")) + _pick([min(t, n) for t, n in zip(target, sizes)], F.col("shard")))
-    columns = [*[c for c in rows.columns if c != "row"], "shard", F.col("slot").cast("long").alias("slot")]
-    return stay.select(*columns).unionByName(moved.select(*columns))
+    others = others.withColumn("shard", shard.cast("int")).withColumn(
+        "rank", F.col("rank") - _pick([e - g for e, g in zip(ends, gaps)], F.col("shard")) + _pick(sizes, F.col("shard")))
+    columns = [*[c for c in rows.columns if c != "row"], "shard", F.col("rank").cast("long").alias("slot")]
+    return whole.select(*columns).unionByName(others.select(*columns))
 
 
 def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
