@@ -7,7 +7,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from . import balanced_shards, near_duplicates, piece_encoding, quality_rules, repeated_passages, similar_vectors, text_likelihood, toxicity, web_archives, window_packing
+from . import (balanced_shards, near_duplicates, piece_encoding, quality_rules, reference_factors, repeated_passages, similar_vectors,
+               source_divergence, text_likelihood, toxicity, web_archives, window_packing)
 from .scratch import new_folder
 from .word_ids import tokenizer_folder
 
@@ -79,3 +80,13 @@ def vector_links(spark: SparkSession, path: str) -> DataFrame:
 def text_scores(spark: SparkSession, path: str) -> DataFrame:
     """How probable every document is to a language model of nine tenths of them."""
     return text_likelihood.score_texts(read_table(spark, path, "documents"), os.path.join(tokenizer_folder(), "word_bpe_49k.json"))
+
+
+def repeated_words_removed(spark: SparkSession, path: str) -> DataFrame:
+    """Every document without the passages of 35 words that occur elsewhere too."""
+    return reference_factors.digest(reference_factors.remove_repeats(read_table(spark, path, "documents")))
+
+
+def source_audit(spark: SparkSession, path: str) -> DataFrame:
+    """How far each source's vocabulary lies from the others of its language, and its marked terms."""
+    return source_divergence.audit_sources(read_table(spark, path, "documents"))
