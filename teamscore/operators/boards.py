@@ -38,17 +38,31 @@ def entered_boards(scores: DataFrame, all_rows: bool = False) -> DataFrame:
     very many rows, exact copies included, reaches its reducer as one partial
     row per input task.
     """
+    return with_flags(board_counts(scores if all_rows else scores.where("score is not null")))
+
+
+def board_counts(scores: DataFrame) -> DataFrame:
+    """What :func:`entered_boards` needs to know of each board; :func:`merge_counts` adds it up."""
     room, score = F.col("room"), F.col("score")
     entered = score.isNotNull()
-    rows = scores if all_rows else scores.where(entered)
-    rows = rows.select(*BOARD_KEY, "room", "score")
-    boards = rows.groupBy(*BOARD_KEY).agg(
+    return scores.select(*BOARD_KEY, "room", "score").groupBy(*BOARD_KEY).agg(
         F.count(score).alias("entered"),
         F.count(F.when(entered & (room == 1), 1)).alias("open_rows"),
         F.count(F.when(entered & (room == 2), 1)).alias("closed_rows"),
         F.max(F.when(room == 1, score)).alias("open_score"),
         F.max(F.when(room == 2, score)).alias("closed_score"),
     )
+
+
+def merge_counts(counts: DataFrame) -> DataFrame:
+    """One row per board from the counts of several parts of its score rows."""
+    return counts.groupBy(*BOARD_KEY).agg(
+        *[F.sum(c).alias(c) for c in ("entered", "open_rows", "closed_rows")],
+        *[F.max(c).alias(c) for c in ("open_score", "closed_score")])
+
+
+def with_flags(boards: DataFrame) -> DataFrame:
+    """Boards from their counts, as :func:`entered_boards` returns them."""
     complete = F.col("entered") == 2
     paired = complete & (F.col("open_rows") == 1) & (F.col("closed_rows") == 1)
     return boards.select(

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from teamscore.functions.scoring import halves
-from teamscore.operators.boards import entered_boards
 from teamscore.operators.segments import point_halves
 from teamscore.sources.schemas import MATCH_KEY, SEGMENT_KEY
 
@@ -149,10 +148,10 @@ def host_bam_points(scores_by_match: DataFrame, valid: DataFrame) -> DataFrame:
                     (b - s).cast("double").alias("base_visitors")))
 
 
-def segment_rows(scores: DataFrame) -> DataFrame:
-    """Per segment key with any score row: the distinct boards seen and the
-    number of paired boards, for the progress reports."""
-    return (entered_boards(scores, all_rows=True)
+def segment_rows(boards: DataFrame) -> DataFrame:
+    """Per segment with any score row: the distinct boards seen and the number of
+    paired boards, for the progress reports. ``boards`` has boards without an entered score too."""
+    return (boards
             .groupBy(*SEGMENT_KEY).agg(
                 F.count(F.lit(1)).alias("boards"),
                 F.count(F.when(F.col("paired"), 1)).alias("paired")))

@@ -67,10 +67,10 @@ def quarantine_scores(spark: SparkSession, path: str) -> DataFrame:
     return B.quarantined_scores(scores, B.score_anomalies(scores))
 
 
-def _match_progress(scores: DataFrame) -> DataFrame:
+def _match_progress(boards: DataFrame) -> DataFrame:
     """Per match with score rows: segments seen, paired boards, and the fewest
     paired boards of any of its segments."""
-    return (M.segment_rows(scores).groupBy(*MATCH_KEY).agg(
+    return (M.segment_rows(boards).groupBy(*MATCH_KEY).agg(
         F.count(F.lit(1)).alias("segments"),
         F.sum("paired").cast("long").alias("paired"),
         F.min("paired").alias("min_paired")))
@@ -78,7 +78,7 @@ def _match_progress(scores: DataFrame) -> DataFrame:
 
 def unfinished_matches(spark: SparkSession, path: str) -> DataFrame:
     """Started matches with boards not yet paired."""
-    progress = _match_progress(_scores(spark, path)).join(
+    progress = _match_progress(B.entered_boards(_scores(spark, path), all_rows=True)).join(
         _valid(spark, path).select("tourn", "n"), "tourn")
     expected = (F.col("n") * F.col("segments")).cast("long")
     return (progress.select(*MATCH_KEY, "segments", expected.alias("expected"), "paired",
@@ -86,9 +86,9 @@ def unfinished_matches(spark: SparkSession, path: str) -> DataFrame:
             .where(F.col("missing") > 0))
 
 
-def round_progress_from(scores: DataFrame, matches: DataFrame, valid: DataFrame) -> DataFrame:
+def round_progress_from(boards: DataFrame, matches: DataFrame, valid: DataFrame) -> DataFrame:
     """Per round of a valid tournament: matches, started and finished ones."""
-    progress = _match_progress(scores).select(*MATCH_KEY, F.lit(True).alias("started"),
+    progress = _match_progress(boards).select(*MATCH_KEY, F.lit(True).alias("started"),
                                               "min_paired")
     mv = M.distinct_matches(matches.select(*MATCH_KEY)).join(valid.select("tourn", "n"), "tourn")
     j = mv.join(progress, MATCH_KEY, "left")
@@ -102,7 +102,7 @@ def round_progress_from(scores: DataFrame, matches: DataFrame, valid: DataFrame)
 def round_progress(spark: SparkSession, path: str) -> DataFrame:
     """How many matches of each round have started and finished."""
     t = read_tables(spark, path)
-    return round_progress_from(t.scores, t.matches, ST.valid_settings(t.tournaments))
+    return round_progress_from(B.entered_boards(t.scores, all_rows=True), t.matches, ST.valid_settings(t.tournaments))
 
 
 def matches_without_segment1(spark: SparkSession, path: str) -> DataFrame:

@@ -3,21 +3,21 @@
 The feed is de-duplicated on ``change_id`` in the stream's state (no watermark,
 so a replay is recognised however late it comes), filtered to manual edits of
 valid tournaments and summed per match in a stateful update-mode aggregate.
-Each micro-batch emits the new stream totals of the matches it touched and the
-sink records them, each replacing any earlier total of that match; a batch's work
+Each micro-batch emits the new stream totals of the matches it touched and
+publishes them in place of earlier totals of these matches; a batch's work
 is proportional to the batch alone. The prior ledger is added once, when the
 ledger is read.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from teamscore.operators import ledger as L
 from teamscore.operators import matches as M
 from teamscore.operators import settings as ST
+from teamscore.sources.publish import cut_lineage, merge_runs, publish, read_published
 from teamscore.sources.schemas import MATCH_KEY
 from teamscore.sources.tables import read_table
 from teamscore.streaming.common import (
@@ -25,7 +25,6 @@ from teamscore.streaming.common import (
     read_stream,
     run_available,
     stream_dirs,
-    write_batch,
 )
 
 SIDES = ("h", "v")
@@ -55,27 +54,26 @@ def _with_prior(totals: DataFrame, prior: DataFrame) -> DataFrame:
     return j.select(*MATCH_KEY, side("h"), side("v"))
 
 
-TOTALS_SCHEMA = ("tourn bigint, rnd int, tabl int, h_sum double, v_sum double, "
-                 "h_nulls bigint, v_nulls bigint, batch bigint")
-TOTALS = ["h_sum", "v_sum", "h_nulls", "v_nulls"]
-
-
 def current_ledger(spark: SparkSession, sink: str, prior: DataFrame) -> DataFrame:
-    """The ledger as the sink holds it: each match's latest recorded stream
-    total plus its prior row, and the prior rows of matches the stream has not
-    touched."""
-    try:
-        recorded = spark.read.schema(TOTALS_SCHEMA).parquet(sink)
-    except AnalysisException:
-        # no micro-batch has run yet: the feed was empty so far
+    """The ledger as the sink holds it: each match's stream total plus its prior
+    row, and the prior rows of matches the stream has not touched."""
+    last = read_published(spark, sink, "totals")
+    if last is None:  # no micro-batch has run yet: the feed was empty so far
         return prior.select(*MATCH_KEY, "h_adj", "v_adj")
-    last = (recorded.groupBy(*MATCH_KEY)
-            .agg(F.max_by(F.struct(*TOTALS), F.col("batch")).alias("_t"))
-            .select(*MATCH_KEY, *[F.col(f"_t.{c}").alias(c) for c in TOTALS]))
     untouched = prior.select(*MATCH_KEY, "h_adj", "v_adj").join(last, MATCH_KEY, "left_anti")
     return _with_prior(last, prior).unionByName(untouched)
 
 
+def _keep_totals(spark: SparkSession, kept: DataFrame, sink: str, checkpoint: str) -> None:
+    """Run the stream of ``kept`` edits over everything available and publish its totals."""
+    def record(batch: DataFrame, batch_id: int) -> None:
+        merge_runs(spark, sink)
+        totals = cut_lineage(batch)
+        publish(spark, sink, {"totals": totals}, totals.select(*MATCH_KEY), batch_id)
+
+    run_available(_stream_totals(kept).writeStream.outputMode("update").foreachBatch(record), checkpoint)
+
+
 def ledger_stream(spark: SparkSession, path: str, checkpoint: str | None = None,
                   sink: str | None = None,
                   files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
@@ -91,13 +89,8 @@ def ledger_stream(spark: SparkSession, path: str, checkpoint: str | None = None,
     kept = (changes.dropDuplicates(["change_id"])
             .where(L.is_manual())
             .join(valid.select("tourn", "mode"), "tourn"))
-    totals = _stream_totals(kept)
-
-    def record(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{sink}/totals", batch_id)
-
-    run_available(totals.writeStream.outputMode("update").foreachBatch(record), checkpoint)
-    return current_ledger(spark, f"{sink}/totals", prior)
+    _keep_totals(spark, kept, sink, checkpoint)
+    return current_ledger(spark, sink, prior)
 
 
 def ledger_stream_watermark(spark: SparkSession, path: str, lateness: str = "2 days",
@@ -115,10 +108,5 @@ def ledger_stream_watermark(spark: SparkSession, path: str, lateness: str = "2 d
             .dropDuplicatesWithinWatermark(["change_id"])
             .where(L.is_manual())
             .join(valid.select("tourn", "mode"), "tourn"))
-    totals = _stream_totals(kept)
-
-    def record(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{sink}/totals", batch_id)
-
-    run_available(totals.writeStream.outputMode("update").foreachBatch(record), checkpoint)
-    return current_ledger(spark, f"{sink}/totals", prior)
+    _keep_totals(spark, kept, sink, checkpoint)
+    return current_ledger(spark, sink, prior)

@@ -1,59 +1,22 @@
 """Corrections republished while a tournament is played.
 
-Score rows arrive as a stream. Each micro-batch first records its rows
-(partitioned by tournament bucket and batch, so a re-run batch replaces itself),
-then rescores every tournament with a row in the batch over all the rows
-recorded so far, and replaces those tournaments' published partitions. Reading
-the recorded rows prunes to the buckets of the touched tournaments, so a batch
-costs what its tournaments hold, not the whole stream so far. The first batch
-rescores every valid tournament, so tournaments without any score row are
-published as well.
+Score rows arrive as a stream. Each micro-batch adds its rows to the counts of their boards, then rescores the matches
+with a row in it and replaces their published rows. The first batch
+publishes every match, so those without any score row are there as well.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from teamscore.operators import boards as B
 from teamscore.operators import settings as ST
-from teamscore.plans.rescore import ARCHIVE_COLUMNS, archive_rows, rescored_matches, restrict
-from teamscore.sources.publish import cut_lineage, publish, read_published
-from teamscore.sources.schemas import SCORES
-from teamscore.sources.tables import Tables, read_tables
-from teamscore.streaming.common import (
-    FILES_PER_BATCH,
-    read_stream,
-    run_available,
-    stream_dirs,
-    tourn_bucket,
-    write_batch,
-)
-
-ARRIVED_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCORES.fields) + \
-    ", bucket int, batch bigint"
-PUBLISHED_SCHEMA = ("tourn bigint, rnd int, tabl int, corrh double, corrv double, "
-                    "vph double, vpv double, mode string")
-
-
-def arrived_scores(spark: SparkSession, arrived: str) -> DataFrame:
-    """All score rows recorded so far by a stream, as stored."""
-    return spark.read.schema(ARRIVED_SCHEMA).parquet(arrived)
-
-
-def touched(batch: DataFrame, batch_id: int, valid: DataFrame) -> DataFrame:
-    """Tournaments to recompute after a batch: those with a row in it, or every
-    valid tournament on the stream's first batch."""
-    if batch_id == 0:
-        return valid.select("tourn").unionByName(batch.select("tourn")).distinct()
-    return batch.select("tourn").distinct()
-
-
-def recorded_for(spark: SparkSession, arrived: str, scope: DataFrame) -> DataFrame:
-    """Recorded score rows in the buckets of the tournaments in ``scope``, as stored.
-    There are at most ``BUCKETS`` of them; they become a partition filter, so only
-    those folders are read."""
-    buckets = [r["b"] for r in scope.select(tourn_bucket(F.col("tourn")).alias("b")).distinct().collect()]
-    return arrived_scores(spark, arrived).where(F.col("bucket").isin(buckets)).drop("bucket", "batch")
+from teamscore.plans.rescore import ARCHIVE_COLUMNS, archive_rows, rescored_matches
+from teamscore.sources.publish import merge_runs, publish, read_published
+from teamscore.sources.schemas import MATCH_KEY, SCORES
+from teamscore.sources.tables import read_tables
+from teamscore.streaming.common import FILES_PER_BATCH, read_stream, run_available, stream_dirs
+from teamscore.streaming.match_state import Touched, boards_so_far
 
 
 def live_rescore_stream(spark: SparkSession, path: str, checkpoint: str | None = None,
@@ -62,19 +25,19 @@ def live_rescore_stream(spark: SparkSession, path: str, checkpoint: str | None =
     """Republish corrections after each batch of score rows; returns the
     published rows once everything available has been read."""
     checkpoint, sink = stream_dirs(spark, "live_rescore_stream", path, checkpoint, sink)
-    arrived = f"{sink}/arrived"
     base = read_tables(spark, path)
     valid = ST.valid_settings(base.tournaments)
 
     def rescore_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, arrived, batch_id, by_tournament=True)
-        scope = cut_lineage(touched(batch, batch_id, valid))
-        recorded = recorded_for(spark, arrived, scope)
-        t: Tables = restrict(base.with_(scores=recorded), scope)
-        rows = archive_rows(rescored_matches(t, t.ledger, ST.valid_settings(t.tournaments)))
-        publish(spark, sink, {"published": rows}, scope)
+        merge_runs(spark, sink)
+        touched = Touched(batch, base.matches, batch_id, MATCH_KEY)
+        boards = boards_so_far(spark, sink, batch, touched)
+        t = base.with_(matches=touched.of(base.matches))
+        scored = rescored_matches(t, touched.of(t.ledger), valid, boards=B.with_flags(boards))
+        publish(spark, sink, {"boards": boards, "published": archive_rows(scored)}, touched.keys, batch_id)
 
     scores = read_stream(spark, path, "scores", files_per_batch)
     run_available(scores.writeStream.foreachBatch(rescore_batch), checkpoint)
-    published = read_published(spark, sink, "published")
-    return (spark.createDataFrame([], PUBLISHED_SCHEMA) if published is None else published).select(*ARCHIVE_COLUMNS)
+    if read_published(spark, sink, "published") is None:  # no score row so far
+        rescore_batch(spark.createDataFrame([], SCORES), 0)
+    return read_published(spark, sink, "published").select(*ARCHIVE_COLUMNS)

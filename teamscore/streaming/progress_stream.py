@@ -1,29 +1,21 @@
 """Round progress kept current while score entries stream in.
 
-Same shape as the live rescoring stream: each batch records its rows, then the
-progress of every tournament with a row in the batch is recomputed over all rows
-recorded so far and replaces that tournament's published partition.
+Each batch adds its rows to the counts of their boards, then counts the matches of every round with
+a row in it again and replaces that round's published row.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from teamscore.operators import boards as B
 from teamscore.operators import settings as ST
 from teamscore.plans.audits import round_progress_from
-from teamscore.plans.rescore import restrict
-from teamscore.sources.publish import cut_lineage, publish, read_published
+from teamscore.sources.publish import merge_runs, publish, read_published
+from teamscore.sources.schemas import SCORES
 from teamscore.sources.tables import read_tables
-from teamscore.streaming.common import (
-    FILES_PER_BATCH,
-    read_stream,
-    run_available,
-    stream_dirs,
-    write_batch,
-)
-from teamscore.streaming.live_rescore import recorded_for, touched
-
-PROGRESS_SCHEMA = "tourn bigint, rnd int, matches bigint, started bigint, finished bigint"
+from teamscore.streaming.common import FILES_PER_BATCH, read_stream, run_available, stream_dirs
+from teamscore.streaming.match_state import Touched, boards_so_far
 
 
 def round_progress_stream(spark: SparkSession, path: str, checkpoint: str | None = None,
@@ -32,19 +24,18 @@ def round_progress_stream(spark: SparkSession, path: str, checkpoint: str | None
     """Keep per-round progress current from streamed score rows; returns the
     published progress once everything available has been read."""
     checkpoint, sink = stream_dirs(spark, "round_progress_stream", path, checkpoint, sink)
-    arrived = f"{sink}/arrived"
     base = read_tables(spark, path)
     valid = ST.valid_settings(base.tournaments)
 
     def progress_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, arrived, batch_id, by_tournament=True)
-        scope = cut_lineage(touched(batch, batch_id, valid))
-        t = restrict(base.with_(scores=recorded_for(spark, arrived, scope)), scope)
-        rows = round_progress_from(t.scores, t.matches, ST.valid_settings(t.tournaments))
-        publish(spark, sink, {"published": rows}, scope)
+        merge_runs(spark, sink)
+        touched = Touched(batch, base.matches, batch_id, ["tourn", "rnd"])
+        boards = boards_so_far(spark, sink, batch, touched)
+        rows = round_progress_from(B.with_flags(boards), touched.of(base.matches), valid)
+        publish(spark, sink, {"boards": boards, "published": rows}, touched.keys, batch_id)
 
     scores = read_stream(spark, path, "scores", files_per_batch)
     run_available(scores.writeStream.foreachBatch(progress_batch), checkpoint)
-    published = read_published(spark, sink, "published")
-    return ((spark.createDataFrame([], PROGRESS_SCHEMA) if published is None else published)
-            .select("tourn", "rnd", "matches", "started", "finished"))
+    if read_published(spark, sink, "published") is None:  # no score row so far
+        progress_batch(spark.createDataFrame([], SCORES), 0)
+    return read_published(spark, sink, "published").select("tourn", "rnd", "matches", "started", "finished")
