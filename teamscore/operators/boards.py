@@ -61,12 +61,12 @@ def merge_counts(counts: DataFrame) -> DataFrame:
         *[F.max(c).alias(c) for c in ("open_score", "closed_score")])
 
 
-def with_flags(boards: DataFrame) -> DataFrame:
-    """Boards from their counts, as :func:`entered_boards` returns them."""
+def with_flags(boards: DataFrame, *others: str) -> DataFrame:
+    """Boards from their counts, as :func:`entered_boards` returns them, with ``others`` of their columns."""
     complete = F.col("entered") == 2
     paired = complete & (F.col("open_rows") == 1) & (F.col("closed_rows") == 1)
     return boards.select(
-        *BOARD_KEY, "entered",
+        *BOARD_KEY, *others, "entered",
         complete.alias("complete"), paired.alias("paired"),
         "open_score", "closed_score",
         F.when(paired, (F.col("open_score") - F.col("closed_score")).cast("long")).alias("diff"),

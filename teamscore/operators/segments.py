@@ -24,8 +24,9 @@ from teamscore.sources.schemas import SEGMENT_KEY
 BALANCES = ["h_saldo", "v_saldo", "max_saldo"]
 
 
-def segment_scores(boards: DataFrame) -> DataFrame:
-    """Per segment with an entered board (from :func:`entered_boards`):
+def segment_scores(boards: DataFrame, *parts: str) -> DataFrame:
+    """Per segment with an entered board (from :func:`entered_boards`), or per part of it that
+    further columns name:
 
     ``complete`` and ``paired`` board counts, the balances over paired boards,
     the sums of IMP and BAM board points, ``base_sum`` = Σ sign(diff) for the
@@ -39,7 +40,7 @@ def segment_scores(boards: DataFrame) -> DataFrame:
     def paired_sum(x: Column, name: str) -> Column:
         return F.sum(F.when(p, x)).cast("long").alias(name)
 
-    segs = boards.groupBy(*SEGMENT_KEY).agg(
+    segs = boards.groupBy(*SEGMENT_KEY, *parts).agg(
         F.count(F.when(F.col("complete"), 1)).alias("complete"),
         F.count(F.when(p, 1)).alias("paired"),
         paired_sum(F.greatest(o, zero) + F.greatest(-c, zero), "h_saldo"),
