@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from teamscore.operators import ledger as L
 from teamscore.operators import matches as M
 from teamscore.operators import settings as ST
-from teamscore.plans.rescore import DEFAULT_AS_OF, ledger_as_of_frame
-from teamscore.sources.publish import cut_lineage, output_root, publish
+from teamscore.plans.rescore import DEFAULT_AS_OF, fold_feed, ledger_as_of_frame
+from teamscore.sources.publish import output_root, publish
 from teamscore.sources.schemas import MATCH_KEY
 from teamscore.sources.tables import read_table, read_tables
 
@@ -47,13 +47,10 @@ def change_deltas_imp(spark: SparkSession, path: str) -> DataFrame:
 def ledger_update(spark: SparkSession, path: str) -> DataFrame:
     """Fold the manual edits of the feed into the kept ledger and write the new
     ledger whole, with the edits of unscorable tournaments listed as rejected."""
-    t = read_tables(spark, path)
-    valid = ST.valid_settings(t.tournaments)
-    ledger = cut_lineage(L.ledger_update(t.changes, t.ledger, valid))
-    publish(spark, output_root(spark, path), {
-        "ledger": ledger, "counted_changes": L.kept_changes(t.changes, valid).select("tourn", "change_id"),
-        "rejected_changes": L.rejected_changes(t.changes, valid)})
-    return ledger
+    root = output_root(spark, path)
+    folded = fold_feed(spark, read_tables(spark, path), root)
+    publish(spark, root, folded)
+    return folded["ledger"]
 
 
 def ledger_rebuild(spark: SparkSession, path: str) -> DataFrame:

@@ -223,17 +223,13 @@ def correction_diff(spark: SparkSession, path: str) -> DataFrame:
         *[c for old, new in pairs for c in (F.col(old).alias(f"old_{old}"), F.col(new))])
 
 
-def refresh(spark: SparkSession, path: str, tables: Tables | None = None,
-            covers: DataFrame | None = None, root: str | None = None,
-            published: bool | None = None) -> DataFrame:
-    """Fold the change feed into the ledger, rescore with it and publish the new
-    ledger with the rescored outputs. Returns the rescored matches.
+def fold_feed(spark: SparkSession, t: Tables, root: str, covers: DataFrame | None = None,
+              published: bool | None = None) -> dict[str, DataFrame]:
+    """The new ``ledger`` with the feed's edits folded in, and the tables published beside it.
 
     ``published`` says whether to start from the published ledger; by default the
     session's setting does. Edits counted in that ledger are then left out.
     """
-    t = tables if tables is not None else read_tables(spark, path)
-    root = root or output_root(spark, path)
     valid = ST.valid_settings(t.tournaments)
     changes, prior, counted = t.changes, t.ledger, None
     if published is None:
@@ -246,13 +242,22 @@ def refresh(spark: SparkSession, path: str, tables: Tables | None = None,
             prior = prior.join(covers, "tourn", "left_semi")
     if counted is not None:
         changes = changes.join(counted.select("change_id"), "change_id", "left_anti")
-    ledger = cut_lineage(L.ledger_update(changes, prior, valid))
     new = L.kept_changes(changes, valid).select("tourn", "change_id")
     if counted is not None:
         new = new.unionByName(counted if covers is None else counted.join(covers, "tourn", "left_semi"))
-    return rescore(spark, path, ledger=ledger, tables=t, root=root, covers=covers, extra={
-        "ledger": ledger, "counted_changes": new,
-        "rejected_changes": L.rejected_changes(t.changes, valid)})
+    return {"ledger": cut_lineage(L.ledger_update(changes, prior, valid)), "counted_changes": new,
+            "rejected_changes": L.rejected_changes(t.changes, valid)}
+
+
+def refresh(spark: SparkSession, path: str, tables: Tables | None = None,
+            covers: DataFrame | None = None, root: str | None = None,
+            published: bool | None = None) -> DataFrame:
+    """Fold the change feed into the ledger (see :func:`fold_feed`), rescore with it and publish the
+    new ledger with the rescored outputs. Returns the rescored matches."""
+    t = tables if tables is not None else read_tables(spark, path)
+    root = root or output_root(spark, path)
+    folded = fold_feed(spark, t, root, covers, published)
+    return rescore(spark, path, ledger=folded["ledger"], tables=t, root=root, covers=covers, extra=folded)
 
 
 def _refresh_rows(scored: DataFrame) -> DataFrame:
@@ -275,12 +280,22 @@ def touched_tournaments(t: Tables, since: dt.datetime) -> DataFrame:
             .distinct())
 
 
-def rescore_incremental(spark: SparkSession, path: str,
-                        since: dt.datetime = DEFAULT_SINCE) -> DataFrame:
+def next_since(spark: SparkSession, path: str) -> dt.datetime:
+    """Where the next incremental run begins: where the last one said if runs build on what was
+    published before, else at ``DEFAULT_SINCE``."""
+    if spark.conf.get(LEDGER_CONF, "archive") == "published":
+        state = read_published(spark, output_root(spark, path), "incremental_state")
+        if state is not None:
+            return state.first()["next_since"].astimezone(dt.timezone.utc)
+    return DEFAULT_SINCE
+
+
+def rescore_incremental(spark: SparkSession, path: str, since: dt.datetime | None = None) -> DataFrame:
     """Rescore only the tournaments touched after ``since``, over all their rows,
     replacing only their published rows. The start of the next run's window is
     published as ``incremental_state``: the newest entry seen less ``LATENESS``, so that
-    entries which arrive late are still found."""
+    entries which arrive late are still found. :func:`next_since` is the default."""
+    since = since or next_since(spark, path)
     t = read_tables(spark, path)
     touched = cut_lineage(touched_tournaments(t, since))
     scored = refresh(spark, path, tables=restrict(t, touched), covers=touched)
@@ -295,9 +310,10 @@ def rescore_incremental(spark: SparkSession, path: str,
 
 def ledger_carryover(spark: SparkSession, path: str, at: dt.datetime = DEFAULT_CARRY) -> DataFrame:
     """Two nightly runs in a row: one over what was entered by ``at``, and one over
-    everything that starts from the ledger the first has published."""
+    everything that starts from the ledger the first has published. Later runs that are set to
+    start from the published ledger carry it on."""
     t = read_tables(spark, path)
-    root = f"{output_root(spark, path)}/carryover"
+    root = output_root(spark, path)
     early = t.with_(scores=t.scores.where(F.col("entered_at") <= F.lit(at)),
                     changes=t.changes.where(F.col("ts") <= F.lit(at)))
     first = refresh(spark, path, tables=early, root=root, published=False)

@@ -89,6 +89,36 @@ def test_penalties_survive_and_count_once(spark, out_dir, scratch):
         spark.conf.unset(rescore.LEDGER_CONF)
 
 
+def test_penalties_carry_over_to_every_later_run(spark, out_dir, scratch):
+    a = Archive().tournament(1, "IMP", 4).match(1).boards(1, [(420, 430), (620, -100)]).ledger(1, 1, 1, 0.5, 0.0)
+    path = a.change(5, 1, 1, 1, 0.0, -1.0).write(spark, str(scratch / "carried"))
+    more = a.change(6, 1, 1, 1, -1.0, -3.0).write(spark, str(scratch / "one-more-edit"))
+    spark.conf.set(rescore.LEDGER_CONF, "published")
+    try:
+        points = rescore.ledger_carryover(spark, path).first()["home_points"]
+        rescore.rescore_tournament(spark, path, 1)
+        assert published(spark, out_dir, "results").first()["home_points"] == points
+        for _ in range(2):
+            assert ledger.ledger_update(spark, more).first()["h_adj"] == 0.5 - 1 - 2
+        rescore.rescore_tournament(spark, path, 1)
+        assert published(spark, out_dir, "results").first()["home_points"] == points - 2
+    finally:
+        spark.conf.unset(rescore.LEDGER_CONF)
+
+
+def test_incremental_runs_go_on_where_the_last_one_ended(spark, out_dir, scratch):
+    a = Archive().tournament(1, "IMP", 4).match(1).boards(1, [(420, 430)])
+    path = a.write(spark, str(scratch / "incremental"))
+    spark.conf.set(rescore.LEDGER_CONF, "published")
+    try:
+        assert rescore.next_since(spark, path) == rescore.DEFAULT_SINCE
+        assert rescore.rescore_incremental(spark, path, dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc)).count() == 1
+        assert rescore.next_since(spark, path) == dt.datetime(2020, 1, 1, 12, tzinfo=dt.timezone.utc) - rescore.LATENESS
+        assert rescore.rescore_incremental(spark, path).count() == 1
+    finally:
+        spark.conf.unset(rescore.LEDGER_CONF)
+
+
 def test_two_runs_in_a_row_equal_one(spark, data_dir, out_dir):
     path = str(data_dir / "sf0.001")
     columns = ["tourn", "rnd", "tabl", "mode", "home_points", "visitors_points"]
