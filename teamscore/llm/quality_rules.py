@@ -1,7 +1,8 @@
 """Rejecting documents whose text statistics are unlike those of their peers.
 
 Fixed rules reject very short and very repetitive texts. The rest is measured
-against documents of the same language and source: the minimum covariance
+against documents of the same language and source, or of the language or the whole
+collection where these are few: the minimum covariance
 determinant estimates centre and spread from the most concentrated part of a
 group, so bad documents do not blur them. Documents at a large Mahalanobis distance go.
 All of it is column expressions and aggregates.
@@ -16,9 +17,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 from .scratch import save
 
 SPACES = " \t\n\x0b\f\r"
-SYMBOLS = "[#*$%&|<>]"
+SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
-#: Groups smaller than this are judged with the other small groups of their language.
+#: Groups smaller than this are judged against all documents of their language, or against all there are.
 MIN_PEERS = 200
 #: Share of a group that its estimate rests on.
 CORE = 0.75
@@ -107,36 +108,44 @@ def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     return out.withColumn("distance", total).select(*rows.columns, "distance")
 
 
+def _peers(rows: DataFrame) -> DataFrame:
+    """For each language and source, ``own``, the smallest group that is large enough to judge it by."""
+    groups = rows.groupBy("own", "language").agg(F.count(F.when(~F.col("base_failed"), 1)).alias("n"))
+    languages = groups.groupBy("language").agg(F.sum("n").alias("speakers"))
+    peers = F.when(F.col("n") >= MIN_PEERS, F.col("own")).when(F.col("speakers") >= MIN_PEERS, F.col("language")).otherwise("")
+    return groups.join(languages, "language").select("own", peers.alias("peers"))
+
+
+RESULTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance", "kept"]
+
+
 def judge(docs: DataFrame) -> DataFrame:
     """Counts, ``base_failed``, ``distance`` and ``kept`` for every document, without its text.
 
     ``docs`` has ``text``, ``lang`` and ``source``; its other columns stay, but for those named like a result.
-    Null languages and sources are values of their own. Languages with fewer than ``MIN_PEERS``
-    documents outside large sources have no estimate; the fixed rules alone decide there.
+    Null languages and sources are values of their own. Every document that passes the fixed rules has a distance.
+    A null text has no words and fails; an empty table gives an empty one.
     """
-    results = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "peers", "base_failed", "distance", "kept", *NAMES]
-    rows = measure(docs.drop(*results)).withColumn(
-        "base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("text", *RESULTS)])
+    name = lambda *columns: F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    rows = measure(docs.select(others.alias("row"), "text", name("lang", "source").alias("own"), name("lang").alias("language")))
+    rows = rows.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
     rows = save(rows.withColumns(dict(zip(NAMES, _statistics()))), "measures")
 
-    group = F.to_json(F.struct("lang", "source"), {"ignoreNullFields": "false"})
-    language = F.to_json(F.struct("lang"), {"ignoreNullFields": "false"})
-    passed = rows.where("not base_failed").groupBy(group.alias("peers"), language.alias("language")).count()
-    large = passed.where(F.col("count") >= MIN_PEERS).select(F.col("peers").alias("large"))
-    rows = rows.withColumn("own", group).join(large, F.col("own") == F.col("large"), "left")
-    rows = rows.withColumn("peers", F.coalesce("large", language)).drop("own", "large")
-
-    scored = rows.where("not base_failed")
-    centre = scored.groupBy("peers").agg(F.count("*").alias("n"), *[F.percentile_approx(x, 0.5).alias(f"m{i}") for i, x in enumerate(NAMES)])
-    centre = centre.where(F.col("n") >= MIN_PEERS)
+    # Estimates are only made of groups that judge someone; a document can belong to three of them.
+    peers = save(_peers(rows), "peers")
+    scored = rows.where("not base_failed").select(*NAMES, F.explode(F.array("own", "language", F.lit(""))).alias("peers"))
+    scored = scored.join(save(peers.select("peers").distinct(), "judges"), "peers", "left_semi")
+    centre = scored.groupBy("peers").agg(*[F.percentile_approx(x, 0.5).alias(f"m{i}") for i, x in enumerate(NAMES)])
     # The first core lies around the medians, each statistic on the scale of its least spread.
     for i in range(len(NAMES)):
         for j in range(i + 1):
             centre = centre.withColumn(f"l{i}{j}", F.lit(LEAST_SPREAD[i] if i == j else 0.0))
-    estimates = save(centre.drop("n"), "estimates")
+    estimates = save(centre, "estimates")
     for _ in range(STEPS):
-        near = _with_distance(scored, estimates).where("distance is not null")
-        limit = near.groupBy("peers").agg(F.percentile_approx("distance", CORE).alias("limit"))
+        near = _with_distance(scored, estimates)
+        limit = save(near.groupBy("peers").agg(F.percentile_approx("distance", CORE).alias("limit")), "limits")
         estimates = save(_estimates(near.join(limit, "peers").where("distance <= limit")), "estimates")
-    out = _with_distance(rows, estimates)
-    return out.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= CUTOFF, F.lit(True))).drop("peers", *NAMES)
+    out = _with_distance(rows.join(peers, "own"), estimates)
+    distance = F.when(~F.col("base_failed"), F.col("distance"))
+    return out.withColumns({"distance": distance, "kept": F.coalesce(distance <= CUTOFF, F.lit(False))}).select("row.*", *RESULTS)

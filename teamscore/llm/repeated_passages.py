@@ -195,7 +195,7 @@ def _remove(batches: Iterator[pa.RecordBatch], width: int, schema: pa.Schema) ->
 def remove_repeats(docs: DataFrame, width: int = WIDTH, gram: int = GRAM) -> DataFrame:
     """Cut every passage of ``width`` bytes that starts anywhere else too.
 
-    Returns the columns of ``docs`` but for ``text``, with ``kept`` (the remaining bytes,
+    Returns the columns of ``docs`` but for ``text`` and those named like a result, with ``kept`` (the remaining bytes,
     joined) and ``removed`` (maximal runs, byte positions). A null text counts as
     empty, texts shorter than ``width`` stay whole, repeated rows are repeats of each other,
     and an empty table gives an empty one. Passages never cross documents and are judged on the input.
@@ -206,7 +206,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, gram: int = GRAM) -> Dat
     plain = keyed.select(F.col("__key").alias("key"), "text")
     spans = repeated_spans(plain, width, gram).groupBy("key").agg(
         F.collect_list(F.struct("start", "n")).alias("__runs")).withColumnRenamed("key", "__key")
-    others = [c for c in docs.columns if c != "text"]
+    others = [c for c in docs.columns if c not in ("text", "kept", "removed")]
     joined = keyed.join(spans.hint("merge"), "__key", "left").select(
         *[F.col(f"`{c}`") for c in others], F.encode("text", "UTF-8").alias("__text"), "__runs")
     out = docs.select(*[F.col(f"`{c}`") for c in others]).withColumns(

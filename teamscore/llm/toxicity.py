@@ -19,8 +19,6 @@ from .flat import Hashes, blocks, words
 
 #: Labelled rows that the lexicon and the trees learn from, at most.
 SAMPLE = 50_000
-#: Entries of the lexicon, at most.
-LEXICON = 1 << 16
 #: Lengths in bytes of the word beginnings that can be entries, besides whole words.
 BEGINNINGS = (4, 5, 6, 8)
 #: Words that address the reader, in English, German, French and Spanish.
@@ -57,9 +55,9 @@ def _entries(starts: np.ndarray, ends: np.ndarray, hashes: Hashes) -> Iterator[t
 
 
 def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Entries of each block of texts, with the toxic and clean documents that have them."""
     for batch in batches:
         labels = batch["label"].to_numpy(zero_copy_only=False).astype(np.int64)
-        found = []
         for first, end, data, offsets in blocks(batch["text"]):
             starts, ends, document, hashes = _tokens(data, offsets)
             for at, entry in _entries(starts, ends, hashes):
@@ -67,12 +65,9 @@ def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 d, e = document[at][order], entry[order]
                 new = np.ones(len(e), bool)
                 new[1:] = (e[1:] != e[:-1]) | (d[1:] != d[:-1])
-                found.append((e[new], labels[first + d[new]]))
-        if found:
-            entry, label = (np.concatenate(x) for x in zip(*found))
-            name, place = np.unique(entry, return_inverse=True)
-            toxic = np.bincount(place, label, len(name)).astype(np.int64)
-            yield pa.record_batch([name.view(np.int64), toxic, np.bincount(place, minlength=len(name)) - toxic], ["entry", "toxic", "clean"])
+                name, place = np.unique(e[new], return_inverse=True)
+                toxic = np.bincount(place, labels[first + d[new]], len(name)).astype(np.int64)
+                yield pa.record_batch([name.view(np.int64), toxic, np.bincount(place, minlength=len(name)) - toxic], ["entry", "toxic", "clean"])
 
 
 class Lexicon:
@@ -162,7 +157,7 @@ class Model:
         sizes = sizes.get(1, 0), sizes.get(0, 0)
         # Only entries that toxic documents have several times as often.
         useful = (F.col("toxic") >= 2) & (F.col("toxic") * (sizes[1] + 1) > 4 * (F.col("clean") + 0.5) * (sizes[0] + 1))
-        best = counts.where(useful).orderBy(F.desc("toxic"), "clean", "entry").limit(LEXICON).toArrow()
+        best = counts.where(useful).toArrow()  # fewer than the labelled rows have words
         entry, toxic, clean = (best[c].to_numpy() for c in ("entry", "toxic", "clean"))
         self.lexicon = Lexicon(entry.view(np.uint64), toxic, clean, sizes)
         table = rows.mapInArrow(lambda b, lexicon=self.lexicon: _features(b, lexicon), "order long, label long, x array<double>").orderBy("order").toArrow()

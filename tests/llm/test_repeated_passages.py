@@ -58,3 +58,10 @@ def test_repeated_and_null_rows(spark):
     rows = rp.remove_repeats(docs).collect()
     assert sorted(len(r.kept) for r in rows) == [0, 0, 0, 1]
     assert rp.remove_repeats(docs.limit(0)).collect() == []
+
+
+def test_columns_named_like_results_are_replaced(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, "x", text, 5, "en"), (2, "y", text + "!", 6, "de")], "doc_id long, kept string, text string, removed int, lang string")
+    rows = {r.doc_id: r for r in rp.remove_repeats(docs).collect()}
+    assert (rows[1].kept, rows[2].kept, rows[1].lang, len(rows[2].removed)) == (b"", b"!", "en", 1)
