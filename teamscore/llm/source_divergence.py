@@ -63,12 +63,21 @@ def divergence(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return (p - q) * (p - q) // q
 
 
+def _distinct(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first row of each distinct combination of whole numbers, and which combination every row has."""
+    code = np.zeros(len(columns[0]), np.int64)
+    for column in columns:
+        values, place = np.unique(column, return_inverse=True)
+        first, code = np.unique(code * len(values) + place, return_index=True, return_inverse=True)[1:]
+    return first, code
+
+
 def _sum_by_pair(found: np.ndarray) -> np.ndarray:
     """Columns of (language, source, item, value) with the values of equal pairs added up."""
-    pairs, back = np.unique(found[:3], axis=1, return_inverse=True)
-    total = np.zeros(pairs.shape[1], np.int64)
-    np.add.at(total, back.ravel(), found[3])
-    return np.vstack([pairs, total])
+    first, code = _distinct(*found[:3])
+    total = np.zeros(len(first), np.int64)
+    np.add.at(total, code, found[3])
+    return np.vstack([found[:3, first], total])
 
 
 def _tree_corrections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,10 +98,10 @@ def _tree_corrections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         for depth in range(int(size.max(initial=0))):
             rest = np.flatnonzero(size > depth)
             key = np.column_stack([node[rest], item[begin[rest] + depth]])
-            new, back = np.unique(key, axis=0, return_inverse=True)
-            times = np.zeros(len(new), np.int64)
-            np.add.at(times, back.ravel(), terms[rest])
-            node[rest] = len(parent) + back.ravel()
+            first, back = _distinct(*key[:, :3].T)
+            new, times = key[first], np.zeros(len(first), np.int64)
+            np.add.at(times, back, terms[rest])
+            node[rest] = len(parent) + back
             parent, value, lang = np.append(parent, new[:, 0]), np.concatenate([value, new[:, 1:]]), np.append(lang, lang[new[:, 0]])
             source, p, p0 = new[:, 1:].T
             above, found = new[:, 0], [sums]
