@@ -90,7 +90,7 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
             since: int | None = None, level: int = 0) -> None:
     """Publish ``tables`` under ``root`` in one run.
 
-    The rows replace those of the keys in ``covers`` (``tourn``, or a whole match key), or
+    The rows replace those of the keys in ``covers`` (mostly ``tourn`` or a whole match key), or
     everything. All runs of a table but whole ones must cover the same kind of key.
     ``batch`` is the number of the stream batch; ``since`` and ``level`` are set by merges.
     Spark sizes the files and splits large tournaments; each file is sorted by
@@ -99,7 +99,8 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     run = time.time_ns()
 
     def write(df: DataFrame, name: str) -> None:
-        (df.hint("rebalance", "tourn").sortWithinPartitions("tourn")
+        by = "tourn" if "tourn" in df.columns else df.columns[0]
+        (df.hint("rebalance", by).sortWithinPartitions(by)
          .write.parquet(f"{root}/{name}/run={run}"))
 
     writes = list(tables.items())

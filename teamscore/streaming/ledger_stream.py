@@ -1,12 +1,8 @@
 """The adjustment ledger kept current from the change feed.
 
-The feed is de-duplicated on ``change_id`` in the stream's state (no watermark,
-so a replay is recognised however late it comes), filtered to manual edits of
-valid tournaments and summed per match in a stateful update-mode aggregate.
-Each micro-batch emits the new stream totals of the matches it touched and
-publishes them in place of earlier totals of these matches; a batch's work
-is proportional to the batch alone. The prior ledger is added once, when the
-ledger is read.
+Manual edits of valid tournaments are summed per match, each ``change_id`` once. A micro-batch adds its
+edits to the totals of the matches it touches and publishes these in place of the earlier ones, so its
+work is proportional to the batch alone. The prior ledger is added once, when the ledger is read.
 """
 
 from __future__ import annotations
@@ -20,23 +16,8 @@ from teamscore.operators import settings as ST
 from teamscore.sources.publish import cut_lineage, merge_runs, publish, read_published
 from teamscore.sources.schemas import MATCH_KEY
 from teamscore.sources.tables import read_table
-from teamscore.streaming.common import (
-    FILES_PER_BATCH,
-    read_stream,
-    run_available,
-    stream_dirs,
-)
-
-SIDES = ("h", "v")
-
-
-def _stream_totals(kept: DataFrame) -> DataFrame:
-    """Per match: the sum of the stream's deltas per side and whether any was NULL."""
-    d = L.with_deltas(kept)
-    return d.groupBy(*MATCH_KEY).agg(
-        *[F.sum(f"{s}_delta").alias(f"{s}_sum") for s in SIDES],
-        *[F.count(F.when(F.col(f"{s}_delta").isNull(), 1)).alias(f"{s}_nulls") for s in SIDES],
-    )
+from teamscore.streaming.common import FILES_PER_BATCH, read_stream, run_available, stream_dirs
+from teamscore.streaming.match_state import Touched, edit_totals, first_deliveries, totals_so_far
 
 
 def _with_prior(totals: DataFrame, prior: DataFrame) -> DataFrame:
@@ -54,24 +35,26 @@ def _with_prior(totals: DataFrame, prior: DataFrame) -> DataFrame:
     return j.select(*MATCH_KEY, side("h"), side("v"))
 
 
+def ledger_of(totals: DataFrame, prior: DataFrame) -> DataFrame:
+    """The ledger from each match's stream total and its prior row, or from one of them."""
+    untouched = prior.select(*MATCH_KEY, "h_adj", "v_adj").join(totals, MATCH_KEY, "left_anti")
+    return _with_prior(totals, prior).unionByName(untouched)
+
+
 def current_ledger(spark: SparkSession, sink: str, prior: DataFrame) -> DataFrame:
-    """The ledger as the sink holds it: each match's stream total plus its prior
-    row, and the prior rows of matches the stream has not touched."""
-    last = read_published(spark, sink, "totals")
-    if last is None:  # no micro-batch has run yet: the feed was empty so far
+    """The ledger as the sink holds it."""
+    totals = read_published(spark, sink, "totals")
+    if totals is None:  # no micro-batch has run yet: the feed was empty so far
         return prior.select(*MATCH_KEY, "h_adj", "v_adj")
-    untouched = prior.select(*MATCH_KEY, "h_adj", "v_adj").join(last, MATCH_KEY, "left_anti")
-    return _with_prior(last, prior).unionByName(untouched)
+    return ledger_of(totals, prior)
 
 
-def _keep_totals(spark: SparkSession, kept: DataFrame, sink: str, checkpoint: str) -> None:
-    """Run the stream of ``kept`` edits over everything available and publish its totals."""
-    def record(batch: DataFrame, batch_id: int) -> None:
-        merge_runs(spark, sink)
-        totals = cut_lineage(batch)
-        publish(spark, sink, {"totals": totals}, totals.select(*MATCH_KEY), batch_id)
+DELTAS = ["change_id", *MATCH_KEY, "h_delta", "v_delta"]
 
-    run_available(_stream_totals(kept).writeStream.outputMode("update").foreachBatch(record), checkpoint)
+
+def manual_deltas(changes: DataFrame, valid: DataFrame) -> DataFrame:
+    """Deltas of the manual edits of valid tournaments, replays included."""
+    return L.with_deltas(changes.where(L.is_manual()).join(valid.select("tourn", "mode"), "tourn")).select(*DELTAS)
 
 
 def ledger_stream(spark: SparkSession, path: str, checkpoint: str | None = None,
@@ -80,17 +63,21 @@ def ledger_stream(spark: SparkSession, path: str, checkpoint: str | None = None,
     """Keep the ledger current from the change feed and return it.
 
     Runs the stream over everything available (a bounded number of files per
-    micro-batch), then returns the ledger as recorded in the sink.
+    micro-batch), then returns the ledger as recorded in the sink. Replays are recognised however late they come.
     """
     checkpoint, sink = stream_dirs(spark, "ledger_stream", path, checkpoint, sink)
+    ids = f"{sink}/ids"
     valid = ST.valid_settings(read_table(spark, path, "tournaments"))
-    prior = M.distinct_ledger(read_table(spark, path, "ledger"))
-    changes = read_stream(spark, path, "changes", files_per_batch)
-    kept = (changes.dropDuplicates(["change_id"])
-            .where(L.is_manual())
-            .join(valid.select("tourn", "mode"), "tourn"))
-    _keep_totals(spark, kept, sink, checkpoint)
-    return current_ledger(spark, sink, prior)
+
+    def add_edits(batch: DataFrame, batch_id: int) -> None:
+        for root in (sink, ids):
+            merge_runs(spark, root)
+        new = first_deliveries(spark, ids, manual_deltas(batch, valid), batch_id)
+        touched = Touched(new, new, batch_id, MATCH_KEY)
+        publish(spark, sink, {"totals": totals_so_far(spark, sink, new, touched)}, touched.keys, batch_id)
+
+    run_available(read_stream(spark, path, "changes", files_per_batch).writeStream.foreachBatch(add_edits), checkpoint)
+    return current_ledger(spark, sink, M.distinct_ledger(read_table(spark, path, "ledger")))
 
 
 def ledger_stream_watermark(spark: SparkSession, path: str, lateness: str = "2 days",
@@ -105,8 +92,13 @@ def ledger_stream_watermark(spark: SparkSession, path: str, lateness: str = "2 d
     prior = M.distinct_ledger(read_table(spark, path, "ledger"))
     changes = read_stream(spark, path, "changes", files_per_batch)
     kept = (changes.withWatermark("ts", lateness)
-            .dropDuplicatesWithinWatermark(["change_id"])
-            .where(L.is_manual())
-            .join(valid.select("tourn", "mode"), "tourn"))
-    _keep_totals(spark, kept, sink, checkpoint)
+            .dropDuplicatesWithinWatermark(["change_id"]))
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        merge_runs(spark, sink)
+        totals = cut_lineage(batch)
+        publish(spark, sink, {"totals": totals}, totals.select(*MATCH_KEY), batch_id)
+
+    totals = edit_totals(manual_deltas(kept, valid))
+    run_available(totals.writeStream.outputMode("update").foreachBatch(record), checkpoint)
     return current_ledger(spark, sink, prior)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from teamscore.operators import boards as B
-from teamscore.operators import ledger as L
+from teamscore.operators import matches as M
 from teamscore.operators import settings as ST
 from teamscore.plans.rescore import RESULT_COLUMNS, rescored_matches
 from teamscore.plans.standings import match_sides, rank_teams
@@ -22,10 +22,8 @@ from teamscore.sources.publish import cut_lineage, merge_runs, publish, read_pub
 from teamscore.sources.schemas import CHANGES, MATCH_KEY, SCORES
 from teamscore.sources.tables import read_table, read_tables
 from teamscore.streaming.common import FILES_PER_BATCH, read_stream, run_available, stream_dirs
-from teamscore.streaming.match_state import Touched, boards_so_far
-
-DELTAS = ["change_id", *MATCH_KEY, "h_delta", "v_delta"]
-
+from teamscore.streaming.ledger_stream import ledger_of, manual_deltas
+from teamscore.streaming.match_state import Touched, boards_so_far, first_deliveries, totals_so_far
 
 def live_standings(spark: SparkSession, path: str, checkpoint: str | None = None,
                    sink: str | None = None, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
@@ -35,26 +33,26 @@ def live_standings(spark: SparkSession, path: str, checkpoint: str | None = None
     ``files_per_batch`` bounds the files of each feed in a batch.
     """
     checkpoint, sink = stream_dirs(spark, "live_standings", path, checkpoint, sink)
-    memory = f"{sink}/matches"
+    memory, ids = f"{sink}/matches", f"{sink}/ids"
     base = read_tables(spark, path)
     valid = ST.valid_settings(base.tournaments)
     teams = read_table(spark, path, "teams")
     lineups = read_table(spark, path, "lineups").join(valid.select("tourn"), "tourn", "left_semi")
 
     def rank_batch(batch: DataFrame, batch_id: int) -> None:
-        for root in (memory, sink):
+        for root in (memory, ids, sink):
             merge_runs(spark, root)
         batch = cut_lineage(batch.join(valid.select("tourn"), "tourn", "left_semi"))
         scores = batch.where("change_id is null").select(*SCORES.names)
-        edits = L.with_deltas(L.kept_changes(batch.where("change_id is not null").select(*CHANGES.names), valid)).select(*DELTAS)
+        changes = batch.where("change_id is not null").select(*CHANGES.names)
+        edits = first_deliveries(spark, ids, manual_deltas(changes, valid), batch_id)
 
         touched = Touched(batch, base.matches.join(valid.select("tourn"), "tourn", "left_semi"), batch_id, MATCH_KEY)
         boards = boards_so_far(spark, memory, scores, touched)
-        known = touched.before(spark, memory, "edits")
-        edits = cut_lineage(edits if known is None else known.unionByName(edits).dropDuplicates(["change_id"]))
-        ledger = L.fold_ledger(edits, touched.of(base.ledger))
+        totals = totals_so_far(spark, memory, edits, touched)
+        ledger = ledger_of(totals, touched.of(M.distinct_ledger(base.ledger)))
         scored = rescored_matches(base.with_(matches=touched.of(base.matches)), ledger, valid, boards=B.with_flags(boards))
-        publish(spark, memory, {"boards": boards, "edits": edits, "points": scored.select(*RESULT_COLUMNS)}, touched.keys, batch_id)
+        publish(spark, memory, {"boards": boards, "totals": totals, "points": scored.select(*RESULT_COLUMNS)}, touched.keys, batch_id)
 
         ranked = Touched(batch, lineups, batch_id, ["tourn"])
         points = ranked.of(read_published(spark, memory, "points", tourns=ranked.tourns))

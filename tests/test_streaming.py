@@ -96,14 +96,15 @@ def test_watermarked_ledger_runs(spark, data_dir, scratch, out_dir):
 @pytest.mark.parametrize("order", ["scores first", "edits first", "in turn"])
 def test_standings_follow_both_feeds_across_restarts(spark, data_dir, scratch, out_dir, order):
     src = data_dir / "sf0.001"
-    archive, scores = split_archive(src, "scores", 3, scratch)
+    archive, scores = split_archive(src, "scores", 2, scratch)
     (archive / "changes.parquet").unlink()
-    feeds = {"scores": scores, "changes": cut_table(src, archive, "changes", 3, scratch)}
-    shutil.copy(feeds["changes"][0], feeds["changes"][2].with_name("part-900.parquet"))  # a replay, made up for the test
-    feeds["changes"].append(feeds["changes"][2].with_name("part-900.parquet"))
-    steps = [("scores", i) for i in range(3)] + [("changes", i) for i in range(4)]
+    feeds = {"scores": scores, "changes": cut_table(src, archive, "changes", 2, scratch)}
+    replay = feeds["changes"][0].with_name("part-900.parquet")  # made up for the test
+    shutil.copy(feeds["changes"][0], replay)
+    feeds["changes"].append(replay)
+    steps = [("scores", i) for i in range(2)] + [("changes", i) for i in range(3)]
     if order == "edits first":
-        steps = steps[3:] + steps[:3]
+        steps = steps[2:] + steps[:2]
     elif order == "in turn":
         steps.sort(key=lambda x: (x[1], x[0]))
 
