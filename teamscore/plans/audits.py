@@ -10,6 +10,7 @@ from teamscore.operators import ledger as L
 from teamscore.operators import matches as M
 from teamscore.operators import segments as S
 from teamscore.operators import settings as ST
+from teamscore.operators.ordered import previous_row, running_sums
 from teamscore.sources.publish import cut_lineage, output_root, publish
 from teamscore.sources.schemas import MATCH_KEY
 from teamscore.sources.tables import read_table, read_tables
@@ -105,6 +106,28 @@ def round_progress(spark: SparkSession, path: str) -> DataFrame:
     return round_progress_from(B.entered_boards(t.scores, all_rows=True), t.matches, ST.valid_settings(t.tournaments))
 
 
+# Minutes without an entry in a round that count as a pause in play.
+PAUSE = 30
+
+
+def play_sessions(spark: SparkSession, path: str, pause: int = PAUSE) -> DataFrame:
+    """When each round was played: its stretches of score entry, parted by pauses of more than ``pause``
+    minutes, with the pause before each in minutes. Late entries count as they were made.
+
+    The entries of a round are scanned in order by as many tasks as they need, so a round with very many is split.
+    """
+    key, at = ["tourn", "rnd"], F.col("entered_at")
+    moments = (_scores(spark, path).where("score is not null").groupBy(*key, "entered_at").agg(F.count("*").alias("entries"))
+               .join(_valid(spark, path).select("tourn"), "tourn"))
+    waited = F.when(F.col("has_prev"), F.unix_micros(at) - F.unix_micros("prev_entered_at")) / 60_000_000
+    begins = previous_row(moments, key, ["entered_at"], ["entered_at"]).withColumn("waited", waited)
+    begins = begins.withColumn("begins", F.when(F.coalesce(F.col("waited") <= pause, F.lit(False)), 0.0).otherwise(1.0))
+    numbered = running_sums(begins.select(*key, "entered_at", "entries", "waited", "begins"), key, ["entered_at"], ["begins"])
+    return numbered.groupBy(*key, F.col("begins_sum").cast("int").alias("session")).agg(
+        F.min("entered_at").alias("from_ts"), F.max("entered_at").alias("until_ts"), F.sum("entries").alias("entries"),
+        F.max(F.when(F.col("begins") == 1, F.col("waited"))).alias("pause_minutes"))
+
+
 def matches_without_segment1(spark: SparkSession, path: str) -> DataFrame:
     """Matches with scored segments but no scored segment 1."""
     t = read_tables(spark, path)

@@ -4,7 +4,9 @@ import datetime as dt
 
 import pytest
 from builders import T0, Archive
+from plain_scoring import read, valid_tournaments
 
+import compare as C
 from teamscore.plans import audits, rescore, scoring
 from teamscore.streaming import ledger_stream
 
@@ -46,6 +48,21 @@ def test_progress(spark, path):
         (1, "imp", 2, 2, 6, 5, 2, 1, 0), (2, "bam", 2, 2, 6, 6, 3, 2, 1)]
 
 
+def test_sessions_equal_a_scan_in_order(spark, data_dir):
+    path, want = str(data_dir / "sf0.001"), []
+    valid = valid_tournaments(path)
+    entries = sorted((r["tourn"], r["rnd"], r["entered_at"]) for r in read(path, "scores") if r["score"] is not None and r["tourn"] in valid)
+    for tourn, rnd, at in entries:
+        last = want[-1] if want and want[-1][:2] == [tourn, rnd] else None
+        waited = (at - last[4]).total_seconds() / 60 if last else None
+        if last and waited <= 30:
+            last[4:6] = at, last[5] + 1
+        else:
+            want.append([tourn, rnd, last[2] + 1 if last else 1, at, at, 1, waited])
+    got, want = C.spark_rows(audits.play_sessions(spark, path)), C.rows_of(want)
+    assert got == want, C.diff(got, want)
+
+
 def test_the_host_shows_imp_matches_as_draws(spark, path):
     assert set(rows(scoring.excluded_scores(spark, path), "tourn", "mecz")) == {(1, 0), (2, 1), (3, 1)}
     # A started match gets 1.5 n for both sides; the other keeps what it has.
