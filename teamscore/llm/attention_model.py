@@ -1,7 +1,7 @@
 """A small causal self-attention model of token classes, trained in numpy.
 
-Tokens are read in overlapping windows: each window of ``2 * STEP`` tokens predicts its last
-``STEP``, so every token is predicted once and sees at least ``STEP`` tokens before it.
+Tokens are read in overlapping windows: each window of ``BACK + STEP`` tokens predicts its last
+``STEP``, so every token is predicted once and sees at least ``BACK`` tokens before it.
 The model predicts a token's class. Compared with the class's frequency, that tells how
 much likelier the token is here than elsewhere. How often each class follows each other one is counted;
 attention adds what the tokens further back tell.
@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import numpy as np
 
-STEP = 8
+BACK = 8
+STEP = 16
 CLASSES = 160
 WIDTH = 16
 
@@ -22,7 +23,7 @@ def windows(tokens: np.ndarray, offsets: np.ndarray, blank: int) -> tuple[np.nda
     count = -(-sizes // STEP)
     document = np.repeat(np.arange(len(sizes)), count)
     first = (np.arange(len(document)) - (np.cumsum(count) - count)[document]) * STEP
-    at = first[:, None] + np.arange(-STEP, STEP) - 1  # the input at a place is the token before it
+    at = first[:, None] + np.arange(-BACK, STEP) - 1  # the input at a place is the token before it
     padded = np.append(tokens, blank)
     inputs = padded[np.where(at >= 0, np.minimum(at, sizes[document][:, None] - 1) + offsets[document][:, None], len(tokens))]
     ahead = first[:, None] + np.arange(STEP)
@@ -40,9 +41,9 @@ class Attention:
     def __init__(self, symbols: int, seed: int = 0):
         rng = np.random.default_rng(seed)
         d, c = WIDTH, CLASSES
-        shapes = {"e": (c + 1, d), "p": (2 * STEP, d), "q": (d, d), "k": (d, d), "v": (d, d), "o": (d, d), "u": (d, c), "b": (c,)}
+        shapes = {"e": (c + 1, d), "p": (BACK + STEP, d), "q": (d, d), "k": (d, d), "v": (d, d), "o": (d, d), "u": (d, c), "b": (c,)}
         self.w = {k: (rng.standard_normal(s) * (0.0 if k == "b" else 0.3 / (1 if k in "ep" else 1.5))).astype(np.float32) for k, s in shapes.items()}
-        self.mask = np.where(np.arange(2 * STEP)[None] <= np.arange(STEP)[:, None] + STEP, 0, -1e9).astype(np.float32)
+        self.mask = np.where(np.arange(BACK + STEP)[None] <= np.arange(STEP)[:, None] + BACK, 0, -1e9).astype(np.float32)
         self.symbols = symbols
         self.moments = None
 
@@ -50,11 +51,13 @@ class Attention:
         """The state before each predicted token, with all that led to it."""
         w = self.w
         x = w["e"][inputs] + w["p"]
-        last = x[:, STEP:]
-        q, k, v = last @ w["q"], x @ w["k"], x @ w["v"]
-        a = q @ k.transpose(0, 2, 1) * np.float32(WIDTH ** -0.5) + self.mask
-        a = np.exp(a - a.max(-1, keepdims=True))
-        a /= a.sum(-1, keepdims=True)
+        last = x[:, BACK:]
+        q, k, v = last @ (w["q"] * np.float32(WIDTH ** -0.5)), x @ w["k"], x @ w["v"]
+        a = q @ k.transpose(0, 2, 1)
+        a += self.mask
+        a -= a.max(-1, keepdims=True)
+        np.exp(a, out=a)
+        a /= (a @ np.ones(a.shape[-1], np.float32))[..., None]
         mixed = a @ v
         return x, last, q, k, v, a, mixed, last + mixed @ w["o"]
 
@@ -62,11 +65,10 @@ class Attention:
         """Scores of all classes, shifted where their exponentials could overflow."""
         h = h.reshape(-1, WIDTH)
         z = h @ self.w["u"]
-        z += self.w["b"]
         most = np.sqrt(np.einsum("ij,ij->i", h, h)) * np.sqrt((self.w["u"] ** 2).sum(0)).max() + self.w["b"].max()
+        z += (self.follows + self.w["b"])[inputs[:, BACK:].ravel()]
         if len(most) and most.max() > 80:
             z -= z.max(-1, keepdims=True)
-        z += self.follows[inputs[:, STEP:].ravel()]
         return z
 
     def learn_classes(self, count: np.ndarray) -> None:
@@ -86,13 +88,13 @@ class Attention:
         chance = (pairs + 10 * np.exp(self.share)) / (pairs.sum(1, keepdims=True) + 10)
         self.follows = np.log(chance).astype(np.float32)
 
-    def fit(self, tokens: np.ndarray, offsets: np.ndarray, steps: int = 600, batch: int = 256) -> Attention:
+    def fit(self, tokens: np.ndarray, offsets: np.ndarray, steps: int = 600, batch: int = 96) -> Attention:
         """Learn classes, their frequencies and the weights from documents of symbols."""
         self.learn_classes(np.bincount(tokens, minlength=self.symbols))
         self.learn_pairs(class_pairs(self.of[tokens], offsets))
         return self.start(tokens, offsets, steps, batch)
 
-    def start(self, tokens: np.ndarray, offsets: np.ndarray, steps: int = 600, batch: int = 256) -> Attention:
+    def start(self, tokens: np.ndarray, offsets: np.ndarray, steps: int = 600, batch: int = 96) -> Attention:
         """Fit the weights to random windows, in steps that become smaller."""
         inputs, ahead = windows(self.of[tokens], offsets, CLASSES)
         rng = np.random.default_rng(1)
@@ -102,7 +104,7 @@ class Attention:
         self.moments = None
         return self
 
-    def go_on(self, tokens: np.ndarray, offsets: np.ndarray, batch: int = 256, rate: float = 0.001) -> int:
+    def go_on(self, tokens: np.ndarray, offsets: np.ndarray, batch: int = 96, rate: float = 0.001) -> int:
         """Fit the weights further, to every window once; returns the number of windows."""
         classes = self.of[tokens]
         inputs, ahead = windows(classes, offsets, CLASSES)
@@ -119,31 +121,34 @@ class Attention:
         self.moments[0] += 1
         step, m, s = self.moments
         x, last, q, k, v, a, mixed, h = self._attend(inputs)
-        real = target >= 0
-        z = np.exp(self._class_scores(h, inputs))
-        z /= z.sum(-1, keepdims=True)
-        z[np.flatnonzero(real), classes[target[real]]] -= 1
-        z[~real] = 0
-        z /= max(real.sum(), 1)
+        real = np.flatnonzero(target >= 0)
+        z = self._class_scores(h, inputs)
+        np.exp(z, out=z)
+        share = np.zeros(len(z), np.float32)  # each token counts the same, places without one not at all
+        share[real] = 1 / max(len(real), 1)
+        z *= (share / (z @ np.ones(CLASSES, np.float32)))[:, None]
+        z[real, classes[target[real]]] -= share[real]
         flat = lambda t: t.reshape(-1, t.shape[-1])
-        g = {"u": flat(h).T @ z, "b": z.sum(0)}
+        g = {"u": flat(h).T @ z, "b": np.ones(len(z), np.float32) @ z}
         dh = (z @ w["u"].T).reshape(h.shape)
         g["o"] = flat(mixed).T @ flat(dh)
         dm = dh @ w["o"].T
         da = dm @ v.transpose(0, 2, 1)
-        ds = a * (da - (da * a).sum(-1, keepdims=True)) * np.float32(WIDTH ** -0.5)
-        dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dm
+        ds = a * (da - np.einsum("ijk,ijk->ij", da, a)[..., None])
+        dq, dk, dv = ds @ k * np.float32(WIDTH ** -0.5), ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dm
         g["q"], g["k"], g["v"] = flat(last).T @ flat(dq), flat(x).T @ flat(dk), flat(x).T @ flat(dv)
-        dx = dk @ w["k"].T + dv @ w["v"].T
-        dx[:, STEP:] += dh + dq @ w["q"].T
-        g["p"], g["e"] = dx.sum(0), np.zeros_like(w["e"])
-        np.add.at(g["e"], inputs.ravel(), flat(dx))
+        dx = flat(dk) @ w["k"].T + flat(dv) @ w["v"].T
+        dx = dx.reshape(x.shape)
+        dx[:, BACK:] += dh + dq @ w["q"].T
+        g["p"] = dx.sum(0)
+        place = inputs.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
+        g["e"] = np.bincount(place.ravel(), dx.ravel(), w["e"].size).reshape(w["e"].shape).astype(np.float32)
         for name, value in g.items():
             m[name] += 0.1 * (value - m[name])
             s[name] += 0.01 * (value ** 2 - s[name])
             w[name] -= (rate * m[name] / (1 - 0.9 ** step) / (np.sqrt(s[name] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
 
-    def log_ratios(self, tokens: np.ndarray, offsets: np.ndarray, batch: int = 256) -> np.ndarray:
+    def log_ratios(self, tokens: np.ndarray, offsets: np.ndarray, batch: int = 96) -> np.ndarray:
         """Natural logarithm of how much likelier each token's class is after those before it."""
         classes = self.of[tokens]
         inputs, ahead = windows(classes, offsets, CLASSES)

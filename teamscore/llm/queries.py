@@ -79,7 +79,7 @@ def vector_links(spark: SparkSession, path: str) -> DataFrame:
 
 def text_scores(spark: SparkSession, path: str) -> DataFrame:
     """How probable every document is to a language model of nine tenths of them."""
-    return text_likelihood.score_texts(read_table(spark, path, "documents"), os.path.join(tokenizer_folder(), "word_bpe_49k.json"))
+    return text_likelihood.score_texts(read_table(spark, path, "documents"), os.path.join(tokenizer_folder(), "byte_bpe_50k.tiktoken"))
 
 
 def repeated_words_removed(spark: SparkSession, path: str) -> DataFrame:
