@@ -135,21 +135,48 @@ def ledger_history(changes: DataFrame, prior: DataFrame, valid: DataFrame) -> Da
                     after("h").alias("h_adj_after"), after("v").alias("v_adj_after"))
 
 
-def change_chain_gaps(changes: DataFrame) -> DataFrame:
-    """Changes whose old values do not continue the previous change's new values
-    in the same match, a sign of edits that never reached the feed. The previous
-    change comes from an ordered scan that splits a very long match over tasks."""
+def broken_links(changes: DataFrame) -> DataFrame:
+    """Distinct changes whose old values do not continue the previous change's new
+    values in the same match (``h_gap``, ``v_gap``), with that change's columns as
+    ``prev_*``. The previous change comes from an ordered scan that splits a very
+    long match over tasks."""
     d = distinct_changes(changes).select("change_id", *MATCH_KEY, "ts", "old_corrh",
                                          "old_corrv", "new_corrh", "new_corrv")
-    p = previous_row(d, MATCH_KEY, CHANGE_ORDER, ["change_id", "new_corrh", "new_corrv"])
+    p = previous_row(d, MATCH_KEY, CHANGE_ORDER, ["change_id", "ts", "new_corrh", "new_corrv"])
     h_gap = not_equal_null_safe(F.col("old_corrh"), F.col("prev_new_corrh"))
     v_gap = not_equal_null_safe(F.col("old_corrv"), F.col("prev_new_corrv"))
-    return (p.where("has_prev")
-            .select("change_id", *MATCH_KEY, F.col("prev_change_id"),
-                    h_gap.alias("h_gap"), v_gap.alias("v_gap"))
+    return (p.where("has_prev").withColumns({"h_gap": h_gap, "v_gap": v_gap})
             .where(F.col("h_gap") | F.col("v_gap")))
 
 
+def change_chain_gaps(changes: DataFrame) -> DataFrame:
+    """Changes that do not continue the previous change of their match, a sign of
+    edits that never reached the feed."""
+    return broken_links(changes).select("change_id", *MATCH_KEY, "prev_change_id", "h_gap", "v_gap")
+
+
+def lost_edits(changes: DataFrame, valid: DataFrame) -> DataFrame:
+    """Proposes the edits that never reached the feed, one row per broken link.
+
+    The value that one change left and the next one found are the old and new value
+    of what was edited in between. Several edits lost in a row become one proposal, whose
+    old and new values are right for all of them together. Edits lost before the first or after the
+    last change of a match, and those that changed no value, leave no trace.
+
+    ``h_delta`` and ``v_delta`` are what the ledger lacks if a person made the edit,
+    by the rule of the tournament's mode; NULL where that tournament cannot be scored."""
+    found = broken_links(changes).select(
+        *MATCH_KEY, F.col("prev_change_id").alias("after_change_id"),
+        F.col("change_id").alias("before_change_id"), F.col("prev_ts").alias("after_ts"),
+        F.col("ts").alias("before_ts"),
+        *[x for _, side in SIDES for x in (F.col(f"prev_new_{side}").alias(f"old_{side}"),
+                                           F.col(f"old_{side}").alias(f"new_{side}"))])
+    mode = F.col("mode")
+    return found.join(valid.select("tourn", "mode"), "tourn", "left").select(
+        *found.columns, *[F.when(mode.isNotNull(), delta(mode, side)).alias(f"{s}_delta")
+                          for s, side in SIDES])
+
+
 def ledger_rule_disagreement(changes: DataFrame, prior: DataFrame, valid: DataFrame) -> DataFrame:
     """Matches with a kept change whose ledger differs between the BAM and the
     IMP edit rule, with the same prior row; NULL against a number differs.

@@ -81,6 +81,11 @@ def change_chain_gaps(spark: SparkSession, path: str) -> DataFrame:
     return L.change_chain_gaps(_changes(spark, path))
 
 
+def lost_edits(spark: SparkSession, path: str) -> DataFrame:
+    """Edits that never reached the feed, proposed from the changes around them."""
+    return L.lost_edits(_changes(spark, path), _valid(spark, path))
+
+
 def unlogged_corrections(spark: SparkSession, path: str) -> DataFrame:
     """Stored corrections that never entered the ledger or the feed, which the
     next rescoring run would overwrite."""
