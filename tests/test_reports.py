@@ -103,3 +103,11 @@ def test_edits_older_than_the_bound_are_dropped(spark, scratch, out_dir):
     for job in (ledger_stream.ledger_stream, ledger_stream.ledger_stream_watermark):
         ledgers[job.__name__] = job(spark, path).first()["h_adj"]
     assert ledgers == {"ledger_stream": 7.0, "ledger_stream_watermark": 3.0}
+
+
+def test_matches_without_a_row_are_found_by_counting(spark, tmp_path):
+    a = Archive().tournament(1, "IMP", 2).match(1, 1, 1).match(1, 1, 1).match(1, 1, 3)
+    a.boards(1, [(50, 40)]).boards(1, [(50, None), (60, 60)], 1, 2).boards(9, [(50, 40)])
+    found = audits.orphan_scores(spark, a.write(spark, str(tmp_path / "a")))
+    assert rows(found) == [(1, 1, 2, 4, 3, True), (9, 1, 1, 2, 2, False)]
+    assert "LeftAnti" not in found._jdf.queryExecution().optimizedPlan().toString()  # which may copy all match keys to every task
