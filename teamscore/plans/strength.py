@@ -5,9 +5,9 @@ that fit all matches of a tournament best, by least squares, solve one linear eq
 team's surplus over its opponents is what its matches gave it. Teams that no chain of matches links are not comparable, so every
 pool of linked teams has the mean of a drawn match.
 
-Matches are summed up per pair of teams first. Tournaments of usual size are solved directly, each in one task. A
-league with more teams than that is solved by conjugate gradients: every step is a join of the pairs with the teams'
-current values, spread over the cluster.
+Matches are summed up per pair of teams first. Tournaments of usual size are solved each in one task: directly, or
+by conjugate gradients if they have many teams. A league with more pairs than a task should hold takes the same steps
+spread over the cluster: each is a join of the pairs with the teams' current values.
 """
 
 from __future__ import annotations
@@ -24,8 +24,10 @@ from teamscore.sources.publish import cut_lineage
 from teamscore.sources.schemas import MATCH_KEY
 from teamscore.sources.tables import read_table, read_tables
 
-# Largest number of teams that one task solves directly; its equations then take 8 MB.
+# Largest number of teams whose equations are solved directly; they then take 8 MB.
 DIRECT = 1000
+# Largest number of pairs of teams that one task solves; they take 40 MB.
+PAIRS = 1 << 20
 # Conjugate gradients stop once the surplus left unexplained is so small, in points.
 EXACT = 1e-7
 
@@ -41,6 +43,10 @@ def fit_tournament(pairs: pd.DataFrame) -> pd.DataFrame:
         before = pool.copy()
         for x, y in ((a, b), (b, a)):
             np.minimum.at(pool, x, pool[y])
+        pool = pool[pool]
+    if len(teams) > DIRECT:
+        fit = fit_by_steps(a, b, pairs["games"].to_numpy(), pairs["lead"].to_numpy(), pool)
+        return pd.DataFrame({"tourn": pairs["tourn"].iloc[0], "team": teams, "pool": teams[pool], "fit": fit})
     games, surplus = np.zeros((len(teams), len(teams))), np.zeros(len(teams))
     for x, y, lead in ((a, b, pairs["lead"]), (b, a, -pairs["lead"])):
         np.add.at(games, (x, y), -pairs["games"])
@@ -51,6 +57,26 @@ def fit_tournament(pairs: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"tourn": pairs["tourn"].iloc[0], "team": teams, "pool": teams[pool], "fit": fit})
 
 
+def fit_by_steps(a: np.ndarray, b: np.ndarray, games: np.ndarray, lead: np.ndarray, pool: np.ndarray) -> np.ndarray:
+    """Strengths around 0 by conjugate gradients, in memory that grows with the pairs and not with the square of the teams."""
+    n = len(pool)
+    add = lambda x, y: np.bincount(a, x, n) + np.bincount(b, y, n)
+    per_pool = lambda x: np.bincount(pool, x, n)[pool]
+    ratio = lambda x, y: np.divide(x, y, out=np.zeros(n), where=y > 0)
+    played, left, fit = add(games, games), add(lead, -lead), np.zeros(n)
+    way = left / played
+    size = per_pool(left * way)
+    while np.abs(left).max() > EXACT:
+        effect = played * way - add(games * way[b], games * way[a])
+        step = ratio(size, per_pool(way * effect))
+        if not step.any():
+            break
+        fit, left = fit + step * way, left - step * effect
+        before, size = size, per_pool(left * left / played)
+        way = left / played + ratio(size, before) * way
+    return fit - per_pool(fit) / per_pool(np.ones(n))
+
+
 def link_teams(sides: DataFrame) -> DataFrame:
     """``(tourn, team, pool)`` of all teams in ``sides``, ``(tourn, team, other)`` in both directions; the pool is
     the smallest team that is linked. Each round looks one match further and then as far as the team found so."""
@@ -95,14 +121,13 @@ def fit_large(pairs: DataFrame) -> DataFrame:
     return state.join(means, ["tourn", "pool"]).select("tourn", "team", "pool", (F.col("fit") - F.col("mean")).alias("fit"))
 
 
-def fit_strengths(matches: DataFrame, direct: int = DIRECT) -> DataFrame:
+def fit_strengths(matches: DataFrame, most: int = PAIRS) -> DataFrame:
     """``(tourn, team, pool, fit)`` from matches ``(tourn, home_team, visitors_team, lead)``, where ``lead``
-    is how much better home did than the visitors."""
+    is how much better home did than the visitors. One task solves tournaments of at most ``most`` pairs of teams."""
     turn = F.col("home_team") > F.col("visitors_team")
     pairs = cut_lineage(matches.groupBy("tourn", F.least("home_team", "visitors_team").alias("a"), F.greatest("home_team", "visitors_team").alias("b")).agg(
         F.count("*").cast("double").alias("games"), F.sum(F.when(turn, -F.col("lead")).otherwise(F.col("lead"))).alias("lead")))
-    teams = pairs.select("tourn", F.explode(F.array("a", "b")).alias("team")).distinct()
-    large = cut_lineage(teams.groupBy("tourn").count().where(F.col("count") > direct).select("tourn"))
+    large = cut_lineage(pairs.groupBy("tourn").count().where(F.col("count") > most).select("tourn"))
     fitted = pairs.join(large, "tourn", "left_anti").groupBy("tourn").applyInPandas(fit_tournament, FITTED)
     return fitted if large.isEmpty() else fitted.unionByName(fit_large(pairs.join(large, "tourn", "left_semi")))
 

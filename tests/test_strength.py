@@ -40,3 +40,18 @@ def test_least_squares_in_every_pool(spark, out_dir, direct):
         want = np.linalg.lstsq(played, np.array([g[3] for g in rows]), rcond=None)[0]
         assert np.allclose([found[tourn, x].fit for x in teams], want - want.mean(), atol=1e-4)
     assert len({r.pool for (t, _), r in found.items() if t == 3}) == 2
+
+
+def test_a_league_of_many_teams_is_solved_in_one_task(spark, out_dir, monkeypatch):
+    """Every match ends as the teams' strengths say, so these are the exact answer."""
+    monkeypatch.setattr(S, "fit_large", lambda pairs: pytest.fail("spread over the cluster"))
+    rng = random.Random(6)
+    true = {team: rng.uniform(-5, 5) for team in range(1, 1501)}
+    pairs = [(a, a % 1000 + 1) for a in range(1, 1001)] + [tuple(rng.sample(range(1, 1001), 2)) for _ in range(2000)]
+    pairs += [(a, a + 1) for a in range(1001, 1500)]
+    games = [(1, a, b, true[a] - true[b]) for a, b in pairs]
+    rows = {r.team: r for r in S.fit_strengths(spark.createDataFrame(games, MATCHES)).collect()}
+    assert rows.keys() == true.keys() and {r.pool for r in rows.values()} == {1, 1001}
+    for pool in (range(1, 1001), range(1001, 1501)):
+        mean = np.mean([true[t] for t in pool])
+        assert np.allclose([rows[t].fit for t in pool], [true[t] - mean for t in pool], atol=1e-4)
