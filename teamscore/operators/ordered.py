@@ -1,6 +1,7 @@
 """Ordered scans within a key that still spread a very large key over many tasks.
 
-A window partitioned by a key puts all rows of one key in one task. Here the rows
+A window partitioned by a key puts all rows of one key in one task, which is right for
+keys of usual size. The rows of keys with more than ``LONG`` rows
 are instead range-partitioned on the key *and* the ordering columns, so a key with
 millions of rows is cut into consecutive slices held by different tasks. Each
 slice is scanned locally; a small table with one row per (key, slice) then carries
@@ -9,6 +10,8 @@ running totals and the last row of each slice over to the next slice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +19,22 @@ from teamscore.sources.publish import cut_lineage
 
 SLICE = "_slice"
 
+# Keys with more rows than this are scanned in slices.
+LONG = 1_000_000
+
+
+def _scanned(df: DataFrame, keys: list[str], whole: Callable[[DataFrame], DataFrame],
+             in_slices: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows with a key, scanned ``whole`` or ``in_slices`` by the number of rows of their key. They are
+    materialised first, so that counting and slicing do not compute them again."""
+    rows = cut_lineage(df.dropna(subset=keys))
+    long = cut_lineage(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+                       .where(F.col("_rows") > LONG).select(*keys))
+    if long.isEmpty():
+        return whole(rows)
+    return whole(rows.join(long, keys, "left_anti").select(*df.columns)).unionByName(
+        in_slices(rows.join(long, keys, "left_semi").select(*df.columns)))
+
 
 def sliced(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Rows range-partitioned on ``keys + order`` with ``_slice``, the task that
@@ -34,6 +53,15 @@ def running_sums(df: DataFrame, keys: list[str], order: list[str],
                  values: list[str]) -> DataFrame:
     """Adds, per value column ``v``, ``v_sum`` (sum of ``v`` over this and all
     earlier rows of the key) and ``v_nulls`` (how many of them were NULL)."""
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return _scanned(df, keys, lambda rows: rows.select(
+        "*", *[F.coalesce(F.sum(v).over(so_far), F.lit(0.0)).alias(f"{v}_sum") for v in values],
+        *[F.count(F.when(F.col(v).isNull(), 1)).over(so_far).alias(f"{v}_nulls") for v in values]),
+        lambda rows: _sliced_sums(rows, keys, order, values))
+
+
+def _sliced_sums(df: DataFrame, keys: list[str], order: list[str], values: list[str]) -> DataFrame:
     s = sliced(df, keys, order)
     local = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -62,6 +90,14 @@ def previous_row(df: DataFrame, keys: list[str], order: list[str],
                  values: list[str]) -> DataFrame:
     """Adds ``prev_<v>`` for each value column: its value in the key's previous
     row by ``order``, NULL on the key's first row; ``has_prev`` tells which."""
+    ordered = Window.partitionBy(*keys).orderBy(*order)
+    return _scanned(df, keys, lambda rows: rows.select(
+        "*", (F.row_number().over(ordered) > 1).alias("has_prev"),
+        *[F.lag(v).over(ordered).alias(f"prev_{v}") for v in values]),
+        lambda rows: _sliced_previous(rows, keys, order, values))
+
+
+def _sliced_previous(df: DataFrame, keys: list[str], order: list[str], values: list[str]) -> DataFrame:
     s = sliced(df, keys, order)
     local = Window.partitionBy(*keys, SLICE).orderBy(*order)
     scanned = s.select("*", F.row_number().over(local).alias("_k"),

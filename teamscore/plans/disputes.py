@@ -47,6 +47,7 @@ def match_moments(t: Tables, valid: DataFrame) -> DataFrame:
     before = Window.partitionBy(*BOARD_KEY).orderBy("ts")
     boards = board_moments(t.scores).select(*MATCH_KEY, "ts", *[
         (F.col(c) - F.coalesce(F.lag(c).over(before), F.lit(0))).alias(c) for c in parts])
+    boards = boards.where(F.greatest(*[F.abs(c) for c in parts]) > 0)  # a board's first score changes nothing
     edits = L.with_deltas(L.kept_changes(t.changes, valid)).select(
         *MATCH_KEY, "ts", *[F.coalesce(f"{s}_delta", F.lit(0.0)).alias(s) for s in "hv"],
         *[F.col(f"{s}_delta").isNull().cast("long").alias(f"{s}_nulls") for s in "hv"])

@@ -7,10 +7,12 @@ from __future__ import annotations
 import random
 
 import pandas as pd
+import pytest
 
 from builders import Archive
 from teamscore.operators import ledger as L
 from teamscore.operators import settings as ST
+from teamscore.operators import ordered
 from teamscore.operators.ordered import SLICE, sliced
 from teamscore.sources.schemas import MATCH_KEY
 
@@ -118,3 +120,26 @@ def test_a_pile_of_identical_rows(spark, scratch, out_dir):
     from teamscore.sources.publish import read_published
 
     assert read_published(spark, str(out_dir), "scores").count() == copies + 3
+
+
+@pytest.mark.parametrize("long", [1_000_000, 100])
+def test_ordered_scans_compute_their_input_once(spark, monkeypatch, long):
+    """Two keys, one with many rows, scanned whole and in slices."""
+    monkeypatch.setattr(ordered, "LONG", long)
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.range(510).selectExpr("if(id < 500, 1, 2) as key", "id", "if(id = 7, null, cast(id as double)) as v")
+    counted = lambda: rows.mapInPandas(count, rows.schema)
+    sums = ordered.running_sums(counted(), ["key"], ["id"], ["v"]).collect()
+    assert seen.value == 510
+    start = {1: 0, 2: 500}
+    assert {r.id: (r.v_sum, r.v_nulls) for r in sums} == {
+        i: (float(sum(x for x in range(start[k], i + 1) if x != 7)), int(k == 1 and i >= 7)) for k in start for i in range(start[k], 500 if k == 1 else 510)}
+    before = ordered.previous_row(counted(), ["key"], ["id"], ["id"]).collect()
+    assert seen.value == 1020
+    assert {r.id: (r.has_prev, r.prev_id) for r in before} == {i: (i not in (0, 500), None if i in (0, 500) else i - 1) for i in range(510)}
