@@ -20,10 +20,15 @@ def stream_location(path: str, name: str) -> str:
 
 def read_stream(spark: SparkSession, path: str, name: str,
                 files_per_batch: int | None = None) -> DataFrame:
-    """Table ``name`` as a stream of its files in arrival order, with its schema."""
+    """Table ``name`` as a stream of its files in arrival order, with its schema.
+
+    A micro-batch takes ``BATCH_BYTES`` of files, or ``files_per_batch`` when given.
+    """
     r = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        r = r.option("maxBytesPerTrigger", BATCH_BYTES)
     return r.parquet(stream_location(path, name))
 
 
@@ -37,8 +42,10 @@ def stream_dirs(spark: SparkSession, job: str, path: str,
     return checkpoint or f"{sink}/_checkpoint", sink
 
 
-# Files of the input table read per micro-batch: large enough to amortise the
-# per-batch work, small enough to bound a batch's memory on a long backlog.
+# Bytes of the input table read per micro-batch: large enough to amortise the per-batch work, such as
+# reading the matches and what was published before, however small the files of a long backlog are.
+BATCH_BYTES = 1 << 30
+# Files per micro-batch where late edits are dropped between batches, so that they must not grow long.
 FILES_PER_BATCH = 64
 
 def run_available(query_builder, checkpoint: str):

@@ -15,13 +15,13 @@ from teamscore.plans.rescore import ARCHIVE_COLUMNS, archive_rows, rescored_matc
 from teamscore.sources.publish import merge_runs, publish, read_published
 from teamscore.sources.schemas import MATCH_KEY, SCORES
 from teamscore.sources.tables import read_tables
-from teamscore.streaming.common import FILES_PER_BATCH, read_stream, run_available, stream_dirs
+from teamscore.streaming.common import read_stream, run_available, stream_dirs
 from teamscore.streaming.match_state import Touched, boards_so_far
 
 
 def live_rescore_stream(spark: SparkSession, path: str, checkpoint: str | None = None,
                         sink: str | None = None,
-                        files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     """Republish corrections after each batch of score rows; returns the
     published rows once everything available has been read."""
     checkpoint, sink = stream_dirs(spark, "live_rescore_stream", path, checkpoint, sink)

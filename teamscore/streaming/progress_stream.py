@@ -14,13 +14,13 @@ from teamscore.plans.audits import round_progress_from
 from teamscore.sources.publish import merge_runs, publish, read_published
 from teamscore.sources.schemas import SCORES
 from teamscore.sources.tables import read_tables
-from teamscore.streaming.common import FILES_PER_BATCH, read_stream, run_available, stream_dirs
+from teamscore.streaming.common import read_stream, run_available, stream_dirs
 from teamscore.streaming.match_state import Touched, boards_so_far
 
 
 def round_progress_stream(spark: SparkSession, path: str, checkpoint: str | None = None,
                           sink: str | None = None,
-                          files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+                          files_per_batch: int | None = None) -> DataFrame:
     """Keep per-round progress current from streamed score rows; returns the
     published progress once everything available has been read."""
     checkpoint, sink = stream_dirs(spark, "round_progress_stream", path, checkpoint, sink)

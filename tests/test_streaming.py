@@ -139,3 +139,12 @@ def test_a_repeated_batch_counts_once(spark, out_dir):
         assert [tuple(r) for r in before.collect()] == [(1, 1)]
         P.publish(spark, root, {"x": before.selectExpr("tourn", "n + 1 as n")}, rows((1, 1)).select("tourn"), batch=1)
     assert sorted(tuple(r) for r in P.read_published(spark, root, "x").collect()) == [(1, 2), (2, 1)]
+
+
+def test_a_backlog_of_small_files_is_one_batch(spark, data_dir, scratch, out_dir):
+    archive, files = split_archive(data_dir / "sf0.001", "scores", 70, scratch)
+    deliver(files, archive, "scores", 0)
+    sink = str(scratch / f"sink-{out_dir.name}")
+    got = C.spark_rows(live_rescore.live_rescore_stream(spark, str(archive), sink=sink))
+    assert got == C.spark_rows(rescore.rescore_archive(spark, str(data_dir / "sf0.001")))
+    assert [p.name for p in Path(sink, "_checkpoint", "commits").glob("[0-9]*")] == ["0"]
