@@ -21,12 +21,12 @@ from teamscore.plans.standings import match_sides, rank_teams
 from teamscore.sources.publish import cut_lineage, merge_runs, publish, read_published
 from teamscore.sources.schemas import CHANGES, MATCH_KEY, SCORES
 from teamscore.sources.tables import read_table, read_tables
-from teamscore.streaming.common import FILES_PER_BATCH, read_stream, run_available, stream_dirs
+from teamscore.streaming.common import read_stream, run_available, stream_dirs
 from teamscore.streaming.ledger_stream import ledger_of, manual_deltas
 from teamscore.streaming.match_state import Touched, boards_so_far, first_deliveries, totals_so_far
 
 def live_standings(spark: SparkSession, path: str, checkpoint: str | None = None,
-                   sink: str | None = None, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+                   sink: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Rank teams anew after each batch of score rows and correction edits; returns the
     published ranking once everything available has been read, as ``standings`` would give it.
 
