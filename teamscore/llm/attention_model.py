@@ -1,19 +1,21 @@
-"""A small causal self-attention model of token classes, trained in numpy.
+"""A small causal self-attention model of tokens, trained in numpy.
 
 Tokens are read in overlapping windows: each window of ``BACK + STEP`` tokens predicts its last
 ``STEP``, so every token is predicted once and sees at least ``BACK`` tokens before it.
-The model predicts a token's class. Compared with the class's frequency, that tells how
-much likelier the token is here than elsewhere. How often each class follows each other one is counted;
-attention adds what the tokens further back tell.
+
+A token is predicted in steps. Attention tells its group from all tokens of the window before it; counts tell its
+class in the group from the class before it, and the token in the class. Most common tokens are classes of their own.
+Groups hold classes that stand between similar neighbours.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-BACK = 8
-STEP = 16
-CLASSES = 160
+BACK = 16
+STEP = 32
+CLASSES = 1024
+GROUPS = 64
 WIDTH = 16
 
 
@@ -37,84 +39,107 @@ def class_pairs(classes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.bincount(before * CLASSES + classes, minlength=(CLASSES + 1) * CLASSES).reshape(-1, CLASSES)
 
 
+def alike(pairs: np.ndarray, rounds: int = 10) -> np.ndarray:
+    """Deal classes to groups by which classes stand before and after them (k-means from the commonest classes)."""
+    sides = [pairs.T, pairs[:-1]]
+    profile = np.hstack([np.sqrt(side / np.maximum(side.sum(1, keepdims=True), 1)) for side in sides]).astype(np.float32)
+    count, centres = pairs.sum(0), profile[:GROUPS]
+    for _ in range(rounds):
+        group = np.argmax(profile @ centres.T - (centres ** 2).sum(1) / 2, 1)
+        member = np.where(group == np.arange(GROUPS)[:, None], count + 1e-3, 0).astype(np.float32)
+        centres = member @ profile / np.maximum(member.sum(1, keepdims=True), 1e-9)
+    return group
+
+
 class Attention:
     def __init__(self, symbols: int, seed: int = 0):
         rng = np.random.default_rng(seed)
-        d, c = WIDTH, CLASSES
-        shapes = {"e": (c + 1, d), "p": (BACK + STEP, d), "q": (d, d), "k": (d, d), "v": (d, d), "o": (d, d), "u": (d, c), "b": (c,)}
+        d, g = WIDTH, GROUPS
+        shapes = {"e": (CLASSES + 1, d), "p": (BACK + STEP, d), "q": (d, d), "k": (d, d), "v": (d, d), "o": (d, d), "u": (d, g), "b": (g,)}
         self.w = {k: (rng.standard_normal(s) * (0.0 if k == "b" else 0.3 / (1 if k in "ep" else 1.5))).astype(np.float32) for k, s in shapes.items()}
         self.mask = np.where(np.arange(BACK + STEP)[None] <= np.arange(STEP)[:, None] + BACK, 0, -1e9).astype(np.float32)
+        self.seen = (self.mask == 0).astype(np.float32)
         self.symbols = symbols
         self.moments = None
 
     def _attend(self, inputs: np.ndarray):
         """The state before each predicted token, with all that led to it."""
         w = self.w
-        x = w["e"][inputs] + w["p"]
+        x = w["e"].take(inputs, 0)
+        x += w["p"]
         last = x[:, BACK:]
         q, k, v = last @ (w["q"] * np.float32(WIDTH ** -0.5)), x @ w["k"], x @ w["v"]
         a = q @ k.transpose(0, 2, 1)
-        a += self.mask
-        a -= a.max(-1, keepdims=True)
-        np.exp(a, out=a)
+        if a.size and max(a.max(), -a.min()) > 60:  # exponentials could overflow or all vanish
+            a += self.mask
+            a -= a.max(-1, keepdims=True)
+            np.exp(a, out=a)
+        else:
+            np.exp(a, out=a)
+            a *= self.seen
         a /= (a @ np.ones(a.shape[-1], np.float32))[..., None]
         mixed = a @ v
         return x, last, q, k, v, a, mixed, last + mixed @ w["o"]
 
-    def _class_scores(self, h: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-        """Scores of all classes, shifted where their exponentials could overflow."""
+    def _group_scores(self, h: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        """Scores of all groups, shifted where their exponentials could overflow."""
         h = h.reshape(-1, WIDTH)
         z = h @ self.w["u"]
         most = np.sqrt(np.einsum("ij,ij->i", h, h)) * np.sqrt((self.w["u"] ** 2).sum(0)).max() + self.w["b"].max()
-        z += (self.follows + self.w["b"])[inputs[:, BACK:].ravel()]
+        z += self.follows.take(inputs[:, BACK:].ravel(), 0)
+        z += self.w["b"]
         if len(most) and most.max() > 80:
             z -= z.max(-1, keepdims=True)
         return z
 
     def learn_classes(self, count: np.ndarray) -> None:
         """Deal symbols to classes by how often each occurs."""
-        count = count + 1e-6
+        count = count + 0.1
+        self.chance = np.log(count / count.sum())
         order = np.argsort(-count, kind="stable")
         single = CLASSES * 3 // 4
         self.of = np.empty(self.symbols, np.int16)
-        self.of[order[:single]] = np.arange(single)
+        self.of[order[:single]] = np.arange(min(single, self.symbols))
         rest = np.cumsum(count[order[single:]])
-        self.of[order[single:]] = single + np.minimum(rest / rest[-1] * (CLASSES - single), CLASSES - single - 1).astype(np.int16)
-        share = np.bincount(self.of, count, CLASSES) + 1
-        self.share = np.log(share / share.sum()).astype(np.float32)
+        self.of[order[single:]] = single + np.minimum(rest / rest[-1:] * (CLASSES - single), CLASSES - single - 1).astype(np.int16)
+        self.share = np.log(np.maximum(np.bincount(self.of, np.exp(self.chance), CLASSES), 1e-30)).astype(np.float32)
 
     def learn_pairs(self, pairs: np.ndarray) -> None:
         """Learn how likely each class is after each other one; rare ones lean on the class frequencies."""
         chance = (pairs + 10 * np.exp(self.share)) / (pairs.sum(1, keepdims=True) + 10)
-        self.follows = np.log(chance).astype(np.float32)
+        self.group = alike(pairs)
+        groups = np.maximum(chance @ (self.group[:, None] == np.arange(GROUPS)), 1e-30)
+        self.follows = np.log(groups).astype(np.float32)
+        self.inside = np.log(chance / groups[:, self.group]).astype(np.float32)
 
-    def fit(self, tokens: np.ndarray, offsets: np.ndarray, steps: int = 600, batch: int = 96) -> Attention:
+    def fit(self, tokens: np.ndarray, offsets: np.ndarray, steps: int = 600, batch: int = 64) -> Attention:
         """Learn classes, their frequencies and the weights from documents of symbols."""
         self.learn_classes(np.bincount(tokens, minlength=self.symbols))
         self.learn_pairs(class_pairs(self.of[tokens], offsets))
         return self.start(tokens, offsets, steps, batch)
 
-    def start(self, tokens: np.ndarray, offsets: np.ndarray, steps: int = 600, batch: int = 96) -> Attention:
+    def start(self, tokens: np.ndarray, offsets: np.ndarray, steps: int = 600, batch: int = 64) -> Attention:
         """Fit the weights to random windows, in steps that become smaller."""
         inputs, ahead = windows(self.of[tokens], offsets, CLASSES)
-        rng = np.random.default_rng(1)
+        groups, rng = self.group[self.of[tokens]], np.random.default_rng(1)
         for step in range(1, steps + 1 if len(inputs) else 1):
             rows = rng.integers(0, len(inputs), batch)
-            self._step(inputs[rows], ahead[rows].ravel(), self.of[tokens], 0.01 * (1 - step / (steps + 1)))
+            self._step(inputs[rows], ahead[rows].ravel(), groups, 0.01 * (1 - step / (steps + 1)))
         self.moments = None
         return self
 
-    def go_on(self, tokens: np.ndarray, offsets: np.ndarray, batch: int = 96, rate: float = 0.001) -> int:
+    def go_on(self, tokens: np.ndarray, offsets: np.ndarray, batch: int = 64, rate: float = 0.001) -> int:
         """Fit the weights further, to every window once; returns the number of windows."""
         classes = self.of[tokens]
         inputs, ahead = windows(classes, offsets, CLASSES)
+        groups = self.group[classes]
         order = np.random.default_rng(2).permutation(len(inputs))
         for low in range(0, len(order), batch):
             rows = order[low:low + batch]
-            self._step(inputs[rows], ahead[rows].ravel(), classes, rate)
+            self._step(inputs[rows], ahead[rows].ravel(), groups, rate)
         return len(inputs)
 
-    def _step(self, inputs: np.ndarray, target: np.ndarray, classes: np.ndarray, rate: float) -> None:
+    def _step(self, inputs: np.ndarray, target: np.ndarray, groups: np.ndarray, rate: float) -> None:
         w = self.w
         if self.moments is None:
             self.moments = [0, *({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))]
@@ -122,19 +147,20 @@ class Attention:
         step, m, s = self.moments
         x, last, q, k, v, a, mixed, h = self._attend(inputs)
         real = np.flatnonzero(target >= 0)
-        z = self._class_scores(h, inputs)
+        z = self._group_scores(h, inputs)
         np.exp(z, out=z)
         share = np.zeros(len(z), np.float32)  # each token counts the same, places without one not at all
         share[real] = 1 / max(len(real), 1)
-        z *= (share / (z @ np.ones(CLASSES, np.float32)))[:, None]
-        z[real, classes[target[real]]] -= share[real]
+        z *= (share / (z @ np.ones(GROUPS, np.float32)))[:, None]
+        z[real, groups[target[real]]] -= share[real]
         flat = lambda t: t.reshape(-1, t.shape[-1])
         g = {"u": flat(h).T @ z, "b": np.ones(len(z), np.float32) @ z}
         dh = (z @ w["u"].T).reshape(h.shape)
         g["o"] = flat(mixed).T @ flat(dh)
         dm = dh @ w["o"].T
         da = dm @ v.transpose(0, 2, 1)
-        ds = a * (da - np.einsum("ijk,ijk->ij", da, a)[..., None])
+        da -= np.einsum("ijk,ijk->ij", da, a)[..., None]
+        ds = np.multiply(a, da, out=da)
         dq, dk, dv = ds @ k * np.float32(WIDTH ** -0.5), ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dm
         g["q"], g["k"], g["v"] = flat(last).T @ flat(dq), flat(x).T @ flat(dk), flat(x).T @ flat(dv)
         dx = flat(dk) @ w["k"].T + flat(dv) @ w["v"].T
@@ -148,16 +174,22 @@ class Attention:
             s[name] += 0.01 * (value ** 2 - s[name])
             w[name] -= (rate * m[name] / (1 - 0.9 ** step) / (np.sqrt(s[name] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
 
-    def log_ratios(self, tokens: np.ndarray, offsets: np.ndarray, batch: int = 96) -> np.ndarray:
+    def log_ratios(self, tokens: np.ndarray, offsets: np.ndarray, batch: int = 64) -> np.ndarray:
         """Natural logarithm of how much likelier each token's class is after those before it."""
         classes = self.of[tokens]
         inputs, ahead = windows(classes, offsets, CLASSES)
-        out = -self.share[classes]
+        groups, before = self.group[classes], np.append(CLASSES, classes[:-1])[:len(classes)]
+        before[offsets[:-1][np.diff(offsets) > 0]] = CLASSES
+        out = self.inside[before, classes] - self.share[classes]
         for low in range(0, len(inputs), batch):
             target = ahead[low:low + batch].ravel()
-            z = self._class_scores(self._attend(inputs[low:low + batch])[-1], inputs[low:low + batch])
+            z = self._group_scores(self._attend(inputs[low:low + batch])[-1], inputs[low:low + batch])
             real = np.flatnonzero(target >= 0)
-            chosen = z[real, classes[target[real]]]
+            chosen = z[real, groups[target[real]]]
             np.exp(z, out=z)
-            out[target[real]] += chosen - np.log(z @ np.ones(CLASSES, np.float32))[real]
+            out[target[real]] += chosen - np.log(z @ np.ones(GROUPS, np.float32))[real]
         return out
+
+    def log_chances(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Natural logarithm of the probability of each token after those before it."""
+        return self.log_ratios(tokens, offsets) + self.chance[tokens]

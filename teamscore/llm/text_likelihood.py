@@ -1,9 +1,9 @@
 """How probable each text is to a language model of the collection.
 
 The base score knows only how often each word occurs in all training documents. The model
-adds context: a small causal self-attention model reads the first subword id of every word and
-predicts the class of the next one. A word of a class that is likely here gains, others lose.
-Classes and how they follow each other are counted over all training documents. The attention weights are
+reads the subword ids of a text: a small causal self-attention model predicts every id from those before it, and the
+end of the text, so a word that was never seen is as likely as its parts are here. How often ids occur and how
+classes of them follow each other is counted over all training documents. The attention weights are
 first fitted to a few documents; from there each task goes on with all of its own, and the mean of the tasks' weights counts.
 
 Every text is read and encoded once. Word counts grow with the collection, so no task gets them whole: documents are
@@ -23,16 +23,14 @@ from pyspark.sql import Column, DataFrame, functions as F
 from .attention_model import CLASSES, Attention, class_pairs
 from .flat import LOWER, Hashes, blocks, words
 from .scratch import drop, save
-from .word_ids import kept_encoder, per_document
+from .word_ids import kept_encoder, per_document, ranges
 
 #: Bytes of text in a chunk; a longer document is a chunk of its own.
 CHUNK_BYTES = 1 << 23
-#: Words of the documents that a task fits weights to at a time.
-PART = 1 << 20
+#: Subwords of the documents that a task reads at a time; a longer document is read at once.
+PART = 1 << 19
 #: Training documents that the first attention weights are fitted to, at most; all documents then improve them.
 SAMPLE = 1500
-#: Weight of the context; the rest stays with the frequency alone.
-CONTEXT = 0.95
 
 
 def held_out() -> Column:
@@ -50,27 +48,29 @@ def _ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, file)}
 
 
-def _first_ids(path: str):
-    """An encoder to the first subword id of each word."""
+def _subwords(path: str):
+    """An encoder to all subword ids of each word, the first with the space before the word."""
     import tiktoken
 
     ranks = _ranks(path)
     vocabulary = tiktoken.Encoding("words", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
 
-    def first(data, starts, ends):
+    def encode(data, starts, ends):
         text = data.tobytes()
         # A line break before a space stays an id of its own, and words hold none: each marks the next word.
         lines = b"".join(b"\n " + text[a:b] for a, b in zip(starts.tolist(), ends.tolist())) + b"\n "
         ids = vocabulary.encode_to_numpy(lines.decode(), disallowed_special=())
-        return ids[np.flatnonzero(ids == ranks[b"\n"])[:-1] + 1].astype(np.int32), np.ones(len(starts), np.int64)
+        marks = np.flatnonzero(ids == ranks[b"\n"])
+        return np.delete(ids[:marks[-1]], marks[:-1]).astype(np.int32), np.diff(marks) - 1
 
-    return first
+    return encode
 
 
 def _parsed(batches: Iterator[pa.RecordBatch], ranks: str, end: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Chunks of documents: a row per document with the place of each of its words in the chunk's list and their
-    symbols, both closed by an end, and a row per word of the list with its count in training documents."""
-    encode, chunk = kept_encoder(_first_ids, ranks), TaskContext.get().partitionId() << 32
+    """Chunks of documents: a row per document with the place of each of its words in the chunk's list and the
+    subword ids of the text, both closed by an end; a row per word of the list and one per id with their counts in
+    training documents."""
+    encode, chunk = kept_encoder(_subwords, ranks), TaskContext.get().partitionId() << 32
     for batch in batches:
         learned = ~batch["held_out"].to_numpy(zero_copy_only=False)
         for first, last, data, offsets in blocks(batch["text"], CHUNK_BYTES):
@@ -81,30 +81,62 @@ def _parsed(batches: Iterator[pa.RecordBatch], ranks: str, end: int, schema: pa.
                 found.append((Hashes(part).of(starts, ends), starts + offsets[row], ends + offsets[row], document + row))
             hashes, starts, ends, document = map(np.concatenate, zip(*found))
             word, at, place = np.unique(hashes, return_index=True, return_inverse=True)
-            symbol, _ = encode(LOWER[data], starts[at], ends[at], word)
+            ids, counts = encode(LOWER[data], starts[at], ends[at], word)
+            del found, hashes, starts, ends
             n = np.bincount(place, learned[first + document], len(word)).astype(np.int64)
             edges = per_document(np.ones(len(place), np.int64), document, last - first)
-            lists = [pa.ListArray.from_arrays((edges + np.arange(len(edges))).astype(np.int32), np.insert(values.astype(np.int32), edges[1:], close))
-                     for values, close in ((place, len(word)), (symbol[place], end))]
+            begin = np.cumsum(counts) - counts
+            symbols = np.concatenate([ids[ranges(begin[p], counts[p])] for p in np.array_split(place, 16)])  # as positions take 8 bytes each
+            seen = np.bincount(ids, np.repeat(n, counts), end + 1).astype(np.int64)
+            seen[end] = np.count_nonzero(learned[first:last])
+            symbol = np.flatnonzero(seen)
+            edges_of_ids = per_document(counts[place], document, last - first)
+            del document
             rows = {"chunk": np.full(last - first, chunk), "doc_id": batch["doc_id"][first:last], "held_out": batch["held_out"][first:last],
-                    "places": lists[0], "symbols": lists[1]}
-            names = {"chunk": np.full(len(word), chunk), "place": np.arange(len(word)), "word": word.view(np.int64), "symbol": symbol, "n": n}
-            for part, size in ((rows, last - first), (names, len(word))):
+                    "places": _packed(place, edges, len(word)), "symbols": _packed(symbols, edges_of_ids, end)}
+            del place, symbols
+            names = {"chunk": np.full(len(word), chunk), "place": np.arange(len(word)), "word": word.view(np.int64), "n": n}
+            for part, size in ((rows, last - first), (names, len(word)), ({"symbol": symbol, "n": seen[symbol]}, len(symbol))):
                 yield pa.record_batch([pa.array(part[f.name], f.type) if f.name in part else pa.nulls(size, f.type) for f in schema], schema=schema)
             chunk += 1
 
 
-def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """All symbols of some documents and where each document begins and ends."""
-    return lists.flatten().to_numpy().astype(np.int64), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]).astype(np.int64)
+def _width(most: int) -> int:
+    """Bytes for numbers up to ``most``."""
+    return max(int(most).bit_length() + 7, 8) // 8
 
 
-def _sums(encoded: DataFrame, of: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
+def _packed(values: np.ndarray, edges: np.ndarray, close: int) -> pa.Array:
+    """The numbers of each document and ``close``, the largest, after its last, in as few bytes each as that needs."""
+    width, values = _width(close), np.insert(values.astype("<u4"), edges[1:], close)
+    data = values.view(np.uint8).reshape(-1, 4)[:, :width].tobytes()
+    offsets = (edges + np.arange(len(edges))) * width
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]).cast(pa.binary())
+
+
+def _parts(column: pa.Array, close: int, limit: int = PART) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The numbers of runs of whole documents, about ``limit`` at a time, and where each document begins and ends."""
+    if not len(column):
+        return
+    width, column = _width(close), column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1] // width
+    data, low = np.frombuffer(data, np.uint8), 0
+    while low < len(column):
+        high = max(int(np.searchsorted(offsets, offsets[low] + limit, "right")) - 1, low + 1)
+        values = np.zeros((offsets[high] - offsets[low], 8), np.uint8)
+        values[:, :width] = data[offsets[low] * width:offsets[high] * width].reshape(-1, width)
+        yield values.view("<i8").ravel(), offsets[low:high + 1] - offsets[low]
+        low = high
+
+
+def _sums(encoded: DataFrame, end: int, of: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
     """Sum of the ``size`` values that ``of`` gives for symbols and offsets, over all documents."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size)
         for batch in batches:
-            total += of(*_flat(batch["symbols"]))
+            for part in _parts(batch["symbols"], end):
+                total += of(*part)
         place = np.flatnonzero(total)
         yield pa.record_batch([place, total[place]], ["place", "value"])
 
@@ -117,58 +149,60 @@ def _collected(values: DataFrame, size: int) -> np.ndarray:
     return out
 
 
-def _improved(batches: Iterator[pa.RecordBatch], model: Attention) -> Iterator[pa.RecordBatch]:
+def _improved(batches: Iterator[pa.RecordBatch], model: Attention, end: int) -> Iterator[pa.RecordBatch]:
     """The weights fitted further to a task's documents, times the number of its windows, and that number."""
     seen = 0
     for batch in batches:
-        symbols, offsets = _flat(batch["symbols"])
-        low = 0
-        while low < len(offsets) - 1:
-            high = max(int(np.searchsorted(offsets, offsets[low] + PART, "right")) - 1, low + 1)
-            seen += model.go_on(symbols[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low])
-            low = high
+        for part in _parts(batch["symbols"], end):
+            seen += model.go_on(*part)
     if seen:
         value = np.append(np.concatenate([w.ravel() for w in model.w.values()]).astype(np.float64), 1) * seen
         yield pa.record_batch([np.arange(len(value)), value], ["place", "value"])
 
 
-def _train(texts: DataFrame, names: DataFrame, end: int, sample: int) -> Attention:
+def _train(texts: DataFrame, ids: DataFrame, end: int, sample: int) -> Attention:
     """A model of all documents that are not held out."""
     model = Attention(end + 1)
-    frequency = _collected(names.select(F.col("symbol").alias("place"), F.col("n").cast("double").alias("value")), end + 1)
+    frequency = _collected(ids.select(F.col("symbol").alias("place"), F.col("n").cast("double").alias("value")), end + 1)
     encoded = texts.where("not held_out").select("doc_id", "symbols")
-    frequency[end] = encoded.count()
     model.learn_classes(frequency)
     of = model.of
-    pairs = _sums(encoded, lambda symbols, offsets: class_pairs(of[symbols], offsets).ravel(), (CLASSES + 1) * CLASSES)
+    pairs = _sums(encoded, end, lambda symbols, offsets: class_pairs(of[symbols], offsets).ravel(), (CLASSES + 1) * CLASSES)
     model.learn_pairs(pairs.reshape(-1, CLASSES))
     order = F.xxhash64("doc_id")
     least = encoded.select(order.alias("order")).orderBy("order").limit(sample).agg(F.max("order")).first()[0]  # so that few texts are sorted
     first = encoded.where(order <= F.lit(least)).orderBy(order, "symbols").limit(sample).select("symbols").toArrow()["symbols"].combine_chunks()
-    model.start(*_flat(first))
+    for part in _parts(first, end, limit=1 << 62):
+        model.start(*part)
 
     size = sum(w.size for w in model.w.values())
-    weights = _collected(encoded.select("symbols").mapInArrow(lambda b: _improved(b, model), "place long, value double"), size + 1)
+    weights = _collected(encoded.select("symbols").mapInArrow(lambda b: _improved(b, model, end), "place long, value double"), size + 1)
     if weights[-1]:
         parts = np.split(weights[:-1] / weights[-1], np.cumsum([w.size for w in model.w.values()])[:-1])
         model.w = {name: part.reshape(w.shape).astype(np.float32) for (name, w), part in zip(model.w.items(), parts)}
     return model
 
 
-def _score(texts: pa.Table, names: pa.Table, model: Attention, total: int, distinct: int, trained: int, schema: pa.Schema) -> pa.Table:
-    """Scores of one chunk's documents; ``names`` has the symbol and the training count of each of its words."""
+def _predicted(batches: Iterator[pa.RecordBatch], model: Attention, end: int) -> Iterator[pa.RecordBatch]:
+    """Documents with the log10 probability of all their subwords and the end in place of these."""
+    for batch in batches:
+        score = [np.add.reduceat(model.log_chances(symbols, offsets), offsets[:-1]) for symbols, offsets in _parts(batch["symbols"], end)]
+        score = pa.array(np.concatenate([np.zeros(0), *score]) / np.log(10))
+        yield batch.drop_columns(["symbols"]).append_column("score", score)
+
+
+def _score(texts: pa.Table, names: pa.Table, total: int, distinct: int, trained: int, schema: pa.Schema) -> pa.Table:
+    """Scores of one chunk's documents; ``names`` has the training count of each of its words."""
     if not len(texts):
         return schema.empty_table()
     place = names["place"].to_numpy()
-    count, symbol = np.full(len(place) + 1, trained), np.full(len(place) + 1, model.symbols - 1)  # the last place is the end
-    count[place], symbol[place] = names["total"].to_numpy(), names["symbol"].to_numpy()
-    places, edges = _flat(texts["places"].combine_chunks())
-    known, base = count > 0, np.log10((count + 0.1) / (total + 0.1 * (distinct + 1)))
-    context = np.log10(1 - CONTEXT + CONTEXT * np.exp(model.log_ratios(symbol[places], edges).astype(np.float64)))
-    per = lambda x: np.add.reduceat(x, edges[:-1])
-    base = per(base[places])
-    return pa.table([texts["doc_id"], texts["held_out"], np.diff(edges), per(known[places].astype(np.int64)),
-                     np.full(len(texts), total), base, base + per(context)], schema=schema)
+    count = np.full(len(place) + 1, trained)  # the last place is the end
+    count[place] = names["total"].to_numpy()
+    known, base = (count > 0).astype(np.int64), np.log10((count + 0.1) / (total + 0.1 * (distinct + 1)))
+    parts = [(np.diff(edges), *(np.add.reduceat(x[places], edges[:-1]) for x in (known, base)))
+             for places, edges in _parts(texts["places"].combine_chunks(), len(place))]
+    tokens, known, base = map(np.concatenate, zip(*parts))
+    return pa.table([texts["doc_id"], texts["held_out"], tokens, known, np.full(len(texts), total), base, texts["score"]], schema=schema)
 
 
 def score_texts(docs: DataFrame, ranks: str, sample: int = SAMPLE) -> DataFrame:
@@ -183,19 +217,21 @@ def score_texts(docs: DataFrame, ranks: str, sample: int = SAMPLE) -> DataFrame:
     spark, end = docs.sparkSession, max(_ranks(ranks).values()) + 1
     arrow = lambda columns: to_arrow_schema(spark.createDataFrame([], columns).schema)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    columns = f"chunk long, doc_id {kind}, held_out boolean, places array<int>, symbols array<int>, place int, word long, symbol int, n long"
+    columns = f"chunk long, doc_id {kind}, held_out boolean, places binary, symbols binary, place int, word long, symbol int, n long"
     schema = arrow(columns)
     parsed = save(docs.select("doc_id", held_out().alias("held_out"), "text").mapInArrow(lambda b: _parsed(b, ranks, end, schema), columns), "parsed")
-    texts, names = parsed.where("places is not null"), parsed.where("word is not null")
+    texts, names, ids = (parsed.where(f"{column} is not null") for column in ("places", "word", "symbol"))
     counts = save(names.groupBy("word").agg(F.sum("n").alias("total")), "word-counts")
     learned = texts.where("not held_out").count()
     row = counts.where("total > 0").agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
     total, distinct = int(row[0]) + learned, int(row[1]) + (learned > 0)
-    model = _train(texts, names, end, sample)
+    model = _train(texts, ids, end, sample)
 
     columns = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     schema = arrow(columns)
-    known = save(names.select(F.col("chunk").alias("of_chunk"), "place", "word", "symbol").join(counts, "word").drop("word"), "chunk-counts")
+    known = save(names.select(F.col("chunk").alias("of_chunk"), "place", "word").join(counts, "word").drop("word"), "chunk-counts")
     drop(counts)
-    return texts.select("chunk", "doc_id", "held_out", "places").groupBy("chunk").cogroup(known.groupBy("of_chunk")).applyInArrow(
-        lambda a, b: _score(a, b, model, total, distinct, learned, schema), columns)
+    scored = texts.select("chunk", "doc_id", "held_out", "places", "symbols").mapInArrow(
+        lambda batches: _predicted(batches, model, end), f"chunk long, doc_id {kind}, held_out boolean, places binary, score double")
+    return scored.groupBy("chunk").cogroup(known.groupBy("of_chunk")).applyInArrow(
+        lambda a, b: _score(a, b, total, distinct, learned, schema), columns)

@@ -71,14 +71,35 @@ def test_context_is_learned_from_documents_outside_the_first_sample(spark):
 
 def test_the_first_id_of_each_word_does_not_depend_on_its_neighbours():
     words = ["river", "ÄÖ", "\xa0", "\xa0x", "x\xa0", "\u2028\x85", "'s", "12", "<|endoftext|>", "😀"]  # odd spaces are letters here
-    encode = text_likelihood._first_ids(RANKS)
+    encode = text_likelihood._subwords(RANKS)
     bounds = lambda parts: np.cumsum([0, *[len(p.encode()) for p in parts]])
-    of = lambda parts: encode(np.frombuffer("".join(parts).encode(), np.uint8), bounds(parts)[:-1], bounds(parts)[1:])[0].tolist()
+
+    def of(parts):
+        ids, counts = encode(np.frombuffer("".join(parts).encode(), np.uint8), bounds(parts)[:-1], bounds(parts)[1:])
+        assert len(counts) == len(parts) and counts.min() > 0 and counts.sum() == len(ids)
+        return [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])]
+
     alone = {w: of([w])[0] for w in words}
+    subword = {rank: part for part, rank in text_likelihood._ranks(RANKS).items()}
+    assert all(b"".join(subword[i] for i in ids) == b" " + w.encode() for w, ids in alone.items())
     for parts in (words, words[::-1], words[::2] + words[1::2]):
         assert of(parts) == [alone[w] for w in parts]
 
 
+def test_all_subwords_of_a_word_are_predicted(spark):
+    """Made up for the test: words that begin alike, and of which only one way to go on was ever seen."""
+    encode = text_likelihood._subwords(RANKS)
+    ids = lambda word: encode(np.frombuffer(word.encode(), np.uint8), np.array([0]), np.array([len(word)]))[0].tolist()
+    usual, odd = "thonshble", "thonshqqj"
+    assert ids(usual)[0] == ids(odd)[0] and len(ids(usual)) > 2
+    held = [i for i in range(400) if zlib.crc32(str(i).encode()) % 10 == 0][:2]
+    rows = [(i, " ".join([odd if i == held[0] else usual + "ble" if i == held[1] else usual] * 40), 0.0, "x") for i in range(400)]
+    scored = {r.doc_id: r for r in text_likelihood.score_texts(spark.createDataFrame(rows, SCHEMA), RANKS).where("held_out").collect()}
+    a, b = (scored[i] for i in held)
+    assert a.base_score == pytest.approx(b.base_score) and a.n_known == b.n_known == 1  # words alone do not tell them apart
+    assert b.score > a.score + 40
+
+
 def test_an_empty_table_gives_none(spark):
     assert text_likelihood.score_texts(spark.createDataFrame([], SCHEMA), RANKS).count() == 0
 
