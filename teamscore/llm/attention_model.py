@@ -10,7 +10,10 @@ Groups hold classes that stand between similar neighbours.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 BACK = 16
 STEP = 32
@@ -23,13 +26,17 @@ def windows(tokens: np.ndarray, offsets: np.ndarray, blank: int) -> tuple[np.nda
     """Inputs of every window, and the positions of the tokens it predicts (-1 for none)."""
     sizes = np.diff(offsets)
     count = -(-sizes // STEP)
+    # Documents are laid out with blanks before and after them, so that each window is one run of places.
+    room = count * STEP + BACK + 1
+    begin = np.cumsum(room) - room
+    place = np.arange(len(tokens)) + np.repeat(begin + BACK - offsets[:-1], sizes)
+    padded, ahead = np.full(room.sum(), blank), np.full(room.sum(), -1)
+    padded[place + 1], ahead[place] = tokens, np.arange(len(tokens))  # the input at a place is the token before it
     document = np.repeat(np.arange(len(sizes)), count)
-    first = (np.arange(len(document)) - (np.cumsum(count) - count)[document]) * STEP
-    at = first[:, None] + np.arange(-BACK, STEP) - 1  # the input at a place is the token before it
-    padded = np.append(tokens, blank)
-    inputs = padded[np.where(at >= 0, np.minimum(at, sizes[document][:, None] - 1) + offsets[document][:, None], len(tokens))]
-    ahead = first[:, None] + np.arange(STEP)
-    return inputs, np.where(ahead < sizes[document][:, None], ahead + offsets[document][:, None], -1)
+    first = begin[document] + (np.arange(len(document)) - (np.cumsum(count) - count)[document]) * STEP
+    if not len(first):
+        return np.zeros((0, BACK + STEP), np.int64), np.zeros((0, STEP), np.int64)
+    return sliding_window_view(padded, BACK + STEP)[first], sliding_window_view(ahead, STEP)[first + BACK]
 
 
 def class_pairs(classes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -51,44 +58,72 @@ def alike(pairs: np.ndarray, rounds: int = 10) -> np.ndarray:
     return group
 
 
+def _across(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Products of all columns of ``x`` and ``y`` over all windows.
+
+    Windows are multiplied one by one, as numpy would split one tall product among threads that mostly wait.
+    """
+    return (x.transpose(0, 2, 1) @ y).sum(0)
+
+
+def _total(x: np.ndarray) -> np.ndarray:
+    """Sums over the last axis, each kept as a row of one."""
+    return (x @ np.ones(x.shape[-1], np.float32))[..., None]
+
+
 class Attention:
+    """All weights stand in one vector, ``weights``; ``w`` names its parts.
+
+    Keys and values are never computed: queries are compared with the inputs themselves, through the product of the
+    weights on both sides, and inputs are mixed before they are weighted. Shares are divided by their sum only where they
+    have been multiplied with narrow matrices.
+    """
+
+    shapes = {"e": (CLASSES + 1, WIDTH), "p": (BACK + STEP, WIDTH), "q": (WIDTH, WIDTH), "k": (WIDTH, WIDTH), "v": (WIDTH, WIDTH),
+              "o": (WIDTH, WIDTH), "u": (WIDTH, GROUPS), "b": (GROUPS,)}
+
     def __init__(self, symbols: int, seed: int = 0):
         rng = np.random.default_rng(seed)
-        d, g = WIDTH, GROUPS
-        shapes = {"e": (CLASSES + 1, d), "p": (BACK + STEP, d), "q": (d, d), "k": (d, d), "v": (d, d), "o": (d, d), "u": (d, g), "b": (g,)}
-        self.w = {k: (rng.standard_normal(s) * (0.0 if k == "b" else 0.3 / (1 if k in "ep" else 1.5))).astype(np.float32) for k, s in shapes.items()}
+        self.weights = np.concatenate([rng.standard_normal(np.prod(s)) * (0.0 if k == "b" else 0.3 / (1 if k in "ep" else 1.5))
+                                       for k, s in self.shapes.items()]).astype(np.float32)
         self.mask = np.where(np.arange(BACK + STEP)[None] <= np.arange(STEP)[:, None] + BACK, 0, -1e9).astype(np.float32)
         self.seen = (self.mask == 0).astype(np.float32)
         self.symbols = symbols
         self.moments = None
 
-    def _attend(self, inputs: np.ndarray):
+    @property
+    def w(self) -> dict[str, np.ndarray]:
+        parts, low = {}, 0
+        for name, shape in self.shapes.items():
+            high = low + math.prod(shape)
+            parts[name], low = self.weights[low:high].reshape(shape), high
+        return parts
+
+    def _attend(self, w: dict[str, np.ndarray], inputs: np.ndarray):
         """The state before each predicted token, with all that led to it."""
-        w = self.w
         x = w["e"].take(inputs, 0)
         x += w["p"]
-        last = x[:, BACK:]
-        q, k, v = last @ (w["q"] * np.float32(WIDTH ** -0.5)), x @ w["k"], x @ w["v"]
-        a = q @ k.transpose(0, 2, 1)
-        if a.size and max(a.max(), -a.min()) > 60:  # exponentials could overflow or all vanish
+        last, across = x[:, BACK:], np.ascontiguousarray(x.transpose(0, 2, 1))
+        q = last @ (w["q"] @ w["k"].T * np.float32(WIDTH ** -0.5))
+        a = q @ across
+        if a.size and max(a.max(), -a.min()) > 40:  # exponentials could overflow or all vanish
             a += self.mask
             a -= a.max(-1, keepdims=True)
             np.exp(a, out=a)
         else:
             np.exp(a, out=a)
             a *= self.seen
-        a /= (a @ np.ones(a.shape[-1], np.float32))[..., None]
-        mixed = a @ v
-        return x, last, q, k, v, a, mixed, last + mixed @ w["o"]
+        total = _total(a)
+        mixed = a @ x
+        mixed /= total
+        return x, last, across, q, a, total, mixed, last + mixed @ (w["v"] @ w["o"])
 
-    def _group_scores(self, h: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    def _group_scores(self, w: dict[str, np.ndarray], h: np.ndarray, inputs: np.ndarray) -> np.ndarray:
         """Scores of all groups, shifted where their exponentials could overflow."""
-        h = h.reshape(-1, WIDTH)
-        z = h @ self.w["u"]
-        most = np.sqrt(np.einsum("ij,ij->i", h, h)) * np.sqrt((self.w["u"] ** 2).sum(0)).max() + self.w["b"].max()
-        z += self.follows.take(inputs[:, BACK:].ravel(), 0)
-        z += self.w["b"]
-        if len(most) and most.max() > 80:
+        z = h @ w["u"]
+        large = z.size and max(z.max(), -z.min()) + np.abs(w["b"]).max() > 60
+        z += (self.follows + w["b"]).take(inputs[:, BACK:], 0)
+        if large:
             z -= z.max(-1, keepdims=True)
         return z
 
@@ -140,39 +175,48 @@ class Attention:
         return len(inputs)
 
     def _step(self, inputs: np.ndarray, target: np.ndarray, groups: np.ndarray, rate: float) -> None:
-        w = self.w
         if self.moments is None:
-            self.moments = [0, *({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))]
+            self.moments = [0, np.zeros_like(self.weights), np.zeros_like(self.weights)]
         self.moments[0] += 1
         step, m, s = self.moments
-        x, last, q, k, v, a, mixed, h = self._attend(inputs)
-        real = np.flatnonzero(target >= 0)
-        z = self._group_scores(h, inputs)
+        slope = self._slope(inputs, target, groups)
+        m += np.float32(0.1) * (slope - m)
+        s += np.float32(0.01) * (slope * slope - s)
+        self.weights -= np.float32(rate / (1 - 0.9 ** step)) * m / (np.sqrt(s * np.float32(1 / (1 - 0.99 ** step))) + np.float32(1e-8))
+
+    def _slope(self, inputs: np.ndarray, target: np.ndarray, groups: np.ndarray) -> np.ndarray:
+        """How the mean of -log(chance of the right group) changes with each weight."""
+        w = self.w
+        x, last, across, q, a, total, mixed, h = self._attend(w, inputs)
+        z = self._group_scores(w, h, inputs)
         np.exp(z, out=z)
-        share = np.zeros(len(z), np.float32)  # each token counts the same, places without one not at all
-        share[real] = 1 / max(len(real), 1)
-        z *= (share / (z @ np.ones(GROUPS, np.float32)))[:, None]
-        z[real, groups[target[real]]] -= share[real]
-        flat = lambda t: t.reshape(-1, t.shape[-1])
-        g = {"u": flat(h).T @ z, "b": np.ones(len(z), np.float32) @ z}
-        dh = (z @ w["u"].T).reshape(h.shape)
-        g["o"] = flat(mixed).T @ flat(dh)
-        dm = dh @ w["o"].T
-        da = dm @ v.transpose(0, 2, 1)
-        da -= np.einsum("ijk,ijk->ij", da, a)[..., None]
-        ds = np.multiply(a, da, out=da)
-        dq, dk, dv = ds @ k * np.float32(WIDTH ** -0.5), ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dm
-        g["q"], g["k"], g["v"] = flat(last).T @ flat(dq), flat(x).T @ flat(dk), flat(x).T @ flat(dv)
-        dx = flat(dk) @ w["k"].T + flat(dv) @ w["v"].T
-        dx = dx.reshape(x.shape)
-        dx[:, BACK:] += dh + dq @ w["q"].T
+        real, chances = np.flatnonzero(target >= 0), _total(z)
+        z.reshape(-1)[real * GROUPS + groups[target[real]]] -= chances.reshape(-1)[real]
+        share = np.zeros_like(chances)  # each token counts the same, places without one not at all
+        share.reshape(-1)[real] = 1 / max(len(real), 1)
+        share /= chances
+        g = {"u": _across(h * share, z), "b": _across(share, z)}
+        dh = z @ w["u"].T
+        dh *= share
+        both = _across(mixed, dh)
+        g["v"], g["o"] = both @ w["o"].T, w["v"].T @ both
+        dm = dh @ (w["v"] @ w["o"]).T
+        dm /= total
+        da = dm @ across
+        da -= _total(dm * mixed)
+        da *= a
+        dq = da @ x
+        both = _across(last, dq) * np.float32(WIDTH ** -0.5)
+        g["q"], g["k"] = both @ w["k"], both.T @ w["q"]
+        dx = a.transpose(0, 2, 1) @ dm
+        dx += da.transpose(0, 2, 1) @ q
+        dx[:, BACK:] += dh + dq @ (w["k"] @ w["q"].T * np.float32(WIDTH ** -0.5))
         g["p"] = dx.sum(0)
-        place = inputs.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
-        g["e"] = np.bincount(place.ravel(), dx.ravel(), w["e"].size).reshape(w["e"].shape).astype(np.float32)
-        for name, value in g.items():
-            m[name] += 0.1 * (value - m[name])
-            s[name] += 0.01 * (value ** 2 - s[name])
-            w[name] -= (rate * m[name] / (1 - 0.9 ** step) / (np.sqrt(s[name] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
+        g["e"] = np.zeros_like(w["e"])
+        half = WIDTH // 2  # two numbers are added at a time, as one complex number
+        place = inputs.reshape(-1, 1) * half + np.arange(half)
+        np.add.at(g["e"].reshape(-1).view(np.complex64), place.ravel(), dx.reshape(-1).view(np.complex64))
+        return np.concatenate([g[name].ravel() for name in self.shapes])
 
     def log_ratios(self, tokens: np.ndarray, offsets: np.ndarray, batch: int = 64) -> np.ndarray:
         """Natural logarithm of how much likelier each token's class is after those before it."""
@@ -181,13 +225,14 @@ class Attention:
         groups, before = self.group[classes], np.append(CLASSES, classes[:-1])[:len(classes)]
         before[offsets[:-1][np.diff(offsets) > 0]] = CLASSES
         out = self.inside[before, classes] - self.share[classes]
+        w = self.w
         for low in range(0, len(inputs), batch):
             target = ahead[low:low + batch].ravel()
-            z = self._group_scores(self._attend(inputs[low:low + batch])[-1], inputs[low:low + batch])
+            z = self._group_scores(w, self._attend(w, inputs[low:low + batch])[-1], inputs[low:low + batch])
             real = np.flatnonzero(target >= 0)
-            chosen = z[real, groups[target[real]]]
+            chosen = z.reshape(-1)[real * GROUPS + groups[target[real]]]
             np.exp(z, out=z)
-            out[target[real]] += chosen - np.log(z @ np.ones(GROUPS, np.float32))[real]
+            out[target[real]] += chosen - np.log(_total(z)).reshape(-1)[real]
         return out
 
     def log_chances(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:

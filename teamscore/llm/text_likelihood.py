@@ -18,11 +18,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from .attention_model import CLASSES, Attention, class_pairs
 from .flat import LOWER, Hashes, blocks, words
-from .scratch import drop, save
+from .scratch import save
 from .word_ids import kept_encoder, per_document, ranges
 
 #: Bytes of text in a chunk; a longer document is a chunk of its own.
@@ -80,9 +80,11 @@ def _parsed(batches: Iterator[pa.RecordBatch], ranks: str, end: int, schema: pa.
                 starts, ends, document = words(part, bounds)
                 found.append((Hashes(part).of(starts, ends), starts + offsets[row], ends + offsets[row], document + row))
             hashes, starts, ends, document = map(np.concatenate, zip(*found))
-            word, at, place = np.unique(hashes, return_index=True, return_inverse=True)
+            listed = pa.array(hashes).dictionary_encode()  # words in the order in which they first occur
+            word, place = listed.dictionary.to_numpy(), listed.indices.to_numpy()
+            at = np.flatnonzero(np.diff(np.maximum.accumulate(place), prepend=-1))
             ids, counts = encode(LOWER[data], starts[at], ends[at], word)
-            del found, hashes, starts, ends
+            del found, hashes, starts, ends, listed
             n = np.bincount(place, learned[first + document], len(word)).astype(np.int64)
             edges = per_document(np.ones(len(place), np.int64), document, last - first)
             begin = np.cumsum(counts) - counts
@@ -156,7 +158,7 @@ def _improved(batches: Iterator[pa.RecordBatch], model: Attention, end: int) ->
         for part in _parts(batch["symbols"], end):
             seen += model.go_on(*part)
     if seen:
-        value = np.append(np.concatenate([w.ravel() for w in model.w.values()]).astype(np.float64), 1) * seen
+        value = np.append(model.weights.astype(np.float64), 1) * seen
         yield pa.record_batch([np.arange(len(value)), value], ["place", "value"])
 
 
@@ -175,11 +177,9 @@ def _train(texts: DataFrame, ids: DataFrame, end: int, sample: int) -> Attention
     for part in _parts(first, end, limit=1 << 62):
         model.start(*part)
 
-    size = sum(w.size for w in model.w.values())
-    weights = _collected(encoded.select("symbols").mapInArrow(lambda b: _improved(b, model, end), "place long, value double"), size + 1)
+    weights = _collected(encoded.select("symbols").mapInArrow(lambda b: _improved(b, model, end), "place long, value double"), len(model.weights) + 1)
     if weights[-1]:
-        parts = np.split(weights[:-1] / weights[-1], np.cumsum([w.size for w in model.w.values()])[:-1])
-        model.w = {name: part.reshape(w.shape).astype(np.float32) for (name, w), part in zip(model.w.items(), parts)}
+        model.weights = (weights[:-1] / weights[-1]).astype(np.float32)
     return model
 
 
@@ -221,17 +221,17 @@ def score_texts(docs: DataFrame, ranks: str, sample: int = SAMPLE) -> DataFrame:
     schema = arrow(columns)
     parsed = save(docs.select("doc_id", held_out().alias("held_out"), "text").mapInArrow(lambda b: _parsed(b, ranks, end, schema), columns), "parsed")
     texts, names, ids = (parsed.where(f"{column} is not null") for column in ("places", "word", "symbol"))
-    counts = save(names.groupBy("word").agg(F.sum("n").alias("total")), "word-counts")
+    same = Window.partitionBy("word")  # a row for each chunk with the word
+    known = save(names.select(F.col("chunk").alias("of_chunk"), "place", F.sum("n").over(same).alias("total"),
+                              (F.col("chunk") == F.min("chunk").over(same)).alias("first")), "chunk-counts")
     learned = texts.where("not held_out").count()
-    row = counts.where("total > 0").agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
+    row = known.where("first and total > 0").agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
     total, distinct = int(row[0]) + learned, int(row[1]) + (learned > 0)
     model = _train(texts, ids, end, sample)
 
     columns = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     schema = arrow(columns)
-    known = save(names.select(F.col("chunk").alias("of_chunk"), "place", "word").join(counts, "word").drop("word"), "chunk-counts")
-    drop(counts)
     scored = texts.select("chunk", "doc_id", "held_out", "places", "symbols").mapInArrow(
         lambda batches: _predicted(batches, model, end), f"chunk long, doc_id {kind}, held_out boolean, places binary, score double")
-    return scored.groupBy("chunk").cogroup(known.groupBy("of_chunk")).applyInArrow(
+    return scored.groupBy("chunk").cogroup(known.drop("first").groupBy("of_chunk")).applyInArrow(
         lambda a, b: _score(a, b, total, distinct, learned, schema), columns)

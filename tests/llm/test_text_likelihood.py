@@ -4,6 +4,8 @@ import math
 import os
 import random
 import re
+import subprocess
+import sys
 import zlib
 from collections import Counter
 
@@ -11,7 +13,7 @@ import numpy as np
 import pytest
 
 from teamscore.llm import text_likelihood
-from teamscore.llm.attention_model import CLASSES, STEP, Attention
+from teamscore.llm.attention_model import CLASSES, STEP, Attention, windows
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 SCHEMA = "doc_id long, text string, score double, chunk string"
@@ -118,3 +120,39 @@ def test_each_token_is_predicted_once_and_chances_add_up_to_one():
     assert 0 < last.sum() <= 1.001
     whole, parts = model.log_ratios(tokens, offsets), model.log_ratios(tokens, offsets, batch=1)
     assert np.allclose(whole, parts, atol=1e-4)
+
+
+def test_weights_follow_the_slope_of_the_loss():
+    rng = np.random.default_rng(6)
+    tokens, offsets = np.cumsum(rng.integers(1, 3, 700)) % 50, np.array([0, 1, 1, STEP, 700])
+    model = Attention(500).fit(tokens, offsets, steps=30)
+    inputs, ahead = windows(model.of[tokens], offsets, CLASSES)
+    slope, low = model._slope(inputs, ahead.ravel(), model.group[model.of[tokens]]), 0
+    start = model.weights.astype(np.float64)
+    for name, part in model.w.items():
+        way = np.zeros(len(slope))
+        way[low:low + part.size] = slope[low:low + part.size]
+        size, low = np.linalg.norm(way), low + part.size
+        loss = []
+        for step in (0.01, -0.01):
+            model.weights = (start + step * way / size).astype(np.float32)
+            loss.append(-model.log_ratios(tokens, offsets).astype(np.float64).mean())
+        assert (loss[0] - loss[1]) / 0.02 == pytest.approx(size, rel=0.05, abs=1e-4), name
+
+
+def test_fitting_and_scoring_take_one_thread():
+    """Products split among threads that mostly wait would take more CPU time than has passed."""
+    code = """
+import time, numpy as np
+from teamscore.llm.attention_model import Attention
+tokens, offsets = np.random.default_rng(7).integers(0, 400, 200_000), np.arange(0, 200_001, 1000)
+model = Attention(500).fit(tokens, offsets, steps=1)
+model.go_on(tokens, offsets)  # until threads of the setup have come to rest
+wall, cpu = time.perf_counter(), time.process_time()
+model.go_on(tokens, offsets)
+model.log_ratios(tokens, offsets)
+print((time.process_time() - cpu) / (time.perf_counter() - wall))
+"""
+    several = os.environ | {"OMP_NUM_THREADS": "2", "OPENBLAS_NUM_THREADS": "2", "PYTHONPATH": os.pathsep.join(sys.path)}
+    done = subprocess.run([sys.executable, "-c", code], env=several, capture_output=True, text=True, check=True)
+    assert float(done.stdout) < 1.1
